@@ -19,6 +19,5 @@ def site_root_of(url: Column | str) -> Column:
     """The url up to and including the first '/' after '://'; the whole url
     when there is no such '/' (or no '://')."""
     u = F.col(url) if isinstance(url, str) else url
-    start = F.instr(u, "://")
-    after = F.when(start > 0, F.locate("/", u, start + 3)).otherwise(F.lit(0))
-    return F.when(after > 0, F.substring(u, F.lit(1), after)).otherwise(u)
+    root = F.regexp_extract(u, r"^(.*?://[^/]*/)", 1)
+    return F.when(root != "", root).otherwise(u)

@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankflow.operators.ordinal import group_stats, pick_nth
@@ -67,11 +67,13 @@ def positional_winners(bidders: DataFrame, keys: list[str], order_col: str, seed
     return won.join(stats.select(*keys, F.col("_n").alias("bidders")), keys)
 
 
-def hash_winners(bidders: DataFrame, keys: list[str], id_col: str, seed: int, round_no: int) -> DataFrame:
+def hash_winners(bidders: DataFrame, keys: list[str], id_col: str, seed: int | Column, round_no: int) -> DataFrame:
     """One row per contest: ``keys``, ``bidders`` (count) and the winning
     row's columns, the bidder with the smallest digest of
-    ``'<seed>|<round_no>|<id>'``, ties to the smaller id."""
-    digest = F.md5(F.concat(F.lit(f"{seed}|{round_no}|"), F.col(id_col)))
+    ``'<seed>|<round_no>|<id>'``, ties to the smaller id.  ``seed`` may be a
+    column, so one job can run a lottery per seed value."""
+    seed_text = seed.cast("string") if isinstance(seed, Column) else F.lit(str(seed))
+    digest = F.md5(F.concat(seed_text, F.lit(f"|{round_no}|"), F.col(id_col)))
     cols = [c for c in bidders.columns if c not in keys]
     best = bidders.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("bidders"),

@@ -27,6 +27,7 @@ prefix.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +51,10 @@ class AllocationOptions:
     seed: int = DEFAULT_SEED
     draw: str = "positional"  # or "hash"
     compat: bool = False
+    #: Extra key columns that separate independent allocations run in one
+    #: job (for example a ``seed`` column: each value is its own lottery, and
+    #: with the hash draw that column's value replaces ``seed``).
+    scope: tuple[str, ...] = ()
 
     def __post_init__(self):
         if self.draw not in ("positional", "hash"):
@@ -145,15 +150,18 @@ def round_contests(state: DataFrame, bid_col: str, round_no: int, opts: Allocati
     """One row per contest of this round: round_no, cohort, domain, bidders,
     winner_line_no, winner_team_id.  Bidders are teams without award whose
     ``bid_col`` is not ''."""
+    scope = list(opts.scope)
     bidders = state.filter(F.col("award").isNull() & (F.col(bid_col) != "")).select(
-        "line_no", "team_id", "cohort", F.col(bid_col).alias("domain")
+        *scope, "line_no", "team_id", "cohort", F.col(bid_col).alias("domain")
     )
-    keys = ["cohort", "domain"]
+    keys = [*scope, "cohort", "domain"]
     if opts.draw == "positional":
         won = positional_winners(bidders, keys, "line_no", opts.seed)
     else:
-        won = hash_winners(bidders, keys, "team_id", opts.seed, round_no)
+        seed = F.col("seed") if "seed" in scope else opts.seed
+        won = hash_winners(bidders, keys, "team_id", seed, round_no)
     return won.select(
+        *scope,
         F.lit(round_no).alias("round_no"),
         "cohort",
         "domain",
@@ -163,36 +171,41 @@ def round_contests(state: DataFrame, bid_col: str, round_no: int, opts: Allocati
     )
 
 
-def apply_awards(state: DataFrame, contests: DataFrame) -> DataFrame:
+def apply_awards(state: DataFrame, contests: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     """Gives each contest's winner its domain and round; others keep theirs.
     Joined on the unique ``line_no``, so no key is hot."""
     won = contests.select(
-        F.col("winner_line_no").alias("line_no"), F.col("domain").alias("_won"), F.col("round_no").alias("_r")
+        *scope, F.col("winner_line_no").alias("line_no"), F.col("domain").alias("_won"), F.col("round_no").alias("_r")
     )
     return (
-        state.join(won, "line_no", "left")
+        state.join(won, [*scope, "line_no"], "left")
         .withColumn("award", F.coalesce("award", "_won"))
         .withColumn("award_round", F.coalesce("award_round", "_r"))
         .drop("_won", "_r")
     )
 
 
-def taken_domains(state: DataFrame) -> DataFrame:
+def taken_domains(state: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     """Rows (cohort, domain): the cohort's awards, plus '' while some team of
     the cohort has no award."""
-    awarded = state.filter(F.col("award").isNotNull()).select("cohort", F.col("award").alias("domain")).distinct()
+    awarded = (
+        state.filter(F.col("award").isNotNull())
+        .select(*scope, "cohort", F.col("award").alias("domain"))
+        .distinct()
+    )
     still_open = (
-        state.groupBy("cohort")
+        state.groupBy(*scope, "cohort")
         .agg(F.bool_or(F.col("award").isNull()).alias("_open"))
         .filter("_open")
-        .select("cohort", F.lit("").alias("domain"))
+        .select(*scope, "cohort", F.lit("").alias("domain"))
     )
     return awarded.unionByName(still_open)
 
 
 def _flag_taken(state: DataFrame, taken: DataFrame, col: str, flag: str) -> DataFrame:
-    t = taken.select("cohort", F.col("domain").alias(col), F.lit(True).alias(flag))
-    return state.join(t, ["cohort", col], "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    keys = [c for c in taken.columns if c not in ("cohort", "domain")]
+    t = taken.select(*keys, "cohort", F.col("domain").alias(col), F.lit(True).alias(flag))
+    return state.join(t, [*keys, "cohort", col], "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 def promote_fallback(state: DataFrame, taken: DataFrame) -> DataFrame:
@@ -213,46 +226,76 @@ def drop_taken_choice(state: DataFrame, taken: DataFrame) -> DataFrame:
     return s.withColumn("d3", F.when(F.col("_t3"), F.lit("")).otherwise(F.col("d3"))).drop("_t3")
 
 
-@dataclass
 class AllocationRun:
-    """Every stage of one allocation, for the job and its reports."""
+    """Every stage of one allocation, computed on first use.
+
+    Round states are checkpointed when first built, so reports that need
+    only the first round never run the later ones, and later stages start
+    from stored state instead of re-planning earlier rounds.
+    """
+
+    def __init__(self, prepared: DataFrame, opts: AllocationOptions):
+        self.prepared = prepared
+        self.opts = opts
+
+    @cached_property
+    def contests1(self) -> DataFrame:
+        return round_contests(start_state(self.prepared), "d1", 1, self.opts)
+
+    @cached_property
+    def round1(self) -> DataFrame:
+        return materialize(apply_awards(start_state(self.prepared), self.contests1, self.opts.scope))
+
+    @cached_property
+    def taken1(self) -> DataFrame:
+        return taken_domains(self.round1, self.opts.scope)
+
+    @cached_property
+    def promoted(self) -> DataFrame:
+        return promote_fallback(self.round1, self.taken1)
 
-    prepared: DataFrame
-    round1: DataFrame
-    taken1: DataFrame
-    promoted: DataFrame
-    round2: DataFrame
-    taken2: DataFrame
-    dropped: DataFrame
-    final: DataFrame
-    contests: DataFrame
+    @cached_property
+    def contests2(self) -> DataFrame:
+        return round_contests(self.promoted, "d2", 2, self.opts)
 
+    @cached_property
+    def round2(self) -> DataFrame:
+        return materialize(apply_awards(self.promoted, self.contests2, self.opts.scope))
 
-def run_round_one(prepared: DataFrame, opts: AllocationOptions) -> tuple[DataFrame, DataFrame]:
-    state0 = start_state(prepared)
-    c1 = round_contests(state0, "d1", 1, opts)
-    return materialize(apply_awards(state0, c1)), c1
+    @cached_property
+    def taken2(self) -> DataFrame:
+        return taken_domains(self.round2, self.opts.scope)
+
+    @cached_property
+    def dropped(self) -> DataFrame:
+        return drop_taken_choice(self.round2, self.taken2)
+
+    @cached_property
+    def contests3(self) -> DataFrame | None:
+        """None in compat mode, where round 3 awards nothing."""
+        return None if self.opts.compat else round_contests(self.dropped, "d3", 3, self.opts)
+
+    @cached_property
+    def final(self) -> DataFrame:
+        c3 = self.contests3
+        round3 = self.dropped if c3 is None else apply_awards(self.dropped, c3, self.opts.scope)
+        return round3.withColumn("topic", topic_for("choices", "award", by_prefix=self.opts.compat))
+
+    @cached_property
+    def contests(self) -> DataFrame:
+        out = self.contests1.unionByName(self.contests2)
+        return out if self.contests3 is None else out.unionByName(self.contests3)
 
 
 def allocate_stages(lines: DataFrame, opts: AllocationOptions = AllocationOptions()) -> AllocationRun:
-    """Runs all three rounds on raw sign-up lines and keeps every stage."""
-    prepared = materialize(prepare_preferences(lines, compat=opts.compat))
-    round1, c1 = run_round_one(prepared, opts)
-    taken1 = taken_domains(round1)
-    promoted = promote_fallback(round1, taken1)
-    c2 = round_contests(promoted, "d2", 2, opts)
-    round2 = materialize(apply_awards(promoted, c2))
-    taken2 = taken_domains(round2)
-    dropped = drop_taken_choice(round2, taken2)
-    if opts.compat:
-        round3 = dropped
-        contests = c1.unionByName(c2)
-    else:
-        c3 = round_contests(dropped, "d3", 3, opts)
-        round3 = apply_awards(dropped, c3)
-        contests = c1.unionByName(c2).unionByName(c3)
-    final = round3.withColumn("topic", topic_for("choices", "award", by_prefix=opts.compat))
-    return AllocationRun(prepared, round1, taken1, promoted, round2, taken2, dropped, final, contests)
+    """All stages of the allocation of raw sign-up lines."""
+    return allocate_prepared(materialize(prepare_preferences(lines, compat=opts.compat)), opts)
+
+
+def allocate_prepared(prepared: DataFrame, opts: AllocationOptions = AllocationOptions()) -> AllocationRun:
+    """All stages over :func:`prepare_preferences` output (with the
+    ``opts.scope`` columns added when several allocations run together)."""
+    return AllocationRun(prepared, opts)
 
 
 ALLOCATION_COLUMNS = [
@@ -269,7 +312,7 @@ def allocate(lines: DataFrame, opts: AllocationOptions = AllocationOptions()) ->
 __all__ = [
     "AllocationOptions", "AllocationRun", "MANUAL_TOPIC", "DEFAULT_SEED", "ALLOCATION_COLUMNS",
     "rejected_lines", "accepted_lines", "prepare_preferences", "allocate", "allocate_stages",
-    "run_round_one", "taken_domains", "promote_fallback", "drop_taken_choice", "round_contests",
-    "apply_awards", "start_state", "with_cohort", "with_choices", "with_ranked_domains",
+    "taken_domains", "promote_fallback", "drop_taken_choice", "round_contests",
+    "apply_awards", "start_state", "allocate_prepared", "with_cohort", "with_choices", "with_ranked_domains",
     "with_distinct_domains",
 ]
