@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankflow.operators.ordinal import group_stats, pick_nth
+from rankflow.session import materialize
 
 #: Largest contest the positional draw accepts.  Computing p(n) means
 #: shuffling n positions (8 bytes each) in one task; larger contests should
@@ -54,17 +55,22 @@ def draw_positions(sizes: DataFrame, size_col: str, seed: int, out_col: str = "_
     def _p(s: pd.Series) -> pd.Series:
         return s.map(lambda n: draw_position(int(n), seed)).astype("int64")
 
-    return sizes.withColumn(out_col, _p(F.col(size_col)))
+    # Marked nondeterministic only so the optimizer keeps it on this small
+    # table instead of moving it above joins onto every contest row.
+    return sizes.withColumn(out_col, _p.asNondeterministic()(F.col(size_col)))
 
 
 def positional_winners(bidders: DataFrame, keys: list[str], order_col: str, seed: int) -> DataFrame:
     """One row per contest: ``keys``, ``bidders`` (count) and the winning row's
-    columns, the bidder at position p(count) in ``order_col`` order."""
+    columns, the bidder at position p(count) in ``order_col`` order.
+
+    The per-contest targets (one row per contest) are checkpointed when the
+    session has a checkpoint folder, so the draw table is computed once."""
     stats = group_stats(bidders, keys, order_col)
     sizes = draw_positions(stats.select("_n").distinct(), "_n", seed)
-    targets = stats.join(sizes, "_n")
+    targets = materialize(stats.join(sizes, "_n"))
     won = pick_nth(bidders, keys, order_col, targets)
-    return won.join(stats.select(*keys, F.col("_n").alias("bidders")), keys)
+    return won.withColumnRenamed("_n", "bidders")
 
 
 def hash_winners(bidders: DataFrame, keys: list[str], id_col: str, seed: int | Column, round_no: int) -> DataFrame:

@@ -44,16 +44,15 @@ def pick_nth(
 
     ``targets`` has the ``keys`` columns, ``_lo``, ``_hi``, ``_n`` (min, max
     and count of ``order_col`` in the group, as from :func:`group_stats`) and
-    ``_p``, the wanted position.  Returns the matching rows of ``df`` (all its
-    columns), one per target group with ``0 <= _p < _n``.
+    ``_p``, the wanted position.  Returns the matching rows of ``df`` with
+    ``_n`` added, one per target group with ``0 <= _p < _n``.
     """
-    plan = _bucket_plan(targets, rows_per_bucket).select(*keys, "_lo", "_width", "_p")
-    tagged = df.join(plan, keys, "inner").withColumn("_b", _bucket_of(order_col))
-    counts = tagged.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c"))
+    plan = _bucket_plan(targets, rows_per_bucket).select(*keys, "_n", "_lo", "_width", "_p")
+    tagged = df.join(plan, keys, "inner").withColumn("_b", _bucket_of(order_col)).drop("_lo", "_width")
+    counts = tagged.groupBy(*keys, "_p", "_b").agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy(*keys).orderBy("_b")
     offsets = (
         counts.withColumn("_off", F.sum("_c").over(w) - F.col("_c"))
-        .join(plan.select(*keys, "_p"), keys, "inner")
         .filter((F.col("_off") <= F.col("_p")) & (F.col("_p") < F.col("_off") + F.col("_c")))
         .select(*keys, "_b", "_off")
     )
@@ -63,7 +62,7 @@ def pick_nth(
         .withColumn("_pos", F.col("_off") + F.row_number().over(inner) - 1)
         .filter(F.col("_pos") == F.col("_p"))
     )
-    return picked.drop("_lo", "_width", "_p", "_b", "_off", "_pos")
+    return picked.drop("_p", "_b", "_off", "_pos")
 
 
 def group_stats(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:

@@ -1,5 +1,82 @@
 """DuckDB SQL stating what some queries return, over the input tables
 registered as views under their names.  Tests compare the Spark jobs with it.
+
+Only queries whose result plain SQL states exactly are here; the allocation
+rounds, HTML parsing and the exact big-integer sums are tested against
+brute-force Python instead.
+"""
+
+# Tokens of an options line: split at ',', U+0020 trimmed, [] for null.
+_CHOICES = "CASE WHEN options IS NULL THEN []::VARCHAR[] ELSE list_transform(string_split(options, ','), lambda t: trim(t, ' ')) END"
+
+# Domains of the first three tokens, '' when absent.
+_RANKED = f"""
+SELECT line_no, team_id, choices,
+       coalesce(split_part(choices[1], '-', 1), '') AS r1,
+       coalesce(split_part(choices[2], '-', 1), '') AS r2,
+       coalesce(split_part(choices[3], '-', 1), '') AS r3
+FROM (SELECT line_no, team_id, {_CHOICES} AS choices FROM team_options)
+"""
+
+# First occurrences of (r1, r2, r3), gaps closed, padded with ''.
+_DEDUPED = f"""
+SELECT line_no, team_id, choices, r1 AS d1,
+       CASE WHEN r2 <> r1 THEN r2 WHEN r3 <> r1 THEN r3 ELSE '' END AS d2,
+       CASE WHEN r2 <> r1 AND r3 <> r1 AND r3 <> r2 THEN r3 ELSE '' END AS d3
+FROM ({_RANKED})
+"""
+
+REJECTED_LINES = """
+SELECT line_no, team_id,
+       CASE WHEN team_id IS NULL THEN 'null_team_id'
+            WHEN trim(team_id, ' ') = '' THEN 'blank_team_id'
+            ELSE 'repeated_team_id' END AS reason
+FROM team_options
+WHERE team_id IS NULL OR trim(team_id, ' ') = ''
+   OR team_id IN (SELECT team_id FROM team_options WHERE team_id IS NOT NULL
+                  GROUP BY team_id HAVING count(*) > 1)
+"""
+
+ACCEPTED = f"""
+SELECT * FROM ({_DEDUPED})
+WHERE line_no NOT IN (SELECT line_no FROM ({REJECTED_LINES}))
 """
 
-ORACLE_SQL: dict[str, str] = {}
+ORACLE_SQL: dict[str, str] = {
+    "validate_team_options": REJECTED_LINES,
+    "number_lines": "SELECT line_no, row_number() OVER (ORDER BY line_no) - 1 AS row_id FROM team_options",
+    "derive_cohort": "SELECT line_no, team_id, split_part(team_id, '-', 1) AS cohort FROM team_options",
+    "split_choices": f"SELECT line_no, {_CHOICES} AS choices FROM team_options",
+    "rank_domains": f"SELECT line_no, r1 AS d1, r2 AS d2, r3 AS d3 FROM ({_RANKED})",
+    "dedupe_domains": f"SELECT line_no, d1, d2, d3 FROM ({_DEDUPED})",
+    "prepare_preferences": f"""
+        SELECT line_no, team_id, split_part(team_id, '-', 1) AS cohort, choices, d1, d2, d3
+        FROM ({ACCEPTED})""",
+    "round_one_bidders": f"""
+        SELECT line_no, team_id, split_part(team_id, '-', 1) AS cohort, d1 AS bid
+        FROM ({ACCEPTED}) WHERE d1 <> ''""",
+    "topic_demand": f"""
+        WITH t AS (
+            SELECT line_no, k AS place, choices[k] AS token
+            FROM ({ACCEPTED}), range(1, 4) r(k)
+            WHERE choices[k] IS NOT NULL AND choices[k] <> '')
+        SELECT token,
+               count(*) FILTER (WHERE place = 1) AS rank1,
+               count(*) FILTER (WHERE place = 2) AS rank2,
+               count(*) FILTER (WHERE place = 3) AS rank3,
+               count(DISTINCT line_no) AS lines
+        FROM t GROUP BY token""",
+    "current_pages": """
+        SELECT page_id, url, fetched_at, html FROM stored_pages
+        QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) = 1""",
+    "start_validation": """
+        WITH cur AS (SELECT DISTINCT url FROM stored_pages)
+        SELECT start_id, 'not_stored' AS reason, start_url FROM crawl_starts
+        WHERE start_url NOT IN (SELECT url FROM cur)
+        UNION ALL
+        SELECT start_id, 'repeated_url', start_url FROM crawl_starts
+        WHERE start_url IN (SELECT start_url FROM crawl_starts GROUP BY start_url HAVING count(*) > 1)
+        UNION ALL
+        SELECT start_id, 'prefix_mismatch', start_url FROM crawl_starts
+        WHERE prefix IS NOT NULL AND NOT starts_with(start_url, prefix)""",
+}

@@ -4,7 +4,7 @@
 execution (runtime broadcast of small sides, skew-join splitting, partition
 coalescing), UTC timestamps and Arrow transfer for the few Python steps.
 
-``materialize`` cuts a DataFrame's lineage with a reliable checkpoint in the
+``materialize`` cuts a DataFrame's lineage by writing it as a table in the
 folder the cluster names in ``spark.checkpoint.dir``.  Multi-round jobs call it
 between rounds so plans stay small and a lost executor only recomputes the
 current round.
@@ -12,6 +12,8 @@ current round.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
@@ -47,11 +49,17 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` reliably when a checkpoint folder is configured.
+    """Writes ``df`` as a Parquet table under the session's checkpoint folder
+    and returns a DataFrame reading it back, cutting the lineage.
 
-    Without one the DataFrame is returned unchanged: results are the same,
-    only the plan keeps its full lineage.
+    One pass computes and stores the data (a reliable ``checkpoint()`` would
+    compute it twice unless cached).  Without a checkpoint folder the
+    DataFrame is returned unchanged: results are the same, only the plan
+    keeps its full lineage.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df
+    root = checkpoint_dir(df.sparkSession)
+    if not root:
+        return df
+    path = f"{root.rstrip('/')}/rankflow-stages/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

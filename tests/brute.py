@@ -18,7 +18,7 @@ def draw_position(n: int, seed: int = 139) -> int:
     """p(n) as the shuffle the rule describes: positions 0..n-1, for i from
     n-1 down to 1 draw raw 32-bit MT19937 outputs until one masked to the
     bits of i is at most i, swap entries i and j; p(n) is the first entry."""
-    from numpy.random import MT19937, RandomState
+    from numpy.random import RandomState
 
     rs = RandomState(seed)
     bitgen = rs._bit_generator
