@@ -22,7 +22,13 @@ from rankflow.plans import jobs
 from rankflow.plans import squares as sq
 from rankflow.operators.ordinal import dense_row_numbers
 from rankflow.session import checkpoint_dir
-from rankflow.sources.tables import read_crawl_starts, read_square_inputs, read_stored_pages, read_team_options
+from rankflow.sources.tables import (
+    read_crawl_starts,
+    read_square_inputs,
+    read_stored_pages,
+    read_team_options,
+    table_path,
+)
 from rankflow.sources.text_log import read_lines
 
 
@@ -296,6 +302,36 @@ def start_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.start_validation_job(_pages(spark, base_dir), read_crawl_starts(spark, base_dir), fresh_output_dir(spark, "start_validation"))
 
 
+# ---------------------------------------------------------------- streams
+
+def upsert_current_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Page store read as a stream, merged into a kept current-pages table."""
+    from rankflow.streaming.current_pages import upsert_current_pages as run
+
+    return run(spark, table_path(base_dir, "stored_pages"), fresh_output_dir(spark, "current_pages_stream"))
+
+
+def stream_image_urls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Image sources of every page fetch as it arrives, appended to the log."""
+    from rankflow.streaming.image_stream import stream_image_urls as run
+
+    return run(spark, table_path(base_dir, "stored_pages"), fresh_output_dir(spark, "image_stream"))
+
+
+def stream_allocate_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sign-up lines read as a stream; touched cohorts re-allocated per batch."""
+    from rankflow.streaming.allocation_stream import stream_allocate_cohorts as run
+
+    return run(spark, table_path(base_dir, "team_options"), fresh_output_dir(spark, "allocation_stream"))
+
+
+def stream_start_harvest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Crawl starts read as a stream, each harvested once on arrival."""
+    from rankflow.streaming.harvest_stream import stream_start_harvest as run
+
+    return run(spark, _pages(spark, base_dir), table_path(base_dir, "crawl_starts"), fresh_output_dir(spark, "harvest_stream"))
+
+
 # ---------------------------------------------------------------- square sums
 
 def square_sums(spark: SparkSession, base_dir: str) -> DataFrame:
