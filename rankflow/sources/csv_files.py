@@ -106,7 +106,7 @@ def allocation_csv_frame(final: DataFrame) -> DataFrame:
         F.col("_idx").cast("string").alias("row_index"),
         "team_id",
         "members",
-        F.format_string("%.1f", F.col("team_size").cast("double")).alias("team_size_text"),
+        F.when(F.col("team_size").isNotNull(), F.format_string("%.1f", F.col("team_size").cast("double"))).alias("team_size_text"),
         "options",
         "cohort",
         _list_text(F.col("choices")).alias("choices_text"),
