@@ -79,14 +79,18 @@ def dense_row_numbers(df: DataFrame, order_col: str, out_col: str = "row_id", ro
     (0..N-1 without gaps).  ``order_col`` must be unique and non-null.
 
     Rows go to range buckets by value, bucket counts become offsets, and each
-    bucket numbers its own rows.  The result depends only on the values, not
-    on how the input is split into files or partitions.
+    bucket numbers its own rows.  Sizing the buckets takes one small
+    aggregate job (count, min, max), as a range partitioner's sampling does.
+    The result depends only on the values, not on how the input is split
+    into files or partitions.
     """
-    stats = df.agg(
-        F.count(F.lit(1)).alias("_n"), F.min(order_col).alias("_lo"), F.max(order_col).alias("_hi")
-    ).withColumn("_k", F.lit(0))
-    plan = _bucket_plan(stats, rows_per_bucket).select("_k", "_lo", "_width")
-    tagged = df.withColumn("_k", F.lit(0)).join(F.broadcast(plan), "_k").withColumn("_b", _bucket_of(order_col))
+    n, lo, hi = df.select(F.count(F.lit(1)), F.min(order_col), F.max(order_col)).first()
+    if n == 0:
+        return df.withColumn(out_col, F.lit(None).cast("bigint"))
+    buckets = max(1, -(-n // rows_per_bucket))
+    width = max(1, -(-(int(hi) - int(lo) + 1) // buckets))
+    offset = F.col(order_col).cast(_WIDE) - F.lit(int(lo)).cast(_WIDE)
+    tagged = df.withColumn("_b", F.floor(offset / F.lit(str(width)).cast(_WIDE)).cast("bigint"))
     counts = tagged.groupBy("_b").agg(F.count(F.lit(1)).alias("_c"))
     offsets = counts.withColumn(
         "_off", F.sum("_c").over(Window.partitionBy(F.lit(0)).orderBy("_b")) - F.col("_c")
@@ -95,5 +99,5 @@ def dense_row_numbers(df: DataFrame, order_col: str, out_col: str = "row_id", ro
     return (
         tagged.join(offsets, "_b")
         .withColumn(out_col, F.col("_off") + F.row_number().over(inner) - 1)
-        .drop("_k", "_lo", "_width", "_b", "_off")
+        .drop("_b", "_off")
     )
