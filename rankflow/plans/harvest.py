@@ -6,15 +6,18 @@ loading it.  For each start page the harvest lists the ``https`` images on
 the start page (depth 0) and on up to ``limit`` linked same-site pages
 (depth 1), one hop only.
 
-Plan shape: the distinct start URLs select their current pages (a join),
-only those pages are parsed, links are de-duplicated and capped per start
-page with a top-k that limits before the shuffle, the capped links join the
-page store, and only reached pages are parsed again for images.  Pages
-shared by many start pages are parsed once.
+Plan shape: the current fetch of each url is found over the narrow key
+columns (url, fetched_at, page_id), so page markup is never shuffled to
+pick versions.  Start pages and reached pages are then looked up by page_id
+with semi-joins and only they are parsed; each start page is parsed once
+for both its images and its links.  Links are de-duplicated and capped per
+start page with a top-k that limits before the shuffle.
 """
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +25,7 @@ from rankflow.functions.urls import host_of, site_root_of
 from rankflow.operators.elements import IMAGES_AND_LINKS, extract_attributes
 from rankflow.operators.latest import latest_per_key
 from rankflow.operators.topk import first_k_per_group
+from rankflow.session import materialize
 
 IMAGE_PREFIX = "https"
 FOLLOW_LIMIT = 100
@@ -49,30 +53,27 @@ def page_images(pages: DataFrame, prefix: str = IMAGE_PREFIX) -> DataFrame:
     return image_urls(extract_attributes(pages, {"img": "src"}), prefix)
 
 
-def start_pages(starts: DataFrame, current: DataFrame) -> DataFrame:
-    """Crawl starts whose start_url is a current page, with the effective
-    prefix (the start_url when prefix is null)."""
-    return starts.select(
-        "start_id", "start_url", F.coalesce("prefix", "start_url").alias("site_prefix")
-    ).join(current.select(F.col("url").alias("start_url")), "start_url", "left_semi")
+def current_keys(stored: DataFrame) -> DataFrame:
+    """(url, page_id) of each url's current fetch, computed over the narrow
+    key columns only, so the html column is never shuffled."""
+    keys = stored.select("url", "fetched_at", "page_id")
+    return latest_per_key(keys, "url", ["fetched_at", "page_id"]).select("url", "page_id")
 
 
-def _distinct_pages(current: DataFrame, urls: DataFrame) -> DataFrame:
-    """Current pages whose url is in ``urls`` (one column ``url``), each once."""
-    return current.join(urls.distinct(), "url", "left_semi")
+def fetch_pages(stored: DataFrame, page_ids: DataFrame) -> DataFrame:
+    """(page_id, url, html) of the wanted fetches, each once.  A semi-join
+    with the (usually small) id set filters the page store in place."""
+    wanted = page_ids.select("page_id").distinct()
+    return stored.join(wanted, "page_id", "left_semi").dropDuplicates(["page_id"]).select("page_id", "url", "html")
 
 
-def start_links(starts: DataFrame, current: DataFrame) -> DataFrame:
-    """Distinct (start_id, href): start page links starting with its prefix."""
-    sp = start_pages(starts, current)
-    pages = _distinct_pages(current, sp.select(F.col("start_url").alias("url")))
-    links = extract_attributes(pages, {"a": "href"}).select(F.col("url").alias("start_url"), F.col("value").alias("href"))
-    return (
-        sp.join(links, "start_url")
-        .filter(F.col("href").startswith(F.col("site_prefix")))
-        .select("start_id", "href")
-        .distinct()
-    )
+def start_pages(starts: DataFrame, keys: DataFrame) -> DataFrame:
+    """Crawl starts whose start_url is a current page: start_id, start_url,
+    the effective prefix (the start_url when prefix is null) and the current
+    page_id of the start page."""
+    return starts.select(
+        "start_id", "start_url", F.coalesce("prefix", "start_url").alias("site_prefix")
+    ).join(keys.withColumnRenamed("url", "start_url"), "start_url")
 
 
 def capped_frontier(links: DataFrame, limit: int = FOLLOW_LIMIT) -> DataFrame:
@@ -83,42 +84,97 @@ def capped_frontier(links: DataFrame, limit: int = FOLLOW_LIMIT) -> DataFrame:
     )
 
 
-def reached_pages(frontier: DataFrame, current: DataFrame) -> DataFrame:
-    """Frontier links whose href is exactly a current url, with its page_id."""
-    return frontier.join(current.select(F.col("url").alias("href"), "page_id"), "href").select("start_id", "href", "page_id")
+class HarvestRun:
+    """The stages of one harvest, each built on first use.
 
+    The current-fetch keys and the parsed start pages are read by several
+    stages, so they are written once as tables in the checkpoint folder.
+    """
 
-def dangling_links(frontier: DataFrame, current: DataFrame) -> DataFrame:
-    return frontier.join(current.select(F.col("url").alias("href")), "href", "left_anti").select("start_id", "href", "rank")
+    def __init__(self, stored: DataFrame, starts: DataFrame, limit: int = FOLLOW_LIMIT, prefix: str = IMAGE_PREFIX):
+        self.stored, self.starts, self.limit, self.prefix = stored, starts, limit, prefix
+
+    @cached_property
+    def keys(self) -> DataFrame:
+        return materialize(current_keys(self.stored))
+
+    @cached_property
+    def start_pages(self) -> DataFrame:
+        return start_pages(self.starts, self.keys)
+
+    @cached_property
+    def start_elements(self) -> DataFrame:
+        """img and a elements of every start page, parsed once."""
+        pages = fetch_pages(self.stored, self.start_pages)
+        return materialize(extract_attributes(pages, IMAGES_AND_LINKS, keep=["page_id"]))
+
+    @cached_property
+    def links(self) -> DataFrame:
+        """Distinct (start_id, href): start page links starting with its prefix."""
+        a = self.start_elements.filter(F.col("tag") == "a").select("page_id", F.col("value").alias("href"))
+        return (
+            self.start_pages.join(a, "page_id")
+            .filter(F.col("href").startswith(F.col("site_prefix")))
+            .select("start_id", "href")
+            .distinct()
+        )
 
+    @cached_property
+    def frontier(self) -> DataFrame:
+        return capped_frontier(self.links, self.limit)
 
-def harvest(stored: DataFrame, starts: DataFrame, limit: int = FOLLOW_LIMIT, prefix: str = IMAGE_PREFIX):
-    """Returns (images, reached) DataFrames.
+    @cached_property
+    def reached(self) -> DataFrame:
+        """Frontier links whose href is exactly a current url, with its page_id."""
+        return self.frontier.join(self.keys.withColumnRenamed("url", "href"), "href").select("start_id", "href", "page_id")
 
-    images: (start_id, start_url, depth, url, pos, src) — depth 0 for the
-    start page's own images, depth 1 for images of reached pages; nothing is
-    de-duplicated.  reached: (start_id, href, page_id).
-    """
-    current = current_pages(stored)
-    sp = start_pages(starts, current)
-    frontier = capped_frontier(start_links(starts, current), limit)
-    reached = reached_pages(frontier, current)
+    @cached_property
+    def dangling(self) -> DataFrame:
+        return self.frontier.join(self.keys.select(F.col("url").alias("href")), "href", "left_anti").select(
+            "start_id", "href", "rank"
+        )
 
-    seed_imgs = page_images(_distinct_pages(current, sp.select(F.col("start_url").alias("url"))), prefix)
-    depth0 = sp.join(seed_imgs.withColumnRenamed("url", "start_url"), "start_url").select(
-        "start_id", "start_url", F.lit(0).alias("depth"), F.col("start_url").alias("url"), "pos", "src"
-    )
-    hop_imgs = page_images(_distinct_pages(current, reached.select(F.col("href").alias("url"))), prefix)
-    depth1 = (
-        reached.join(sp.select("start_id", "start_url"), "start_id")
-        .join(hop_imgs.withColumnRenamed("url", "href"), "href")
-        .select("start_id", "start_url", F.lit(1).alias("depth"), F.col("href").alias("url"), "pos", "src")
-    )
-    return depth0.unionByName(depth1), reached
+    @cached_property
+    def images(self) -> DataFrame:
+        """(start_id, start_url, depth, url, pos, src); nothing de-duplicated."""
+        sp = self.start_pages
+        own = self.start_elements.filter((F.col("tag") == "img") & F.col("value").startswith(self.prefix))
+        depth0 = sp.join(own, "page_id").select(
+            "start_id", "start_url", F.lit(0).alias("depth"), F.col("start_url").alias("url"), "pos",
+            F.col("value").alias("src"),
+        )
+        hop_pages = fetch_pages(self.stored, self.reached)
+        hop_imgs = extract_attributes(hop_pages, {"img": "src"}, keep=["page_id"]).filter(
+            (F.col("tag") == "img") & F.col("value").startswith(self.prefix)
+        )
+        depth1 = (
+            self.reached.join(sp.select("start_id", "start_url"), "start_id")
+            .join(hop_imgs, "page_id")
+            .select("start_id", "start_url", F.lit(1).alias("depth"), F.col("href").alias("url"), "pos", F.col("value").alias("src"))
+        )
+        return depth0.unionByName(depth1)
+
+
+def harvest(stored: DataFrame, starts: DataFrame, limit: int = FOLLOW_LIMIT, prefix: str = IMAGE_PREFIX):
+    """Returns (images, reached): the harvest rows and the reached pages."""
+    run = HarvestRun(stored, starts, limit, prefix)
+    return run.images, run.reached
 
 
 def harvest_images(stored: DataFrame, starts: DataFrame, limit: int = FOLLOW_LIMIT) -> DataFrame:
-    return harvest(stored, starts, limit)[0]
+    return HarvestRun(stored, starts, limit).images
+
+
+def start_links(stored: DataFrame, starts: DataFrame) -> DataFrame:
+    return HarvestRun(stored, starts).links
+
+
+def reached_pages(stored: DataFrame, starts: DataFrame) -> DataFrame:
+    return HarvestRun(stored, starts).reached
+
+
+def dangling_links(stored: DataFrame, starts: DataFrame) -> DataFrame:
+    return HarvestRun(stored, starts).dangling
 
 
 # ---------------------------------------------------------------- reports
@@ -137,8 +193,9 @@ def frontier_overflow(links: DataFrame, limit: int = FOLLOW_LIMIT) -> DataFrame:
     )
 
 
-def start_image_counts(images: DataFrame, reached: DataFrame, starts: DataFrame, current: DataFrame) -> DataFrame:
-    sp = start_pages(starts, current).select("start_id")
+def start_image_counts(run: "HarvestRun") -> DataFrame:
+    images, reached = run.images, run.reached
+    sp = run.start_pages.select("start_id")
     img = images.groupBy("start_id").agg(
         F.count(F.lit(1)).alias("images"),
         F.count_distinct("src").alias("distinct_srcs"),
@@ -233,9 +290,10 @@ def pages_without_images(current: DataFrame, elements: DataFrame, prefix: str =
     )
 
 
-def start_validation(starts: DataFrame, current: DataFrame) -> DataFrame:
+def start_validation(starts: DataFrame, stored: DataFrame) -> DataFrame:
     """(start_id, reason, start_url) for every problem of a crawl start."""
-    not_stored = starts.join(current.select(F.col("url").alias("start_url")), "start_url", "left_anti").select(
+    urls = stored.select(F.col("url").alias("start_url"))
+    not_stored = starts.join(urls, "start_url", "left_anti").select(
         "start_id", F.lit("not_stored").alias("reason"), "start_url"
     )
     reps = starts.groupBy("start_url").agg(F.count(F.lit(1)).alias("_k")).filter(F.col("_k") > 1).select("start_url")

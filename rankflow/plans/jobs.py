@@ -55,8 +55,7 @@ def harvest_job(stored: DataFrame, starts: DataFrame, out_dir: str, limit: int =
 
 def start_validation_job(stored: DataFrame, starts: DataFrame, out_dir: str) -> DataFrame:
     """Writes flagged crawl starts to ``<out_dir>/start_quarantine``."""
-    current = hv.current_pages(stored)
-    return _write_parquet(hv.start_validation(starts, current), f"{out_dir}/start_quarantine")
+    return _write_parquet(hv.start_validation(starts, stored), f"{out_dir}/start_quarantine")
 
 
 def validation_job(lines: DataFrame, out_dir: str) -> DataFrame:

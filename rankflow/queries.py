@@ -242,34 +242,32 @@ def append_image_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_lines(spark, f"{out}/image_log")
 
 
+def _harvest_run(spark: SparkSession, base_dir: str) -> hv.HarvestRun:
+    return hv.HarvestRun(_pages(spark, base_dir), read_crawl_starts(spark, base_dir))
+
+
 def start_links(spark: SparkSession, base_dir: str) -> DataFrame:
-    return hv.start_links(read_crawl_starts(spark, base_dir), _current(spark, base_dir))
+    return _harvest_run(spark, base_dir).links
 
 
 def capped_frontier(spark: SparkSession, base_dir: str) -> DataFrame:
-    return hv.capped_frontier(start_links(spark, base_dir))
+    return _harvest_run(spark, base_dir).frontier
 
 
 def reached_pages(spark: SparkSession, base_dir: str) -> DataFrame:
-    current = _current(spark, base_dir)
-    frontier = hv.capped_frontier(hv.start_links(read_crawl_starts(spark, base_dir), current))
-    return hv.reached_pages(frontier, current)
+    return _harvest_run(spark, base_dir).reached
 
 
 def dangling_links(spark: SparkSession, base_dir: str) -> DataFrame:
-    current = _current(spark, base_dir)
-    frontier = hv.capped_frontier(hv.start_links(read_crawl_starts(spark, base_dir), current))
-    return hv.dangling_links(frontier, current)
+    return _harvest_run(spark, base_dir).dangling
 
 
 def frontier_overflow(spark: SparkSession, base_dir: str) -> DataFrame:
-    return hv.frontier_overflow(start_links(spark, base_dir))
+    return hv.frontier_overflow(_harvest_run(spark, base_dir).links)
 
 
 def start_image_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    pages, starts = _pages(spark, base_dir), read_crawl_starts(spark, base_dir)
-    images, reached = hv.harvest(pages, starts)
-    return hv.start_image_counts(images, reached, starts, hv.current_pages(pages))
+    return hv.start_image_counts(_harvest_run(spark, base_dir))
 
 
 def image_hosts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -70,16 +70,14 @@ def test_harvest_rows(spark, source):
 def test_link_steps(spark, source):
     stored, starts, srows, strows = source
     cur = bh.current(srows)
-    current = hv.current_pages(stored)
-    links = hv.start_links(starts, current)
-    assert set(map(tuple, links.collect())) == bh.start_links(strows, cur)
-    fr = hv.capped_frontier(links)
+    run = hv.HarvestRun(stored, starts)
+    assert set(map(tuple, run.links.collect())) == bh.start_links(strows, cur)
     want_fr = bh.frontier(bh.start_links(strows, cur))
-    assert set(map(tuple, fr.collect())) == want_fr
-    assert set(map(tuple, hv.reached_pages(fr, current).collect())) == {
+    assert set(map(tuple, run.frontier.collect())) == want_fr
+    assert set(map(tuple, run.reached.collect())) == {
         (s, h, cur[h]["page_id"]) for s, h, _ in want_fr if h in cur
     }
-    assert set(map(tuple, hv.dangling_links(fr, current).collect())) == {(s, h, r) for s, h, r in want_fr if h not in cur}
+    assert set(map(tuple, run.dangling.collect())) == {(s, h, r) for s, h, r in want_fr if h not in cur}
 
 
 def test_page_reports(spark, source):
@@ -134,8 +132,7 @@ def test_page_reports(spark, source):
 def test_start_counts_and_overflow(spark, source):
     stored, starts, srows, strows = source
     cur = bh.current(srows)
-    current = hv.current_pages(stored)
-    images, reached = hv.harvest(stored, starts)
+    run = hv.HarvestRun(stored, starts)
     rows = bh.harvest(srows, strows)
     fr = bh.frontier(bh.start_links(strows, cur))
     want = []
@@ -145,14 +142,14 @@ def test_start_counts_and_overflow(spark, source):
         mine = [r for r in rows if r[0] == s["start_id"]]
         want.append((s["start_id"], len(mine), len({r[5] for r in mine}), sum(r[2] == 0 for r in mine),
                      sum(1 for sid, h, _ in fr if sid == s["start_id"] and h in cur)))
-    assert rows_of(hv.start_image_counts(images, reached, starts, current)) == sorted(want, key=repr)
+    assert rows_of(hv.start_image_counts(run)) == sorted(want, key=repr)
 
     links = bh.start_links(strows, cur)
     per = {}
     for sid, h in links:
         per.setdefault(sid, []).append(h)
     over = sorted(((sid, len(hs), len(hs) - 100, sorted(hs)[100]) for sid, hs in per.items() if len(hs) > 100), key=repr)
-    assert rows_of(hv.frontier_overflow(hv.start_links(starts, current))) == over
+    assert rows_of(hv.frontier_overflow(run.links)) == over
 
 
 def test_made_up_site_expectations(spark):
@@ -163,7 +160,7 @@ def test_made_up_site_expectations(spark):
         "https://cdn.example.com/logo.png", "https://cdn.example.com/logo.png", "https://cdn.example.com/q?w=1&h=2"
     ]
     # the cap keeps the first 100 links by href; the self-link is among them
-    fr = hv.capped_frontier(hv.start_links(starts, hv.current_pages(stored))).filter("start_id = 1").collect()
+    fr = hv.HarvestRun(stored, starts).frontier.filter("start_id = 1").collect()
     assert len(fr) == 100
     assert any(r.url == SITE + "a/seed" and r.depth == 1 for r in rows if r.start_id == 1)
     # pages two hops away never appear; newer fetch wins; cut-off tag dropped
