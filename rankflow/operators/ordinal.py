@@ -8,7 +8,8 @@ ordered range buckets of about ``rows_per_bucket`` rows, count the buckets
 table, and rank only inside buckets.
 
 ``pick_nth`` needs one row per group, so only the single bucket holding the
-wanted position is ranked.  ``dense_row_numbers`` numbers every row.
+wanted position is ranked; groups small enough to rank in one task skip the
+buckets.  ``dense_row_numbers`` numbers every row.
 
 The ordering column must be an integral type and unique within a group.
 """
@@ -46,7 +47,32 @@ def pick_nth(
     and count of ``order_col`` in the group, as from :func:`group_stats`) and
     ``_p``, the wanted position.  Returns the matching rows of ``df`` with
     ``_n`` added, one per target group with ``0 <= _p < _n``.
+
+    Groups of at most ``rows_per_bucket`` rows are ranked with a plain window
+    (each window partition is bounded by that size).  Larger groups go
+    through range buckets.  The largest group size is read from ``targets``
+    first (pass a stored table: it is one row per group), so the bucket stages
+    are planned only when some group needs them.
     """
+    small = _pick_in_small_groups(df, keys, order_col, targets.filter(F.col("_n") <= rows_per_bucket))
+    largest = targets.agg(F.max("_n")).first()[0]
+    if largest is None or largest <= rows_per_bucket:
+        return small
+    big = _pick_in_buckets(df, keys, order_col, targets.filter(F.col("_n") > rows_per_bucket), rows_per_bucket)
+    return small.unionByName(big)
+
+
+def _pick_in_small_groups(df: DataFrame, keys: list[str], order_col: str, targets: DataFrame) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy(order_col)
+    return (
+        df.join(targets.select(*keys, "_n", "_p"), keys)
+        .withColumn("_pos", F.row_number().over(w) - 1)
+        .filter(F.col("_pos") == F.col("_p"))
+        .drop("_p", "_pos")
+    )
+
+
+def _pick_in_buckets(df: DataFrame, keys: list[str], order_col: str, targets: DataFrame, rows_per_bucket: int) -> DataFrame:
     plan = _bucket_plan(targets, rows_per_bucket).select(*keys, "_n", "_lo", "_width", "_p")
     tagged = df.join(plan, keys, "inner").withColumn("_b", _bucket_of(order_col)).drop("_lo", "_width")
     counts = tagged.groupBy(*keys, "_p", "_b").agg(F.count(F.lit(1)).alias("_c"))
