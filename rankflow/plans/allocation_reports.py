@@ -200,3 +200,29 @@ def award_odds_over_seeds(lines: DataFrame, seeds: range = range(1, 21)) -> Data
             F.avg("_place").alias("mean_rank"),
         )
     )
+
+
+def fallback_outcomes(run: AllocationRun) -> DataFrame:
+    """How the fallback step between rounds one and two resolved each team
+    left without a round-1 award, per cohort: 'kept' (its second domain was
+    free), 'promoted' (its third domain moved up), 'cleared' (both taken) or
+    'no_choices' (it ranked no second or third domain); with how many of
+    them then won in round 2."""
+    before = run.round1.filter(F.col("award").isNull()).select(
+        "line_no", "cohort", F.col("d2").alias("_d2"), F.col("d3").alias("_d3")
+    )
+    after = run.promoted.select("line_no", F.col("d2").alias("_n2"))
+    won = run.round2.select("line_no", (F.col("award_round") == 2).alias("_won"))
+    outcome = (
+        F.when((F.col("_d2") == "") & (F.col("_d3") == ""), F.lit("no_choices"))
+        .when(F.col("_n2") == F.col("_d2"), F.lit("kept"))
+        .when((F.col("_n2") == F.col("_d3")) & (F.col("_n2") != ""), F.lit("promoted"))
+        .otherwise(F.lit("cleared"))
+    )
+    return (
+        before.join(after, "line_no")
+        .join(won, "line_no")
+        .withColumn("outcome", outcome)
+        .groupBy("cohort", "outcome")
+        .agg(F.count(F.lit(1)).alias("teams"), F.count(F.when(F.col("_won"), 1)).alias("won_round2"))
+    )

@@ -304,3 +304,15 @@ def start_validation(starts: DataFrame, stored: DataFrame) -> DataFrame:
         "start_id", F.lit("prefix_mismatch").alias("reason"), "start_url"
     )
     return not_stored.unionByName(repeated).unionByName(mismatch)
+
+
+def shared_images(images: DataFrame, min_pages: int = 2) -> DataFrame:
+    """Images shown on at least ``min_pages`` current pages of one site
+    (logos, banners, shared assets), with the number of pages and image
+    rows; useful to filter such images out of a harvest."""
+    return (
+        images.withColumn("site", site_root_of("url"))
+        .groupBy("site", "src")
+        .agg(F.count_distinct("url").alias("pages"), F.count(F.lit(1)).alias("image_rows"))
+        .filter(F.col("pages") >= min_pages)
+    )

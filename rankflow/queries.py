@@ -206,6 +206,12 @@ def award_odds_over_seeds(spark: SparkSession, base_dir: str) -> DataFrame:
     return rep.award_odds_over_seeds(read_team_options(spark, base_dir))
 
 
+def fallback_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per cohort, how the fallback step resolved unplaced teams' second
+    choices and how many of them won in round 2."""
+    return rep.fallback_outcomes(_run(spark, base_dir))
+
+
 # ---------------------------------------------------------------- harvest
 
 def _pages(spark, base_dir):
@@ -296,6 +302,11 @@ def pages_without_images(spark: SparkSession, base_dir: str) -> DataFrame:
     return hv.pages_without_images(current, hv.extract_attributes(current, {"img": "src"}))
 
 
+def shared_images(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Images shown on two or more current pages of the same site."""
+    return hv.shared_images(image_urls(spark, base_dir))
+
+
 def start_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.start_validation_job(_pages(spark, base_dir), read_crawl_starts(spark, base_dir), fresh_output_dir(spark, "start_validation"))
 

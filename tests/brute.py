@@ -107,6 +107,15 @@ def allocate(rows, seed=139, draw="positional", compat=False):
     tk = taken()
     for t in teams:
         s = tk[t["cohort"]]
+        if t["award"] is None:
+            if t["d2"] == "" and t["d3"] == "":
+                t["fallback"] = "no_choices"
+            elif t["d2"] not in s:
+                t["fallback"] = "kept"
+            elif t["d3"] not in s:
+                t["fallback"] = "promoted"
+            else:
+                t["fallback"] = "cleared"
         if t["d2"] in s:
             t["d2"], t["d3"] = (t["d3"], "") if t["d3"] not in s else ("", "")
     run_round("d2", 2)

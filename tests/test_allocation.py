@@ -119,3 +119,19 @@ def test_rejected_lines(spark):
     got = rows_of(rejected_lines(spark.createDataFrame(rows, TEAM_OPTIONS)))
     assert got == sorted([(1, None, "null_team_id"), (2, "  ", "blank_team_id"), (3, "9-E1", "repeated_team_id"),
                           (4, "9-E1", "repeated_team_id"), (6, "", "blank_team_id")], key=repr)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_fallback_outcomes(spark, data_root, folder):
+    from rankflow.plans.allocation_reports import fallback_outcomes
+
+    lines = read_team_options(spark, f"{data_root}/{folder}")
+    teams, _ = brute.allocate([r.asDict() for r in lines.collect()])
+    want = {}
+    for t in teams:
+        if "fallback" in t:
+            k = (t["cohort"], t["fallback"])
+            n, w = want.get(k, (0, 0))
+            want[k] = (n + 1, w + (t["award_round"] == 2))
+    got = {(r.cohort, r.outcome): (r.teams, r.won_round2) for r in fallback_outcomes(allocate_stages(lines)).collect()}
+    assert got == want

@@ -185,3 +185,16 @@ def test_approx_distinct_within_five_percent(spark, data_root):
         for site, (est, n) in got.items():
             assert n == exact[site][1]
             assert abs(est - len(exact[site][0])) <= 0.05 * len(exact[site][0])
+
+
+def test_shared_images(spark, source):
+    stored, starts, srows, strows = source
+    imgs = bh.images(bh.current(srows))
+    per = {}
+    for u, p, s in imgs:
+        e = per.setdefault((bh.site_root(u), s), [set(), 0])
+        e[0].add(u)
+        e[1] += 1
+    want = sorted(((site, s, len(us), n) for (site, s), (us, n) in per.items() if len(us) >= 2), key=repr)
+    got = rows_of(hv.shared_images(hv.page_images(hv.current_pages(stored))))
+    assert got == want
