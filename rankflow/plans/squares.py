@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankflow.functions.numeric import TOTAL_TYPE, square_sum_below
+from rankflow.operators.keyed import keyed_map
 
 
 def square_sums(inputs: DataFrame) -> DataFrame:
@@ -34,15 +35,8 @@ def square_sums_by_batch(inputs: DataFrame) -> DataFrame:
     input row count.  Distinct (batch, n) pairs are found with a partial
     aggregation first, so only one entry per pair reaches the map."""
     counts = inputs.groupBy("batch_id").agg(F.count(F.lit(1)).alias("inputs"))
-    pairs = (
-        inputs.filter(F.col("n").isNotNull())
-        .select("batch_id", "n")
-        .distinct()
-        .withColumn("total", square_sum_below("n"))
-    )
-    maps = pairs.groupBy("batch_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("n", "total"))).alias("totals")
-    )
+    pairs = inputs.filter(F.col("n").isNotNull()).select("batch_id", "n").distinct()
+    maps = keyed_map(pairs.withColumn("total", square_sum_below("n")), "n", "total", ["batch_id"])
     empty = F.create_map().cast(f"map<bigint,{TOTAL_TYPE}>")
     return counts.join(maps, "batch_id", "left").select(
         "batch_id", F.coalesce("totals", empty).alias("totals"), "inputs"
