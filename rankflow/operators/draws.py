@@ -60,7 +60,9 @@ def draw_positions(sizes: DataFrame, size_col: str, seed: int, out_col: str = "_
     return sizes.withColumn(out_col, _p.asNondeterministic()(F.col(size_col)))
 
 
-def positional_winners(bidders: DataFrame, keys: list[str], order_col: str, seed: int) -> DataFrame:
+def positional_winners(
+    bidders: DataFrame, keys: list[str], order_col: str, seed: int, rows_per_bucket: int = 1 << 15
+) -> DataFrame:
     """One row per contest: ``keys``, ``bidders`` (count) and the winning row's
     columns, the bidder at position p(count) in ``order_col`` order.
 
@@ -69,7 +71,7 @@ def positional_winners(bidders: DataFrame, keys: list[str], order_col: str, seed
     stats = group_stats(bidders, keys, order_col)
     sizes = draw_positions(stats.select("_n").distinct(), "_n", seed)
     targets = materialize(stats.join(sizes, "_n"))
-    won = pick_nth(bidders, keys, order_col, targets)
+    won = pick_nth(bidders, keys, order_col, targets, rows_per_bucket)
     return won.withColumnRenamed("_n", "bidders")
 
 

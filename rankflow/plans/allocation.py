@@ -55,6 +55,9 @@ class AllocationOptions:
     #: job (for example a ``seed`` column: each value is its own lottery, and
     #: with the hash draw that column's value replaces ``seed``).
     scope: tuple[str, ...] = ()
+    #: Contests with more bidders than this are ranked in range buckets of
+    #: about this many rows instead of in one window partition.
+    rows_per_bucket: int = 1 << 15
 
     def __post_init__(self):
         if self.draw not in ("positional", "hash"):
@@ -156,7 +159,7 @@ def round_contests(state: DataFrame, bid_col: str, round_no: int, opts: Allocati
     )
     keys = [*scope, "cohort", "domain"]
     if opts.draw == "positional":
-        won = positional_winners(bidders, keys, "line_no", opts.seed)
+        won = positional_winners(bidders, keys, "line_no", opts.seed, opts.rows_per_bucket)
     else:
         seed = F.col("seed") if "seed" in scope else opts.seed
         won = hash_winners(bidders, keys, "team_id", seed, round_no)

@@ -135,3 +135,10 @@ def test_fallback_outcomes(spark, data_root, folder):
             want[k] = (n + 1, w + (t["award_round"] == 2))
     got = {(r.cohort, r.outcome): (r.teams, r.won_round2) for r in fallback_outcomes(allocate_stages(lines)).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("rows_per_bucket", [2, 5])
+def test_large_contest_path(spark, data_root, rows_per_bucket):
+    """With tiny buckets every contest above a few bidders is ranked in
+    range buckets; results stay those of the rules."""
+    _check(spark, read_team_options(spark, f"{data_root}/sf0.001"), AllocationOptions(rows_per_bucket=rows_per_bucket))
