@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from rankflow.functions.urls import host_of, site_root_of
 from rankflow.operators.elements import IMAGES_AND_LINKS, extract_attributes
+from rankflow.operators.joins import join_small
 from rankflow.operators.latest import latest_per_key
 from rankflow.operators.topk import first_k_per_group
 from rankflow.session import materialize
@@ -61,10 +62,11 @@ def current_keys(stored: DataFrame) -> DataFrame:
 
 
 def fetch_pages(stored: DataFrame, page_ids: DataFrame) -> DataFrame:
-    """(page_id, url, html) of the wanted fetches, each once.  A semi-join
-    with the (usually small) id set filters the page store in place."""
+    """(page_id, url, html) of the wanted fetches, each once.  The id set
+    (at most 101 pages per crawl start) is broadcast after a size check, so
+    the page store is filtered in place and its markup is not shuffled."""
     wanted = page_ids.select("page_id").distinct()
-    return stored.join(wanted, "page_id", "left_semi").dropDuplicates(["page_id"]).select("page_id", "url", "html")
+    return join_small(stored, wanted, ["page_id"], "left_semi").dropDuplicates(["page_id"]).select("page_id", "url", "html")
 
 
 def start_pages(starts: DataFrame, keys: DataFrame) -> DataFrame:

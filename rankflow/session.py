@@ -25,6 +25,9 @@ RECOMMENDED_CONF = {
     # Pages can be large; keep Arrow batches to the Python parser modest.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
     "spark.ui.enabled": "false",
+    # Streaming state (one key per page fetch for de-duplication) kept in
+    # RocksDB on local disk instead of the executor heap.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
