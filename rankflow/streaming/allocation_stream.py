@@ -1,8 +1,9 @@
 """Keep the allocation table current while sign-up lines arrive.
 
 Each micro-batch (a) stores its lines in a folder named by the batch id,
-(b) finds the cohorts it touches, (c) re-allocates each touched cohort from
-all of its lines seen so far, by the batch allocation's rules, and (d) writes
+partitioned by a hash bucket of the cohort, (b) finds the cohorts it
+touches, (c) re-allocates each touched cohort from all of its lines seen so
+far (reading back only the touched buckets), by the batch allocation's rules, and (d) writes
 those cohorts' rows and rejected lines under the batch id.  The kept table
 holds, for every cohort, the rows of the latest batch that touched it, so
 other cohorts stay as they are.  A repeated team id always shares its cohort,
@@ -45,6 +46,20 @@ QUARANTINE_ROWS = T.StructType(
     ]
 )
 _SCOPE = "_scope"
+_BUCKET = "_bucket"
+
+#: Stored lines are partitioned by a hash bucket of their cohort, so a batch
+#: reads back only the buckets of the cohorts it touched.
+LINE_BUCKETS = 64
+
+_LINE_STORE = T.StructType(
+    [
+        *TEAM_OPTIONS.fields,
+        T.StructField(_SCOPE, T.StringType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField(_BUCKET, T.LongType()),
+    ]
+)
 
 
 def _scope_of(team_id: F.Column) -> F.Column:
@@ -58,14 +73,24 @@ def stream_allocate_cohorts(
     lines_root, alloc_root, quarantine_root = f"{out_dir}/lines", f"{out_dir}/allocation", f"{out_dir}/quarantine"
 
     def reallocate(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_path(lines_root, batch_id))
-        seen = read_batches(spark, lines_root, TEAM_OPTIONS).filter(F.col("batch_id") <= batch_id).drop("batch_id")
-        touched = spark.read.parquet(batch_path(lines_root, batch_id)).select(_scope_of(F.col("team_id")).alias(_SCOPE)).distinct()
-        lines = seen.withColumn(_SCOPE, _scope_of(F.col("team_id"))).join(touched, _SCOPE, "left_semi").drop(_SCOPE)
-        allocate(lines, opts).select(*ALLOCATION_COLUMNS).withColumn(_SCOPE, _scope_of(F.col("team_id"))).write.mode(
+        scoped = batch.withColumn(_SCOPE, _scope_of(F.col("team_id")))
+        bucketed = scoped.withColumn(_BUCKET, F.pmod(F.xxhash64(_SCOPE), F.lit(LINE_BUCKETS)))
+        bucketed.write.mode("overwrite").partitionBy(_BUCKET).parquet(batch_path(lines_root, batch_id))
+        stored = spark.read.parquet(batch_path(lines_root, batch_id))
+        touched = stored.select(_SCOPE).distinct()
+        # At most LINE_BUCKETS small integers: the buckets to read back.
+        buckets = [r[0] for r in stored.select(_BUCKET).distinct().collect()]
+        seen = (
+            spark.read.schema(_LINE_STORE)
+            .parquet(lines_root)
+            .filter((F.col("batch_id") <= batch_id) & F.col(_BUCKET).isin(buckets))
+            .join(touched, _SCOPE, "left_semi")
+            .select(*TEAM_OPTIONS.fieldNames())
+        )
+        allocate(seen, opts).select(*ALLOCATION_COLUMNS).withColumn(_SCOPE, _scope_of(F.col("team_id"))).write.mode(
             "overwrite"
         ).parquet(batch_path(alloc_root, batch_id))
-        rejected_lines(lines).withColumn(_SCOPE, _scope_of(F.col("team_id"))).write.mode("overwrite").parquet(
+        rejected_lines(seen).withColumn(_SCOPE, _scope_of(F.col("team_id"))).write.mode("overwrite").parquet(
             batch_path(quarantine_root, batch_id)
         )
         # Mark which scopes this batch re-allocated, also when all their lines were rejected.
