@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rankflow.operators.joins import join_small
 from rankflow.operators.ordinal import dense_row_numbers
 
 #: Header names of the sign-up export, in column order
@@ -82,7 +83,7 @@ def read_team_options_csv(spark: SparkSession, path: str) -> DataFrame:
     splits = raw.select("_file", "_split").distinct().withColumn(
         "_split_rank", F.dense_rank().over(Window.partitionBy(F.lit(0)).orderBy("_file", "_split"))
     )
-    keyed = raw.join(F.broadcast(splits), ["_file", "_split"]).withColumn(
+    keyed = join_small(raw, splits, ["_file", "_split"]).withColumn(
         "_order", F.col("_split_rank").cast("decimal(38,0)") * F.lit(1 << 40).cast("decimal(38,0)") + F.col("_seq") % F.lit(1 << 33)
     )
     keyed = keyed.withColumn("_order", F.col("_order").cast("decimal(38,0)"))
