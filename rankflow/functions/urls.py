@@ -10,8 +10,7 @@ def host_of(src: Column | str) -> Column:
     """Text after the first '://' up to the next '/', '?', '#' or the end,
     lower-cased; null when there is no '://'."""
     s = F.col(src) if isinstance(src, str) else src
-    rest = F.substring_index(s, "://", -1)
-    host = F.regexp_extract(rest, r"^([^/?#]*)", 1)
+    host = F.regexp_extract(s, r"^.*?://([^/?#]*)", 1)
     return F.when(F.instr(s, "://") > 0, F.lower(host))
 
 
