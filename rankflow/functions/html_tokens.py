@@ -4,8 +4,9 @@ reads them, as a per-row helper for a pandas UDF.
 Only what finding elements needs is modelled: tag and attribute names are
 ASCII case-insensitive; attribute values may be double-, single- or
 un-quoted; character references in values are decoded with the attribute
-rules; comments, bogus comments, doctypes and the text of ``script``,
-``style``, ``title`` and ``textarea`` hold no elements; a tag the document
+rules; comments, bogus comments, doctypes and the text of ``script``
+(with its escaped and double-escaped states), ``style``, ``title`` and
+``textarea`` hold no elements; a tag the document
 ends inside is dropped; of an attribute repeated in one tag the first counts.
 """
 
@@ -135,6 +136,57 @@ def _parse_tag(html: str, p: int):
             attrs[aname] = value
 
 
+_SCRIPT_MARKS = re.compile(r"(<!--)|(-->)|(</script[\t\n\f\r />])|(<script[\t\n\f\r />])", re.IGNORECASE)
+_DASHES_CLOSE = re.compile(r"-*>")
+
+
+def _script_end(html: str, p: int) -> int:
+    """Position of the end tag that closes a script whose text starts at
+    ``p``, or -1 when the document ends first.
+
+    Follows the standard's script data states: ``<!--`` enters the escaped
+    state (left again by ``-->``); there, ``<script`` enters the double
+    escaped state, in which ``</script`` only returns to the escaped state.
+    """
+    state = "data"
+    pos = p
+    while True:
+        m = _SCRIPT_MARKS.search(html, pos)
+        if m is None:
+            return -1
+        opener, closer, end_tag, start_tag = m.groups()
+        pos = m.end()
+        if state == "data":
+            if end_tag:
+                return m.start()
+            if opener:
+                close = _DASHES_CLOSE.match(html, pos)
+                if close:
+                    pos = close.end()
+                else:
+                    state = "escaped"
+            else:
+                pos = m.start() + 1
+        elif state == "escaped":
+            if closer:
+                state = "data"
+            elif end_tag:
+                return m.start()
+            elif start_tag:
+                state = "double"
+                pos = m.end() - 1
+            else:
+                pos = m.start() + 1
+        else:
+            if closer:
+                state = "data"
+            elif end_tag:
+                state = "escaped"
+                pos = m.end() - 1
+            else:
+                pos = m.start() + 1
+
+
 def start_tags(html: str | None, wanted: dict[str, str]) -> list[tuple[str, int, str | None]]:
     """(tag, pos, value) for each start tag named in ``wanted`` (tag ->
     attribute), in document order; ``pos`` counts tags of that name from 0 and
@@ -202,6 +254,12 @@ def start_tags(html: str | None, wanted: dict[str, str]) -> list[tuple[str, int,
             if name in counts:
                 out.append((name, counts[name], attrs.get(wanted[name])))
                 counts[name] += 1
+            if name == "script":
+                stop = _script_end(html, end)
+                if stop < 0:
+                    break
+                i = stop
+                continue
             if name in _TEXT_END:
                 m = _TEXT_END[name].search(html, end)
                 if m is None:

@@ -26,6 +26,14 @@ CASES = [
     ("<!DOCTYPE html><img src=d><?xml x><img src=p></ img><img src=q>",
      [("img", 0, "d"), ("img", 1, "p"), ("img", 2, "q")]),
     ("< img src=no><imgx src=no><img>", [("img", 0, None)]),
+    ("<script><!--<script>x='</script>'<img src=a>--></script><img src=b>", [("img", 0, "b")]),
+    ("<script><!-- a </script><img src=c>", [("img", 0, "c")]),
+    ("<script><!--> </script><img src=d>", [("img", 0, "d")]),
+    ("<script><!---> </script><img src=e>", [("img", 0, "e")]),
+    ("<script><!--<script></script><img src=no> --></script><img src=f>", [("img", 0, "f")]),
+    ("<script><!--<scriptx></script><img src=g>", [("img", 0, "g")]),
+    ("<script>a<!b</script><img src=h>", [("img", 0, "h")]),
+    ("<script><!--<script>never closed", []),
     ("", []),
     (None, []),
 ]
