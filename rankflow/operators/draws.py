@@ -21,6 +21,8 @@ map-side combining; no contest is gathered into a single task.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -35,6 +37,7 @@ from rankflow.session import materialize
 MAX_POSITIONAL_CONTEST = 1 << 28
 
 
+@lru_cache(maxsize=4096)
 def draw_position(n: int, seed: int) -> int:
     """p(n): the 0-based winning position in a contest of n bidders."""
     if n <= 0:
