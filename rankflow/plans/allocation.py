@@ -19,9 +19,9 @@ The whole job is joins and aggregations keyed by ``(cohort, domain)`` or by
 share of all teams still spreads over the cluster.  Round states are
 checkpointed so the plan does not grow round after round.
 
-``compat=True`` keeps three behaviours of the original scripts: tokens are
-not trimmed, round 3 awards nothing, and topics match the award as a text
-prefix.
+``compat=True`` selects the compatible mode, for results that must match
+files made by earlier allocation runs: tokens are not trimmed, round 3
+awards nothing, and topics match the award as a text prefix.
 """
 
 from __future__ import annotations
