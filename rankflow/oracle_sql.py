@@ -2,8 +2,7 @@
 registered as views under their names.  Tests compare the Spark jobs with it.
 
 Only queries whose result plain SQL states exactly are here; the allocation
-rounds, HTML parsing and the exact big-integer sums are tested against
-brute-force Python instead.
+rounds and HTML parsing are tested against brute-force Python instead.
 """
 
 # Tokens of an options line: split at ',', U+0020 trimmed, [] for null.
@@ -80,3 +79,45 @@ ORACLE_SQL: dict[str, str] = {
         SELECT start_id, 'prefix_mismatch', start_url FROM crawl_starts
         WHERE prefix IS NOT NULL AND NOT starts_with(start_url, prefix)""",
 }
+
+
+def _largest_n_within_38_digits() -> int:
+    """Largest n whose sum of squares below it has at most 38 digits."""
+    lo, hi = 1, 1 << 62
+    while lo < hi:
+        mid = (lo + hi + 1) // 2
+        if (mid - 1) * mid * (2 * mid - 1) // 6 <= 10**38 - 1:
+            lo = mid
+        else:
+            hi = mid - 1
+    return lo
+
+
+# (n-1)n(2n-1)/6 with the divisions by 2 and 3 done on the factors first, so
+# every step is exact and the product never exceeds the total.
+_SQUARE_SUMS_OF = """
+WITH h AS (
+  SELECT {key},
+         CASE WHEN (n - 1) % 2 = 0 THEN (n - 1) // 2 ELSE n - 1 END AS a,
+         CASE WHEN (n - 1) % 2 = 0 THEN n ELSE n // 2 END AS b,
+         2 * n - 1 AS c
+  FROM {source} WHERE n BETWEEN 1 AND {limit}),
+s AS (
+  SELECT {key},
+         (CASE WHEN a % 3 = 0 THEN a // 3 ELSE a END)::HUGEINT
+       * (CASE WHEN a % 3 <> 0 AND b % 3 = 0 THEN b // 3 ELSE b END)::HUGEINT
+       * (CASE WHEN a % 3 <> 0 AND b % 3 <> 0 THEN c // 3 ELSE c END)::HUGEINT AS product
+  FROM h)
+SELECT {columns},
+       CASE WHEN n IS NULL THEN NULL WHEN n <= 0 THEN 0::HUGEINT ELSE s.product END AS total
+FROM {source} t LEFT JOIN s USING ({key})
+"""
+
+_LIMIT = _largest_n_within_38_digits()
+
+ORACLE_SQL["square_sums"] = _SQUARE_SUMS_OF.format(
+    key="n", source="(SELECT DISTINCT n FROM square_inputs WHERE n IS NOT NULL)", limit=_LIMIT, columns="t.n"
+)
+ORACLE_SQL["square_sums_per_input"] = _SQUARE_SUMS_OF.format(
+    key="input_id", source="square_inputs", limit=_LIMIT, columns="t.input_id, t.batch_id, t.n"
+)
