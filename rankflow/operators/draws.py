@@ -21,8 +21,6 @@ map-side combining; no contest is gathered into a single task.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -37,7 +35,6 @@ from rankflow.session import materialize
 MAX_POSITIONAL_CONTEST = 1 << 28
 
 
-@lru_cache(maxsize=4096)
 def draw_position(n: int, seed: int) -> int:
     """p(n): the 0-based winning position in a contest of n bidders."""
     if n <= 0:
@@ -56,7 +53,14 @@ def draw_positions(sizes: DataFrame, size_col: str, seed: int, out_col: str = "_
 
     @F.pandas_udf("bigint")
     def _p(s: pd.Series) -> pd.Series:
-        return s.map(lambda n: draw_position(int(n), seed)).astype("int64")
+        memo: dict[int, int] = {}
+
+        def one(n: int) -> int:
+            if n not in memo:
+                memo[n] = draw_position(n, seed)
+            return memo[n]
+
+        return s.map(lambda n: one(int(n))).astype("int64")
 
     # Marked nondeterministic only so the optimizer keeps it on this small
     # table instead of moving it above joins onto every contest row.

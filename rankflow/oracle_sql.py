@@ -121,3 +121,12 @@ ORACLE_SQL["square_sums"] = _SQUARE_SUMS_OF.format(
 ORACLE_SQL["square_sums_per_input"] = _SQUARE_SUMS_OF.format(
     key="input_id", source="square_inputs", limit=_LIMIT, columns="t.input_id, t.batch_id, t.n"
 )
+
+
+def _with_allocation() -> None:
+    from rankflow.allocation_sql import ALLOCATION_SQL
+
+    ORACLE_SQL.update(ALLOCATION_SQL)
+
+
+_with_allocation()
