@@ -1,0 +1,2 @@
+"""The jobs: allocation, harvest and square sums, their reports, and the
+jobs that write their outputs."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankflow.functions.preferences import MANUAL_TOPIC
+from rankflow.functions.preferences import MANUAL_TOPIC, cohort_of
 from rankflow.operators.draws import draw_positions
 from rankflow.plans.allocation import (
     AllocationOptions,
@@ -149,7 +149,7 @@ def rank_achieved(run: AllocationRun) -> DataFrame:
 def cohort_load(lines: DataFrame, run: AllocationRun) -> DataFrame:
     raw = (
         lines.filter(F.col("team_id").isNotNull())
-        .withColumn("cohort", F.substring_index("team_id", "-", 1))
+        .withColumn("cohort", cohort_of("team_id"))
         .groupBy("cohort")
         .agg(F.count(F.lit(1)).alias("lines"))
     )

@@ -354,5 +354,3 @@ def square_sums_per_input(spark: SparkSession, base_dir: str) -> DataFrame:
 def square_sums_by_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     return sq.square_sums_by_batch(read_square_inputs(spark, base_dir))
 
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in ("F", "DataFrame", "SparkSession", "uuid")]
