@@ -177,3 +177,63 @@ ALLOCATION_SQL: dict[str, str] = {
            FROM fin f JOIN prep p USING (line_no) WHERE f.award IS NULL"""
     ),
 }
+
+
+def _changes(a_name: str, b_name: str, b_draw: str, b_compat: bool) -> str:
+    cols = "line_no, team_id, award, award_round, topic"
+    a = allocation_query(f"SELECT {cols} FROM fin")
+    b = allocation_query(f"SELECT {cols} FROM fin", draw=b_draw, compat=b_compat)
+    return f"""
+SELECT a.line_no, a.team_id,
+       a.award AS {a_name}_award, a.award_round AS {a_name}_round, a.topic AS {a_name}_topic,
+       b.award AS {b_name}_award, b.award_round AS {b_name}_round, b.topic AS {b_name}_topic
+FROM ({a}) a JOIN ({b}) b USING (line_no)
+WHERE a.award IS DISTINCT FROM b.award OR a.award_round IS DISTINCT FROM b.award_round
+   OR a.topic IS DISTINCT FROM b.topic"""
+
+
+ALLOCATION_SQL.update({
+    "cohort_load": allocation_query(
+        """SELECT l.cohort, l.lines, coalesce(a.accepted, 0) AS accepted, coalesce(m.largest, 0) AS largest_contest
+           FROM (SELECT split_part(team_id, '-', 1) AS cohort, count(*) AS lines
+                 FROM team_options WHERE team_id IS NOT NULL GROUP BY 1) l
+           LEFT JOIN (SELECT cohort, count(*) AS accepted FROM prep GROUP BY cohort) a USING (cohort)
+           LEFT JOIN (SELECT cohort, max(bidders) AS largest FROM c1 GROUP BY cohort) m USING (cohort)"""
+    ),
+    "rank_achieved": allocation_query(
+        """SELECT f.award_round,
+                  CASE WHEN f.award IS NULL THEN NULL WHEN f.award = p.d1 THEN 1
+                       WHEN f.award = p.d2 THEN 2 WHEN f.award = p.d3 THEN 3 END AS rank,
+                  count(*) AS teams
+           FROM fin f JOIN prep p USING (line_no) GROUP BY 1, 2"""
+    ),
+    "domain_demand": allocation_query(
+        """SELECT d.cohort, d.domain,
+                  count(*) FILTER (WHERE place = 1) AS first,
+                  count(*) FILTER (WHERE place = 2) AS second,
+                  count(*) FILTER (WHERE place = 3) AS third,
+                  EXISTS (SELECT 1 FROM fin f WHERE f.cohort = d.cohort AND f.award = d.domain) AS awarded
+           FROM (SELECT cohort, d1 AS domain, 1 AS place FROM prep WHERE d1 <> ''
+                 UNION ALL SELECT cohort, d2, 2 FROM prep WHERE d2 <> ''
+                 UNION ALL SELECT cohort, d3, 3 FROM prep WHERE d3 <> '') d
+           GROUP BY d.cohort, d.domain"""
+    ),
+    "draw_position_bias": allocation_query(
+        """SELECT bidders, count(*) AS contests, p AS winner_position,
+                  CASE WHEN bidders > 1 THEN p / (bidders - 1) END AS later_share
+           FROM contests JOIN draw_table ON n = bidders GROUP BY bidders, p"""
+    ),
+    "fallback_outcomes": allocation_query(
+        """SELECT s1.cohort,
+                  CASE WHEN s1.d2 = '' AND s1.d3 = '' THEN 'no_choices'
+                       WHEN pr.d2 = s1.d2 THEN 'kept'
+                       WHEN pr.d2 = s1.d3 AND pr.d2 <> '' THEN 'promoted'
+                       ELSE 'cleared' END AS outcome,
+                  count(*) AS teams,
+                  count(*) FILTER (WHERE s2.award_round = 2) AS won_round2
+           FROM s1 JOIN pr USING (line_no) JOIN s2 USING (line_no)
+           WHERE s1.award IS NULL GROUP BY 1, 2"""
+    ),
+    "allocation_changes_compat": _changes("default", "compat", "positional", True),
+    "allocation_changes_draw": _changes("positional", "hash", "hash", False),
+})
