@@ -52,20 +52,30 @@ t{k} AS (
   SELECT DISTINCT cohort, '' AS domain FROM s{k} WHERE award IS NULL)"""
 
 
-def allocation_ctes(draw: str = "positional", compat: bool = False) -> str:
+def allocation_ctes(draw: str = "positional", compat: bool = False, blanks_as_null: bool = False) -> str:
     """WITH-clause body defining prep, s1, t1, pr, s2, t2, dr, s3, fin and
-    the contest tables c1, c2 (and c3 unless compat)."""
+    the contest tables c1, c2 (and c3 unless compat).  With
+    ``blanks_as_null`` the input's empty strings count as missing, as after
+    a trip through a CSV file."""
     choices = "string_split(options, ',')" if compat else "list_transform(string_split(options, ','), lambda t: trim(t, ' '))"
     match = "starts_with(t, award)" if compat else "split_part(t, '-', 1) = award"
+    if blanks_as_null:
+        source = """
+src AS (SELECT line_no, nullif(team_id, '') AS team_id, nullif(members, '') AS members, team_size,
+               nullif(options, '') AS options FROM team_options)"""
+    else:
+        source = """
+src AS (SELECT line_no, team_id, members, team_size, options FROM team_options)"""
     parts = [
         f"draw_table(n, p) AS (VALUES {_draw_table()})",
+        source,
         """
-rep AS (SELECT team_id FROM team_options WHERE team_id IS NOT NULL GROUP BY team_id HAVING count(*) > 1)""",
+rep AS (SELECT team_id FROM src WHERE team_id IS NOT NULL GROUP BY team_id HAVING count(*) > 1)""",
         f"""
 acc AS (
   SELECT line_no, team_id, members, team_size, options, split_part(team_id, '-', 1) AS cohort,
          CASE WHEN options IS NULL THEN []::VARCHAR[] ELSE {choices} END AS choices
-  FROM team_options
+  FROM src
   WHERE team_id IS NOT NULL AND trim(team_id, ' ') <> '' AND team_id NOT IN (SELECT team_id FROM rep))""",
         """
 rk AS (
@@ -133,8 +143,8 @@ fin AS (
     return "WITH " + ",".join(parts)
 
 
-def allocation_query(select: str, draw: str = "positional", compat: bool = False) -> str:
-    return allocation_ctes(draw, compat) + "\n" + select
+def allocation_query(select: str, draw: str = "positional", compat: bool = False, blanks_as_null: bool = False) -> str:
+    return allocation_ctes(draw, compat, blanks_as_null) + "\n" + select
 
 
 _ALLOCATION = "SELECT line_no, team_id, members, team_size, options, cohort, award, award_round, topic FROM fin"
@@ -237,3 +247,17 @@ ALLOCATION_SQL.update({
     "allocation_changes_compat": _changes("default", "compat", "positional", True),
     "allocation_changes_draw": _changes("positional", "hash", "hash", False),
 })
+
+
+# The allocation file read back as text: '' and null both come back null.
+FILE_ROWS_SELECT = """
+SELECT (row_number() OVER (ORDER BY line_no) - 1)::VARCHAR AS row_index,
+       nullif(team_id, '') AS team_id, nullif(members, '') AS members,
+       CASE WHEN team_size IS NULL THEN NULL ELSE printf('%.1f', team_size::DOUBLE) END AS team_size_text,
+       nullif(options, '') AS options, nullif(cohort, '') AS cohort,
+       '[' || array_to_string(list_transform(choices, lambda t: chr(39) || t || chr(39)), ', ') || ']' AS choices_text,
+       nullif(d1, '') AS d1, nullif(d2, '') AS d2, nullif(d3, '') AS d3,
+       award, award_round::VARCHAR AS award_round, topic
+FROM fin"""
+
+ALLOCATION_SQL["export_allocations_csv"] = allocation_query(FILE_ROWS_SELECT)
