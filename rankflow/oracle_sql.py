@@ -66,7 +66,7 @@ ORACLE_SQL: dict[str, str] = {
                count(DISTINCT line_no) AS lines
         FROM t GROUP BY token""",
     "current_pages": """
-        SELECT page_id, url, fetched_at, html FROM stored_pages
+        SELECT page_id, url, timezone('UTC', fetched_at) AS fetched_at, html FROM stored_pages
         QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) = 1""",
     "start_validation": """
         WITH cur AS (SELECT DISTINCT url FROM stored_pages)
