@@ -130,3 +130,16 @@ def _with_allocation() -> None:
 
 
 _with_allocation()
+
+_BATCH_PAIRS = _SQUARE_SUMS_OF.format(
+    key="batch_id, n",
+    source="(SELECT DISTINCT batch_id, n FROM square_inputs WHERE n IS NOT NULL)",
+    limit=_LIMIT,
+    columns="t.batch_id, t.n",
+)
+
+ORACLE_SQL["square_sums_by_batch"] = f"""
+SELECT b.batch_id, coalesce(m.totals, MAP {{}}::MAP(BIGINT, HUGEINT)) AS totals, b.inputs
+FROM (SELECT batch_id, count(*) AS inputs FROM square_inputs GROUP BY batch_id) b
+LEFT JOIN (SELECT batch_id, map_from_entries(list({{'k': n, 'v': total}})) AS totals
+           FROM ({_BATCH_PAIRS}) GROUP BY batch_id) m USING (batch_id)"""

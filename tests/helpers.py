@@ -11,6 +11,8 @@ TABLES = ["team_options", "stored_pages", "crawl_starts", "square_inputs"]
 
 
 def _norm(v):
+    if isinstance(v, dict):
+        return tuple(sorted(((_norm(k), _norm(x)) for k, x in v.items()), key=repr))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime):
