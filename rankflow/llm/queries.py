@@ -9,11 +9,16 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rankflow.llm.language import LanguageModels, fit_languages, identify_languages
 from rankflow.llm.packing import pack_documents
+from rankflow.llm.samples import id_remainder, labelled_sample
 from rankflow.llm.sharding import shard_documents
+from rankflow.llm.simhash import group_near_duplicates
 from rankflow.llm.token_files import read_token_files, write_token_files
 from rankflow.llm.token_ids import read_tokenizer
+from rankflow.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from rankflow.session import checkpoint_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -42,3 +47,46 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{root.rstrip('/')}/token-files/{uuid.uuid4().hex}"
     write_token_files(_table(spark, folder, "documents"), path, read_tokenizer(TOKENIZER), end_id=1)
     return read_token_files(spark, path)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with their SimHash over four-word shingles and the group
+    that links of at most four differing bits put them in."""
+    return group_near_duplicates(_table(spark, folder, "documents"), words=4, distance=4)
+
+
+def fit_toxicity_on(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """The production toxicity model: fitted on up to 2,000 toxic and 4,000 clean
+    texts of at most 3,500 bytes, four fifths of the ids being eligible."""
+    marks = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("_toxic"))
+    eligible = docs.select("doc_id", "text").where(id_remainder(F.col("doc_id"), 5) != 0).join(marks, "doc_id")
+    sample = labelled_sample(eligible, "_toxic", per_label=4_000, max_bytes=3_500)
+    toxic = [row for row in sample if row[0] == 1][:2_000]
+    return fit_toxicity(toxic + [row for row in sample if row[0] == 0])
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the ids is kept from learning."""
+    docs = _table(spark, folder, "documents")
+    scored = score_toxicity(docs.select("doc_id", "text"), fit_toxicity_on(docs, _table(spark, folder, "labels")))
+    return scored.select(
+        "doc_id",
+        F.coalesce(id_remainder(F.col("doc_id"), 5) == 0, F.lit(False)).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def fit_languages_on(docs: DataFrame) -> LanguageModels:
+    """The production language models: fitted on up to 300 texts of at most 20,000
+    bytes per language, three quarters of the ids being eligible."""
+    eligible = docs.where(id_remainder(F.col("doc_id"), 4) != 2)
+    return fit_languages(labelled_sample(eligible, "lang", per_label=300, max_bytes=20_000))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document; a quarter of the ids is kept from learning."""
+    docs = _table(spark, folder, "documents")
+    found = identify_languages(docs.select("doc_id", "text"), fit_languages_on(docs))
+    held_out = F.coalesce(id_remainder(F.col("doc_id"), 4) == 2, F.lit(False))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -12,10 +12,12 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
+from array import array
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
@@ -47,6 +49,7 @@ class TextEncoder:
     def __init__(self, tokenizer_json: str, end_id: int):
         spec = json.loads(tokenizer_json)
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
         self.end = np.array([end_id], np.uint32).tobytes()
         self.special = [t["content"] for t in spec["added_tokens"]]
         self.pattern = self._word_pattern(spec)
@@ -71,35 +74,36 @@ class TextEncoder:
     def _direct(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
 
-    def _word(self, word: str) -> bytes:
-        """Ids of a normalised word, as bytes."""
-        ids = self.known.get(word)
-        if ids is None:
-            parts = [word] if word.isalpha() else self.pattern.findall(word)
-            if parts == [word]:
-                spelled = word if word.isascii() and word.isalpha() else word.encode().decode("latin-1").translate(self.letters)
-                ids = np.array([t.id for t in self.tokenizer.model.tokenize(spelled)], np.uint32).tobytes()
-            else:
-                ids = b"".join(map(self._word, parts))
-            self.known[word] = ids
-        return ids
-
-    def _raw_word(self, word: str) -> bytes:
+    def _learn(self, word: str) -> bytes:
+        """Ids of a word that isn't known yet, as bytes."""
+        known = word
         if not word.isascii():
             # Final sigma is lower-cased without regard to its place in the word.
-            word = unicodedata.normalize("NFC", word).replace("Σ", "σ")
-        return self._word(word.lower())
+            word = unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()
+        if word.isalpha():
+            ids = self._model_ids(word)
+        else:
+            parts = self.pattern.findall(word)
+            ids = b"".join([self.known.get(part) or self._model_ids(part) for part in parts])
+        self.known[known] = ids
+        return ids
+
+    def _model_ids(self, word: str) -> bytes:
+        spelled = word if word.isascii() and word.isprintable() else word.encode().decode("latin-1").translate(self.letters)
+        self.known[word] = ids = array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes()
+        return ids
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and where each text's ids start (one entry
         more than texts).  A null text counts as empty."""
-        words, codes, starts = word_dictionary(texts)
-        if self.pattern is None or any(s in w for s in self.special for w in words if "<" in w):
+        if self.pattern is None or any(pc.any(pc.match_substring(texts, s)).as_py() for s in self.special):
             parts = [self._direct(t or "") + self.end for t in texts.to_pylist()]
             return np.frombuffer(b"".join(parts), np.uint32), np.cumsum([0, *(len(p) // 4 for p in parts)])
+        words, codes, starts = word_dictionary(pc.ascii_lower(texts))
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        spelled = [*map(self._raw_word, words), self.end]
+        spelled = [ids if ids is not None else self._learn(word) for word, ids in zip(words, map(self.known.get, words), strict=True)]
+        spelled.append(self.end)
         store = np.frombuffer(b"".join(spelled), np.uint32)
         sizes = np.fromiter(map(len, spelled), np.int64, len(spelled)) // 4
         codes = np.insert(codes, starts[1:], len(words))

@@ -38,16 +38,19 @@ def pack(values: np.ndarray) -> PackedWords:
     wide = np.flatnonzero(values >> np.uint64(60))
     escapes = values[wide]
     values[wide] = 0
-    # For each place the first selector whose word the following integers fit.
+    # A place takes the fullest word whose layout fits the integers from there on.
     # Past the end, zeros fill a word up.
-    best = np.full(n, len(LAYOUTS) - 1)
-    open_places = np.ones(n, bool)
-    for selector, (count, bits) in enumerate(LAYOUTS[:-1]):
-        too_wide = np.concatenate([[0], np.cumsum(values >> np.uint64(bits) != 0)])
-        ends = np.minimum(np.arange(n) + count, n)
-        fits = open_places & (too_wide[ends] == too_wide[:n])
+    padded = np.concatenate([values, np.zeros(60, np.uint64)])
+    best = np.full(n, len(LAYOUTS) - 1, np.int8)
+    widest, seen = values.copy(), 1
+    for selector in range(len(LAYOUTS) - 2, -1, -1):
+        count, bits = LAYOUTS[selector]
+        for k in range(seen, count):
+            np.maximum(widest, padded[k : k + n], out=widest)
+        seen, fits = count, widest < np.uint64(1 << bits)
+        if not fits.any():
+            break
         best[fits] = selector
-        open_places &= ~fits
     following = (np.arange(n) + _COUNTS[best]).tolist()
     places, place = [], 0
     while place < n:
@@ -56,7 +59,6 @@ def pack(values: np.ndarray) -> PackedWords:
     places = np.array(places, np.int64)
     selectors = best[places] if n else np.zeros(0, np.int64)
     words = selectors.astype(np.uint64) << np.uint64(60)
-    padded = np.concatenate([values, np.zeros(60, np.uint64)])
     for selector, (count, bits) in enumerate(LAYOUTS):
         own = np.flatnonzero(selectors == selector)
         for k in range(count if len(own) else 0):
