@@ -26,6 +26,8 @@ from rankflow.llm.texts import bounded_chunks, word_dictionary
 
 #: Words in a passage.
 PASSAGE = 8
+#: Log-odds that a passage is toxic of which no n-gram is known.
+NOTHING_SAID = -2.0
 #: Lengths of n-grams, with a mark at both ends of a word.
 NGRAMS = (3, 4, 5)
 BUCKETS = 1 << 17
@@ -128,7 +130,6 @@ def fit_toxicity(sample: list[tuple[int, str]], first_steps: int = 60, steps: in
     draw = np.random.default_rng(7)
     table = _Adam(draw.normal(0, 1e-3, (BUCKETS, DIMENSIONS)), 0.05)
     softmax = _Adam(draw.normal(0, 1, (DIMENSIONS, 2)), 0.05)
-    bias = _Adam(np.zeros(2), 0.05)
 
     def descend(chosen: np.ndarray, steps: int) -> None:
         """Gradient steps of embeddings and softmax together on some passages."""
@@ -139,14 +140,16 @@ def fit_toxicity(sample: list[tuple[int, str]], first_steps: int = 60, steps: in
         to_words, from_words = _mean_by(own_words, own_buckets, len(used), BUCKETS)
         to_passages, from_passages = _mean_by(np.repeat(np.arange(len(chosen)), sizes), members, len(chosen), len(used))
         truth = np.stack([~toxic[chosen], toxic[chosen]], axis=1)
+        # Halfway between counting passages alike and counting both labels alike.
+        weight = np.where(toxic[chosen], np.sqrt((~toxic[chosen]).sum() / toxic[chosen].sum()), 1)[:, None]
+        weight /= weight.sum()
         for _ in range(steps):
             means = to_passages(to_words(table.value))
-            logits = means @ softmax.value + bias.value
+            logits = means @ softmax.value + [0, NOTHING_SAID]
             chance = np.exp(logits - logits.max(axis=1, keepdims=True))
-            error = (chance / chance.sum(axis=1, keepdims=True) - truth) / len(chosen)
+            error = (chance / chance.sum(axis=1, keepdims=True) - truth) * weight
             table_gradient = from_words(from_passages(error @ softmax.value.T))
             softmax.step(means.T @ error)
-            bias.step(error.sum(axis=0))
             table.step(table_gradient)
 
     # At first all passages of toxic texts against as many of clean ones.
@@ -162,7 +165,7 @@ def fit_toxicity(sample: list[tuple[int, str]], first_steps: int = 60, steps: in
         # worst of a clean text.
         hard = np.union1d(hard, worst[~toxic[worst]])
         descend(np.union1d(hard, worst[toxic[worst]]), steps)
-    return ToxicityModel(table.value @ (softmax.value[:, 1] - softmax.value[:, 0]), float(bias.value[1] - bias.value[0]))
+    return ToxicityModel(table.value @ (softmax.value[:, 1] - softmax.value[:, 0]), NOTHING_SAID)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
