@@ -18,7 +18,9 @@ from rankflow.llm.sharding import shard_documents
 from rankflow.llm.simhash import group_near_duplicates
 from rankflow.llm.token_files import read_token_files, write_token_files
 from rankflow.llm.token_ids import read_tokenizer
+from rankflow.llm.topk_search import top_k
 from rankflow.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from rankflow.llm.url_rules import UrlRule, judge_urls
 from rankflow.session import checkpoint_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -90,3 +92,25 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     found = identify_languages(docs.select("doc_id", "text"), fit_languages_on(docs))
     held_out = F.coalesce(id_remainder(F.col("doc_id"), 4) == 2, F.lit(False))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+#: The house rules, and patterns of hosts that are blocked where no rule speaks.
+URL_RULES = [
+    UrlRule("org/", "allow"),
+    UrlRule("example.org/es/", "block"),
+    UrlRule("example.org/en/1", "block"),
+    UrlRule("com/fr/", "allow"),
+    UrlRule("com/de/", "block"),
+    *(UrlRule(f"{name}.*/", "block", named=False) for name in ("adult-x", "ads-track", "casino-win", "cheap-pills", "free-bets", "spam-farm")),
+]
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each stored page's URL is allowed or blocked, and by which rule."""
+    return judge_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches, among all vectors, of every fiftieth one."""
+    vectors = _table(spark, folder, "embeddings")
+    return top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5)
