@@ -6,14 +6,18 @@ result.
 
 from __future__ import annotations
 
+import os
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankflow.llm.embedding_links import link_embeddings
 from rankflow.llm.language import LanguageModels, fit_languages, identify_languages
 from rankflow.llm.packing import pack_documents
 from rankflow.llm.samples import id_remainder, labelled_sample
+from rankflow.llm.sentence_pieces import encode_and_decode
 from rankflow.llm.sharding import shard_documents
 from rankflow.llm.simhash import group_near_duplicates
 from rankflow.llm.token_files import read_token_files, write_token_files
@@ -114,3 +118,14 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best matches, among all vectors, of every fiftieth one."""
     vectors = _table(spark, folder, "embeddings")
     return top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings with their links at a cosine of 0.9 or more."""
+    return link_embeddings(_table(spark, folder, "embeddings"), threshold=0.9)
+
+
+def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Piece ids of every whole document, and the text decoded from them."""
+    model = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+    return encode_and_decode(_table(spark, folder, "documents"), model)
