@@ -83,16 +83,15 @@ def _compare_groups(rows: DataFrame, threshold: float, best: int) -> DataFrame:
 def _first_graph(units: DataFrame, threshold: float, length: int) -> DataFrame:
     """Compares vectors that lie near each other along random directions."""
     draw, tables = np.random.default_rng(11), None
-    for _ in range(FIRST_ORDERS):
+    for order in range(FIRST_ORDERS):
         directions = draw.normal(size=(6, length))
         along = [F.aggregate(F.zip_with("vector", F.array(*map(F.lit, d.tolist())), lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x) for d in directions]
         # Signs along all but the last direction part the space; the last orders a part.
-        cell = sum((F.when(x > 0, 1 << k).otherwise(0) for k, x in enumerate(along[:-1])), F.lit(0)).cast("long")
+        cell = sum((F.when(x > 0, 1 << k).otherwise(0) for k, x in enumerate(along[:-1])), F.lit(order << 8)).cast("long")
         placed = units.select(cell.alias("group"), "id", "vector", along[-1].alias("place"))
-        ordered = placed.repartitionByRange("group", "place").sortWithinPartitions("group", "place")
-        edges = _compare_groups(ordered, threshold, best=NEIGHBOURS // 2)
-        tables = edges if tables is None else tables.union(edges)
-    return tables
+        tables = placed if tables is None else tables.union(placed)
+    ordered = tables.repartitionByRange("group", "place").sortWithinPartitions("group", "place")
+    return _compare_groups(ordered, threshold, best=NEIGHBOURS // 2)
 
 
 def _best_edges(edges: DataFrame, threshold: float) -> DataFrame:
