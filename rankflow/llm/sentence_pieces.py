@@ -14,11 +14,11 @@ no piece goes on from a letter into a space, so words are encoded apart.
 from __future__ import annotations
 
 import heapq
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from sentencepiece import sentencepiece_model_pb2
 
@@ -27,7 +27,7 @@ from rankflow.llm.texts import bounded_chunks
 SPACE = "▁"
 #: Letters whose suffixes are sorted at once, and words a task remembers.
 SORTED_AT_ONCE, REMEMBERED_WORDS = 400_000, 400_000
-_WORDS = regex.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
+_WORDS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 
 
 class PieceModel:
@@ -42,6 +42,7 @@ class PieceModel:
         self.kinds = [p.type for p in proto.pieces]
         self.bytes = {int(p.piece[1:-1], 16): i for i, p in enumerate(proto.pieces) if p.type == 6}
         self.unknown = self.kinds.index(2)
+        self.spelled = [self._spell(p.piece, p.type) for p in proto.pieces]
         normal = [i for i, kind in enumerate(self.kinds) if kind == 1]
         self.ids = np.array(normal)
         self.scores = [p.score for p in proto.pieces]
@@ -50,6 +51,13 @@ class PieceModel:
         self.after = np.array([self.pieces[i] + "\U0010ffff" for i in normal], f"U{self.longest + 1}")
         self.known: dict[str, bytes] = {}
 
+    @staticmethod
+    def _spell(piece: str, kind: int) -> bytes:
+        """What a piece adds to a decoded text, by its kind: byte, control, unknown or plain."""
+        if kind == 6:
+            return bytes([int(piece[1:-1], 16)])
+        return {3: b"", 2: " ⁇ ".encode()}.get(kind, piece.replace(SPACE, " ").encode())
+
     def _edges(self, text: str) -> dict[tuple[int, int], int]:
         """(start, end) of every occurrence of every piece, with the piece."""
         letters = np.frombuffer((text + "\0" * self.longest).encode("utf-32-le"), np.uint32)
@@ -122,14 +130,8 @@ class PieceModel:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that the ids stand for; bytes that aren't UTF-8 become U+FFFD."""
-        out = bytearray()
-        for i in ids.tolist():
-            kind, piece = self.kinds[i], self.pieces[i]
-            if kind == 6:
-                out.append(int(piece[1:-1], 16))
-            elif kind != 3:
-                out += (" ⁇ " if kind == 2 else piece.replace(SPACE, " ")).encode()
-        return out.decode("utf-8", "replace").removeprefix(" " if self.prefix else "")
+        text = b"".join(map(self.spelled.__getitem__, ids.tolist())).decode("utf-8", "replace")
+        return text.removeprefix(" " if self.prefix else "")
 
 
 def encode_and_decode(docs: DataFrame, model: bytes) -> DataFrame:
