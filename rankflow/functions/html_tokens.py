@@ -44,7 +44,7 @@ _WINDOWS_1252 = {
 
 def _numeric_ref(body: str) -> str:
     digits = body[2:] if body[1] in "xX" else body[1:]
-    digits = digits.rstrip(";")
+    digits = digits.rstrip(";").lstrip("0") or "0"
     if len(digits) > 8:
         return "�"
     num = int(digits, 16 if body[1] in "xX" else 10)
@@ -81,7 +81,7 @@ def decode_attribute_value(value: str) -> str:
         if hit:
             after = m.start() + 1 + hit
             nxt = value[after] if after < len(value) else ""
-            if nxt == "=" or nxt.isalnum():
+            if nxt == "=" or (nxt.isascii() and nxt.isalnum()):
                 out.append(value[m.start() : after])
             else:
                 out.append(_NAMED_REFS[name[:hit]])

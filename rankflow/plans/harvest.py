@@ -226,14 +226,14 @@ def image_hosts(images: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_images_per_site(images: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct sources per site; ``rsd`` is the
-    relative standard deviation (0.01 keeps estimates well inside 5%)."""
+def approx_distinct_images_per_site(images: DataFrame, precision: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct sources per site.  The sketch is exact
+    for small sites; with 2^14 registers large ones are about 1% off."""
     return (
         images.withColumn("site", site_root_of("url"))
         .groupBy("site")
         .agg(
-            F.approx_count_distinct("src", rsd).cast("double").alias("distinct_srcs_estimate"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("src", F.lit(precision))).cast("double").alias("distinct_srcs_estimate"),
             F.count(F.lit(1)).alias("image_rows"),
         )
     )

@@ -144,4 +144,5 @@ ALLOCATION_TEXT_COLUMNS = [
 def read_allocations_csv(spark: SparkSession, path: str) -> DataFrame:
     """Reads an allocation file back as text, one column per header field."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in ALLOCATION_TEXT_COLUMNS])
-    return spark.read.options(**_EXACT_TEXT, enforceSchema="true").schema(schema).csv(path)
+    # Fields may hold line breaks, so files are read whole, not split at lines.
+    return spark.read.options(**_EXACT_TEXT, enforceSchema="true", multiLine="true").schema(schema).csv(path)

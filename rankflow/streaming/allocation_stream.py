@@ -76,7 +76,7 @@ def stream_allocate_cohorts(
         scoped = batch.withColumn(_SCOPE, _scope_of(F.col("team_id")))
         bucketed = scoped.withColumn(_BUCKET, F.pmod(F.xxhash64(_SCOPE), F.lit(LINE_BUCKETS)))
         bucketed.write.mode("overwrite").partitionBy(_BUCKET).parquet(batch_path(lines_root, batch_id))
-        stored = spark.read.parquet(batch_path(lines_root, batch_id))
+        stored = spark.read.schema(_LINE_STORE).parquet(batch_path(lines_root, batch_id))
         touched = stored.select(_SCOPE).distinct()
         # At most LINE_BUCKETS small integers: the buckets to read back.
         buckets = [r[0] for r in stored.select(_BUCKET).distinct().collect()]

@@ -198,3 +198,12 @@ def test_shared_images(spark, source):
     want = sorted(((site, s, len(us), n) for (site, s), (us, n) in per.items() if len(us) >= 2), key=repr)
     got = rows_of(hv.shared_images(hv.page_images(hv.current_pages(stored))))
     assert got == want
+
+
+def test_site_estimates_of_many_small_sites(spark):
+    """Made-up images: 15 on each of 2,000 sites."""
+    images = spark.range(30_000).selectExpr(
+        "concat('https://site', id % 2000, '.example/p') as url", "concat('https://img.example/', id, '.png') as src"
+    )
+    got = hv.approx_distinct_images_per_site(images)
+    assert got.where("abs(distinct_srcs_estimate - 15) > 0.75").count() == 0 and got.count() == 2_000

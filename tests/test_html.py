@@ -59,3 +59,8 @@ def test_start_tags(html, want):
 )
 def test_attribute_references(raw, want):
     assert decode_attribute_value(raw) == want
+
+
+@pytest.mark.parametrize("raw, want", [("&#0000000065;", "A"), ("&#x000000041;", "A"), ("&ampé", "&é"), ("&#000;", "\ufffd"), ("&amp1", "&amp1")])
+def test_zero_padded_and_unfinished_references(raw, want):
+    assert decode_attribute_value(raw) == want
