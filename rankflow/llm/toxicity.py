@@ -27,7 +27,7 @@ from rankflow.llm.texts import bounded_chunks, word_dictionary
 #: Words in a passage.
 PASSAGE = 8
 #: Log-odds that a passage is toxic of which no n-gram is known.
-NOTHING_SAID = -2.0
+NOTHING_SAID = -0.5
 #: Lengths of n-grams, with a mark at both ends of a word.
 NGRAMS = (3, 4, 5)
 BUCKETS = 1 << 17
