@@ -27,6 +27,8 @@ from rankflow.llm.texts import bounded_chunks
 SPACE = "▁"
 #: Letters whose suffixes are sorted at once, and words a task remembers.
 SORTED_AT_ONCE, REMEMBERED_WORDS = 400_000, 400_000
+#: Letters from which a word is relaxed on its own.
+LONG_WORD = 64
 _WORDS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 
 
@@ -45,8 +47,11 @@ class PieceModel:
         self.spelled = [self._spell(p.piece, p.type) for p in proto.pieces]
         normal = [i for i, kind in enumerate(self.kinds) if kind == 1]
         self.ids = np.array(normal)
-        self.scores = [p.score for p in proto.pieces]
+        # Place of each piece in the order of merging; the last entry stands for "no piece".
+        order = np.unique([-p.score for p in proto.pieces], return_inverse=True)[1]
+        self.order = np.append(order, len(order)).astype(np.int64)
         self.longest = max(len(self.pieces[i]) for i in normal)
+        self.sizes = np.array([len(self.pieces[i]) for i in normal])
         self.sought = np.array([self.pieces[i] for i in normal], f"U{self.longest + 1}")
         self.after = np.array([self.pieces[i] + "\U0010ffff" for i in normal], f"U{self.longest + 1}")
         self.known: dict[str, bytes] = {}
@@ -58,8 +63,8 @@ class PieceModel:
             return bytes([int(piece[1:-1], 16)])
         return {3: b"", 2: " ⁇ ".encode()}.get(kind, piece.replace(SPACE, " ").encode())
 
-    def _edges(self, text: str) -> dict[tuple[int, int], int]:
-        """(start, end) of every occurrence of every piece, with the piece."""
+    def _edges(self, text: str) -> np.ndarray:
+        """The piece that starts at each place and has each size, -1 where none does."""
         letters = np.frombuffer((text + "\0" * self.longest).encode("utf-32-le"), np.uint32)
         windows = np.lib.stride_tricks.sliding_window_view(letters, self.longest)[: len(text)]
         suffixes = np.ascontiguousarray(windows).view(f"U{self.longest}").ravel()
@@ -68,22 +73,56 @@ class PieceModel:
         first, last = np.searchsorted(ordered, self.sought), np.searchsorted(ordered, self.after)
         counts = last - first
         starts = order[np.repeat(first - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())]
-        sizes = np.fromiter(map(len, self.sought.tolist()), np.int64, len(self.sought))
-        ends, pieces = starts + np.repeat(sizes, counts), np.repeat(self.ids, counts)
-        by_place = np.lexsort([ends, starts])
-        return dict(zip(zip(starts[by_place].tolist(), ends[by_place].tolist(), strict=True), pieces[by_place].tolist(), strict=True))
-
-    def _relax(self, text: str, start: int, end: int, edges: dict[tuple[int, int], int]) -> list[int]:
-        """Piece ids of text[start:end]."""
+        edges = np.full((len(text), self.longest + 2), -1, np.int32)
+        edges[starts, np.repeat(self.sizes, counts)] = np.repeat(self.ids, counts)
+        return edges
+
+    def _relax(self, edges: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and ends of the pieces of many words, in the order of the text.
+
+        In each round every word that still has an edge over two pieces takes its best.
+        """
+        begin = np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+        end, counts, done = begin + 1, sizes, []
+
+        def rate(i: np.ndarray) -> np.ndarray:
+            """Order of the edges over the pieces i and i + 1."""
+            size = np.minimum(end[i + 1] - begin[i], self.longest + 1)
+            return self.order[edges[begin[i], size]]
+
+        rank = np.full(len(begin), self.order[-1])
+        inner = np.setdiff1d(np.arange(len(begin)), np.cumsum(counts) - 1, assume_unique=True)
+        rank[inner] = rate(inner)
+        while len(begin):
+            first = np.cumsum(counts) - counts
+            best = np.minimum.reduceat(rank << 32 | np.arange(len(rank)), first)
+            going = best >> 32 < self.order[-1]
+            at = best[going] & 0xFFFFFFFF
+            end[at] = end[at + 1]
+            keep = np.repeat(going, counts)
+            done.append((begin[~keep], end[~keep]))
+            keep[at + 1] = False
+            at = np.cumsum(keep)[at] - 1
+            begin, end, rank, counts = begin[keep], end[keep], rank[keep], counts[going] - 1
+            first = np.cumsum(counts) - counts
+            rank[at] = self.order[-1]
+            changed = np.concatenate([at[at + 1 < first + counts], at[at > first] - 1])
+            rank[changed] = rate(changed)
+        begin, end = (np.concatenate(x) for x in zip(*done, strict=True))
+        by_place = np.argsort(begin)
+        return begin[by_place], end[by_place]
+
+    def _relax_long(self, edges: np.ndarray, start: int, end: int) -> tuple[list[int], list[int]]:
+        """The same for one long word, whose edges wait in a heap."""
         after = {i: i + 1 for i in range(start, end)}  # end of the piece at each place
         before = {i + 1: i for i in range(start, end)}  # and start of the one that ends there
         waiting: list[tuple] = []
 
         def offer(a: int, b: int) -> None:
             """The edge over the pieces a to b and b to the next end, if there is one."""
-            piece = edges.get((a, after[b]))
-            if piece is not None:
-                heapq.heappush(waiting, (-self.scores[piece], a, b, after[b]))
+            piece = edges[a, min(after[b] - a, self.longest + 1)]
+            if piece >= 0:
+                heapq.heappush(waiting, (self.order[piece], a, b, after[b]))
 
         for i in range(start, end - 1):
             offer(i, i + 1)
@@ -96,17 +135,11 @@ class PieceModel:
                     offer(before[a], a)
                 if c < end:
                     offer(a, c)
-        ids, at = [], start
-        while at < end:
-            piece = edges.get((at, after[at]))
-            if piece is None:  # a single letter that the vocabulary lacks
-                ids += [self.bytes.get(b, self.unknown) for b in text[at].encode()] if self.bytes else [self.unknown]
-            else:
-                ids.append(piece)
-            at = after[at]
-        return ids
+        begins = sorted(after)
+        return begins, [after[a] for a in begins]
 
     def _learn(self, words: list[str]) -> None:
+        words.sort(key=len)
         at = 0
         while at < len(words):
             batch, size = [], 0
@@ -114,11 +147,29 @@ class PieceModel:
                 batch.append(words[at])
                 size += len(words[at]) + 1
                 at += 1
-            text, start = "\0".join(batch), 0  # edges never count across this mark: each word is relaxed alone
+            text = "\0".join(batch)  # each word is relaxed alone, so no edge counts across this mark
             edges = self._edges(text)
-            for word in batch:
-                self.known[word] = np.array(self._relax(text, start, start + len(word), edges), np.int32).tobytes()
-                start += len(word) + 1
+            sizes = np.fromiter(map(len, batch), np.int64, len(batch))
+            starts = np.cumsum(sizes + 1) - sizes - 1
+            short = int(np.searchsorted(sizes, LONG_WORD))
+            parts = [self._relax(edges, starts[:short], sizes[:short])] if short else []
+            parts += [self._relax_long(edges, a, a + n) for a, n in zip(starts[short:].tolist(), sizes[short:].tolist(), strict=True)]
+            begin, end = (np.concatenate(x).astype(np.int64) for x in zip(*parts, strict=True))
+            ids = edges[begin, end - begin]
+            bounds = np.searchsorted(begin, np.append(starts, len(text) + 1))
+            lacking = np.flatnonzero(ids < 0)  # single letters that the vocabulary lacks
+            spelled = [self._spelled_out(text[i]) for i in begin[lacking].tolist()]
+            more = np.fromiter(map(len, spelled), np.int64, len(spelled))
+            counts = np.ones(len(ids), np.int64)
+            counts[lacking] = more
+            ids = np.repeat(ids, counts)
+            ids[ids < 0] = [i for letter in spelled for i in letter]
+            places = (np.concatenate([[0], np.cumsum(counts)])[bounds] * 4).tolist()
+            data = ids.tobytes()
+            self.known.update(zip(batch, [data[a:b] for a, b in zip(places, places[1:], strict=False)], strict=True))
+
+    def _spelled_out(self, letter: str) -> list[int]:
+        return [self.bytes.get(b, self.unknown) for b in letter.encode()] if self.bytes else [self.unknown]
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Piece ids of each text; null and empty texts have none."""
