@@ -29,19 +29,62 @@ from pyspark.sql import functions as F
 from rankflow.operators.ordinal import group_stats, pick_nth
 from rankflow.session import materialize
 
-#: Largest contest the positional draw accepts.  Computing p(n) means
-#: shuffling n positions (8 bytes each) in one task; larger contests should
-#: use the hash draw.
-MAX_POSITIONAL_CONTEST = 1 << 28
+#: Bidders up to which a contest's positions are shuffled in memory (8 bytes each).
+SHUFFLED_IN_MEMORY = 1 << 22
+#: Random numbers drawn at a time for larger contests, whose draws are traced instead.
+TRACE_BLOCK = 1 << 20
 
 
 def draw_position(n: int, seed: int) -> int:
-    """p(n): the 0-based winning position in a contest of n bidders."""
-    if n <= 0:
-        raise ValueError("a contest has at least one bidder")
-    if n > MAX_POSITIONAL_CONTEST:
-        raise ValueError(f"contest of {n} bidders exceeds the positional draw limit; use the hash draw")
-    return int(np.random.RandomState(seed).permutation(n)[0])
+    """p(n): the 0-based winning position in a contest of n bidders (below 2^32,
+    the range of the generator's numbers)."""
+    if not 0 < n < 1 << 32:
+        raise ValueError("a contest has between 1 and 2^32 - 1 bidders")
+    if n <= SHUFFLED_IN_MEMORY:
+        return int(np.random.RandomState(seed).permutation(n)[0])
+    return traced_position(n, seed)
+
+
+def traced_position(n: int, seed: int, block: int = TRACE_BLOCK) -> int:
+    """p(n) without the shuffled positions.
+
+    The shuffle swaps i with a drawn j(i) <= i, for i from n-1 down to 1.  Read
+    backwards, the entry that ends at 0 moves to i whenever j(i) is where it
+    stands.  So the draws are made once to keep the generator's state before
+    every block, then block by block from the last to the first.
+    """
+    generator = np.random.RandomState(seed)
+    numbers = lambda: generator.randint(0, 1 << 32, block, dtype=np.uint32)
+    i, blocks = n - 1, []
+    while i > 0:
+        blocks.append((generator.get_state(), i))
+        i -= len(_swaps(numbers(), i))
+    place = 0
+    for state, i in reversed(blocks):
+        generator.set_state(state)
+        swaps = _swaps(numbers(), i)
+        while len(hits := np.flatnonzero(swaps == place)):
+            swaps, place = swaps[: hits[-1]], i - int(hits[-1])
+    return place
+
+
+def _swaps(numbers: np.ndarray, i: int) -> np.ndarray:
+    """j(i), j(i-1), ... as far as the random ``numbers`` reach: each is cut to the
+    bits of the current i and passed over when still above it."""
+    parts = [numbers[:0]]
+    while len(numbers) and i > 0:
+        bits = i.bit_length()
+        wanted = i - (1 << (bits - 1)) + 1  # draws with this many bits
+        drawn = numbers[: min(2 * wanted + 16, 1 << 16)] & np.uint32((1 << bits) - 1)
+        taken, before = drawn <= i, None
+        while before is None or not np.array_equal(taken, before):
+            before = taken
+            taken = drawn <= i - (np.cumsum(before) - before)
+        places = np.flatnonzero(taken)[:wanted]
+        numbers = numbers[places[-1] + 1 if len(places) == wanted else len(drawn) :]
+        parts.append(drawn[places])
+        i -= len(places)
+    return np.concatenate(parts)
 
 
 def draw_positions(sizes: DataFrame, size_col: str, seed: int, out_col: str = "_p") -> DataFrame:

@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rankflow.operators.joins import join_small
+
 _WIDE = "decimal(38,0)"
 
 
@@ -54,12 +56,16 @@ def pick_nth(
     first (pass a stored table: it is one row per group), so the bucket stages
     are planned only when some group needs them.
     """
-    small = _pick_in_small_groups(df, keys, order_col, targets.filter(F.col("_n") <= rows_per_bucket))
+    small_targets = targets.filter(F.col("_n") <= rows_per_bucket)
     largest = targets.agg(F.max("_n")).first()[0]
     if largest is None or largest <= rows_per_bucket:
-        return small
-    big = _pick_in_buckets(df, keys, order_col, targets.filter(F.col("_n") > rows_per_bucket), rows_per_bucket)
-    return small.unionByName(big)
+        return _pick_in_small_groups(df, keys, order_col, small_targets)
+    # Large groups are few (at most one per rows_per_bucket rows), so their rows
+    # are told apart where they lie, before anything is shuffled by group.
+    large = targets.filter(F.col("_n") > rows_per_bucket)
+    rest = join_small(df, large.select(*keys), keys, "left_anti")
+    small = _pick_in_small_groups(rest, keys, order_col, small_targets)
+    return small.unionByName(_pick_in_buckets(df, keys, order_col, large, rows_per_bucket))
 
 
 def _pick_in_small_groups(df: DataFrame, keys: list[str], order_col: str, targets: DataFrame) -> DataFrame:
@@ -74,7 +80,7 @@ def _pick_in_small_groups(df: DataFrame, keys: list[str], order_col: str, target
 
 def _pick_in_buckets(df: DataFrame, keys: list[str], order_col: str, targets: DataFrame, rows_per_bucket: int) -> DataFrame:
     plan = _bucket_plan(targets, rows_per_bucket).select(*keys, "_n", "_lo", "_width", "_p")
-    tagged = df.join(plan, keys, "inner").withColumn("_b", _bucket_of(order_col)).drop("_lo", "_width")
+    tagged = join_small(df, plan, keys).withColumn("_b", _bucket_of(order_col)).drop("_lo", "_width")
     counts = tagged.groupBy(*keys, "_p", "_b").agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy(*keys).orderBy("_b")
     offsets = (
@@ -84,7 +90,7 @@ def _pick_in_buckets(df: DataFrame, keys: list[str], order_col: str, targets: Da
     )
     inner = Window.partitionBy(*keys, "_b").orderBy(order_col)
     picked = (
-        tagged.join(offsets, [*keys, "_b"], "inner")
+        join_small(tagged, offsets, [*keys, "_b"])
         .withColumn("_pos", F.col("_off") + F.row_number().over(inner) - 1)
         .filter(F.col("_pos") == F.col("_p"))
     )

@@ -37,11 +37,6 @@ def current_pages(stored: DataFrame) -> DataFrame:
     return latest_per_key(stored.select("page_id", "url", "fetched_at", "html"), "url", ["fetched_at", "page_id"])
 
 
-def page_elements(pages: DataFrame) -> DataFrame:
-    """(url, tag, pos, value) for every img and a start tag of ``pages``."""
-    return extract_attributes(pages, IMAGES_AND_LINKS)
-
-
 def image_urls(elements: DataFrame, prefix: str = IMAGE_PREFIX) -> DataFrame:
     """(url, pos, src) for img tags whose untrimmed source starts with
     ``prefix`` (case-sensitive); tags without a source give nothing."""
@@ -50,10 +45,6 @@ def image_urls(elements: DataFrame, prefix: str = IMAGE_PREFIX) -> DataFrame:
     )
 
 
-def page_images(pages: DataFrame, prefix: str = IMAGE_PREFIX) -> DataFrame:
-    return image_urls(extract_attributes(pages, {"img": "src"}), prefix)
-
-
 def current_keys(stored: DataFrame) -> DataFrame:
     """(url, page_id) of each url's current fetch, computed over the narrow
     key columns only, so the html column is never shuffled."""
@@ -61,6 +52,19 @@ def current_keys(stored: DataFrame) -> DataFrame:
     return latest_per_key(keys, "url", ["fetched_at", "page_id"]).select("url", "page_id")
 
 
+def current_elements(stored: DataFrame, wanted: dict[str, str] = IMAGES_AND_LINKS) -> DataFrame:
+    """(url, tag, pos, value) of the wanted tags on every current page.
+
+    Pages are parsed where they are scanned and only their elements are matched
+    with the current fetches, so markup is never shuffled.  Copies of a stored
+    row count once.
+    """
+    parsed = extract_attributes(stored, wanted, keep=["page_id", "url"])
+    # An inner join: the optimizer would move a semi-join below the parsing, onto the markup.
+    current = parsed.join(current_keys(stored).select("page_id"), "page_id")
+    return current.dropDuplicates(["page_id", "tag", "pos"]).select("url", "tag", "pos", "value")
+
+
 def fetch_pages(stored: DataFrame, page_ids: DataFrame) -> DataFrame:
     """(page_id, url, html) of the wanted fetches, each once.  The id set
     (at most 101 pages per crawl start) is broadcast after a size check, so
@@ -272,7 +276,11 @@ def link_in_degree(graph: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def pages_without_images(current: DataFrame, elements: DataFrame, prefix: str = IMAGE_PREFIX) -> DataFrame:
+def pages_without_images(stored: DataFrame, elements: DataFrame, prefix: str = IMAGE_PREFIX) -> DataFrame:
+    """(url, page_id, reason) of current pages without a kept image; ``elements``
+    are those of the current pages."""
+    no_html = F.coalesce(F.col("html") == "", F.lit(True)).alias("_no_html")
+    current = latest_per_key(stored.select("url", "fetched_at", "page_id", no_html), "url", ["fetched_at", "page_id"])
     per_page = (
         elements.filter(F.col("tag") == "img")
         .groupBy("url")
@@ -284,7 +292,7 @@ def pages_without_images(current: DataFrame, elements: DataFrame, prefix: str =
         .select(
             "url",
             "page_id",
-            F.when(F.col("html").isNull() | (F.col("html") == ""), F.lit("no_html"))
+            F.when(F.col("_no_html"), F.lit("no_html"))
             .when(F.col("_kept").isNull(), F.lit("no_img"))
             .otherwise(F.lit("no_https"))
             .alias("reason"),

@@ -218,20 +218,16 @@ def _pages(spark, base_dir):
     return read_stored_pages(spark, base_dir)
 
 
-def _current(spark, base_dir):
-    return hv.current_pages(_pages(spark, base_dir))
-
-
 def current_pages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _current(spark, base_dir)
+    return hv.current_pages(_pages(spark, base_dir))
 
 
 def extract_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return hv.page_elements(_current(spark, base_dir))
+    return hv.current_elements(_pages(spark, base_dir))
 
 
 def image_urls(spark: SparkSession, base_dir: str) -> DataFrame:
-    return hv.page_images(_current(spark, base_dir))
+    return hv.image_urls(hv.current_elements(_pages(spark, base_dir), {"img": "src"}))
 
 
 def harvest_images(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -285,21 +281,20 @@ def approx_distinct_images_per_site(spark: SparkSession, base_dir: str) -> DataF
 
 
 def skipped_image_tags(spark: SparkSession, base_dir: str) -> DataFrame:
-    return hv.skipped_image_tags(hv.extract_attributes(_current(spark, base_dir), {"img": "src"}))
+    return hv.skipped_image_tags(hv.current_elements(_pages(spark, base_dir), {"img": "src"}))
 
 
 def site_link_graph(spark: SparkSession, base_dir: str) -> DataFrame:
-    return hv.site_link_graph(hv.extract_attributes(_current(spark, base_dir), {"a": "href"}))
+    return hv.site_link_graph(hv.current_elements(_pages(spark, base_dir), {"a": "href"}))
 
 
 def link_in_degree(spark: SparkSession, base_dir: str) -> DataFrame:
-    current = _current(spark, base_dir)
-    return hv.link_in_degree(hv.site_link_graph(hv.extract_attributes(current, {"a": "href"})), current)
+    return hv.link_in_degree(site_link_graph(spark, base_dir), hv.current_keys(_pages(spark, base_dir)))
 
 
 def pages_without_images(spark: SparkSession, base_dir: str) -> DataFrame:
-    current = _current(spark, base_dir)
-    return hv.pages_without_images(current, hv.extract_attributes(current, {"img": "src"}))
+    pages = _pages(spark, base_dir)
+    return hv.pages_without_images(pages, hv.current_elements(pages, {"img": "src"}))
 
 
 def shared_images(spark: SparkSession, base_dir: str) -> DataFrame:

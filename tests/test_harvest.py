@@ -2,6 +2,7 @@
 store and on the given tables."""
 
 import datetime as dt
+import re
 
 import brute_harvest as bh
 import pytest
@@ -84,7 +85,7 @@ def test_page_reports(spark, source):
     stored, starts, srows, strows = source
     cur = bh.current(srows)
     current = hv.current_pages(stored)
-    els = hv.page_elements(current)
+    els = hv.current_elements(stored)
     assert rows_of(els) == sorted(bh.elements(cur), key=repr)
     imgs = bh.images(cur)
     assert rows_of(hv.image_urls(els)) == sorted(imgs, key=repr)
@@ -126,7 +127,7 @@ def test_page_reports(spark, source):
             continue
         reason = "no_html" if not r["html"] else ("no_img" if u not in per else "no_https")
         want.append((u, r["page_id"], reason))
-    assert rows_of(hv.pages_without_images(current, els)) == sorted(want, key=repr)
+    assert rows_of(hv.pages_without_images(stored, els)) == sorted(want, key=repr)
 
 
 def test_start_counts_and_overflow(spark, source):
@@ -174,7 +175,7 @@ def test_made_up_site_expectations(spark):
 def test_approx_distinct_within_five_percent(spark, data_root):
     for folder in ("odd", "sf0.01"):
         stored = read_stored_pages(spark, f"{data_root}/{folder}")
-        imgs = hv.page_images(hv.current_pages(stored))
+        imgs = hv.image_urls(hv.current_elements(stored))
         exact = {}
         for r in imgs.collect():
             exact.setdefault(bh.site_root(r.url), [set(), 0])
@@ -196,7 +197,7 @@ def test_shared_images(spark, source):
         e[0].add(u)
         e[1] += 1
     want = sorted(((site, s, len(us), n) for (site, s), (us, n) in per.items() if len(us) >= 2), key=repr)
-    got = rows_of(hv.shared_images(hv.page_images(hv.current_pages(stored))))
+    got = rows_of(hv.shared_images(hv.image_urls(hv.current_elements(stored))))
     assert got == want
 
 
@@ -207,3 +208,12 @@ def test_site_estimates_of_many_small_sites(spark):
     )
     got = hv.approx_distinct_images_per_site(images)
     assert got.where("abs(distinct_srcs_estimate - 15) > 0.75").count() == 0 and got.count() == 2_000
+
+
+def test_markup_is_not_shuffled(spark):
+    stored, _ = _site(spark)
+    elements = hv.current_elements(stored)
+    for job in (hv.image_urls(elements), hv.site_link_graph(elements), hv.skipped_image_tags(elements), hv.pages_without_images(stored, elements)):
+        text = job._jdf.queryExecution().explainString(job.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+        exchanges = [part for part in text.split("\n\n") if re.match(r"\(\d+\) Exchange", part)]
+        assert exchanges and not any("html#" in part for part in exchanges)

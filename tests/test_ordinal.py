@@ -3,10 +3,11 @@ split, checked against sorting in Python."""
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rankflow.operators.draws import draw_position, positional_winners
+from rankflow.operators.draws import draw_position, positional_winners, traced_position
 from rankflow.operators.ordinal import dense_row_numbers, group_stats, pick_nth
 
 
@@ -53,6 +54,20 @@ def test_draw_position_equals_explicit_shuffle():
     assert all(draw_position(n, 5) == brute.draw_position(n, 5) for n in (1, 2, 1000, 4097))
 
 
+@pytest.mark.parametrize("n", [1, 2, 17, 1000, 4097, 300_000])
+def test_traced_position_equals_the_shuffle(n):
+    want = np.random.RandomState(139).permutation(n)[0]
+    assert traced_position(n, 139) == traced_position(n, 139, block=97 if n < 5000 else 5000) == want
+
+
+def test_large_contests_are_not_shuffled_by_group(spark):
+    """Only the small groups' rows may be dealt by group alone."""
+    df = spark.createDataFrame(_rows(), "g string, o bigint")
+    stats = group_stats(df, ["g"], "o").withColumn("_p", F.lit(0))
+    plan = pick_nth(df, ["g"], "o", stats, 50)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan and "rightHint=(strategy=broadcast)" in plan
+
+
 @pytest.mark.parametrize("rows_per_bucket", [1, 7, 1 << 20])
 def test_dense_row_numbers(spark, rows_per_bucket):
     rnd = random.Random(3)
