@@ -143,9 +143,12 @@ def prepare_preferences(lines: DataFrame, compat: bool = False) -> DataFrame:
 
 # ---------------------------------------------------------------- rounds
 
-def start_state(prepared: DataFrame) -> DataFrame:
-    return prepared.withColumns(
-        {"award": F.lit(None).cast("string"), "award_round": F.lit(None).cast("int")}
+def start_state(prepared: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
+    """What the rounds work on: ids, ranked domains and awards.  The wide columns
+    stay behind and are joined back once, after the last round."""
+    return prepared.select(
+        *scope, "line_no", "team_id", "cohort", "d1", "d2", "d3",
+        F.lit(None).cast("string").alias("award"), F.lit(None).cast("int").alias("award_round"),
     )
 
 
@@ -243,11 +246,11 @@ class AllocationRun:
 
     @cached_property
     def contests1(self) -> DataFrame:
-        return round_contests(start_state(self.prepared), "d1", 1, self.opts)
+        return round_contests(start_state(self.prepared, self.opts.scope), "d1", 1, self.opts)
 
     @cached_property
     def round1(self) -> DataFrame:
-        return materialize(apply_awards(start_state(self.prepared), self.contests1, self.opts.scope))
+        return materialize(apply_awards(start_state(self.prepared, self.opts.scope), self.contests1, self.opts.scope))
 
     @cached_property
     def taken1(self) -> DataFrame:
@@ -279,10 +282,17 @@ class AllocationRun:
         return None if self.opts.compat else round_contests(self.dropped, "d3", 3, self.opts)
 
     @cached_property
-    def final(self) -> DataFrame:
+    def round3(self) -> DataFrame:
         c3 = self.contests3
-        round3 = self.dropped if c3 is None else apply_awards(self.dropped, c3, self.opts.scope)
-        return round3.withColumn("topic", topic_for("choices", "award", by_prefix=self.opts.compat))
+        return self.dropped if c3 is None else apply_awards(self.dropped, c3, self.opts.scope)
+
+    @cached_property
+    def final(self) -> DataFrame:
+        """The prepared lines with their award and topic."""
+        keys = [*self.opts.scope, "line_no"]
+        placed = self.round3.select(*keys, "d1", "d2", "d3", "award", "award_round")
+        everything = self.prepared.drop("d1", "d2", "d3").join(placed, keys)
+        return everything.withColumn("topic", topic_for("choices", "award", by_prefix=self.opts.compat))
 
     @cached_property
     def contests(self) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankflow.functions.preferences import MANUAL_TOPIC, cohort_of
+from rankflow.functions.preferences import MANUAL_TOPIC, cohort_of, topic_for
 from rankflow.operators.draws import draw_positions
 from rankflow.plans.allocation import (
     AllocationOptions,
@@ -18,12 +18,15 @@ from rankflow.plans.allocation import (
     allocate_prepared,
     prepare_preferences,
 )
+from rankflow.session import materialize
 
 _OUTCOME = ["award", "award_round", "topic"]
 
 
 def first_choice_teams(run: AllocationRun) -> DataFrame:
-    return run.final.filter(F.col("award_round") == 1).select("line_no", "team_id", "cohort", "award", "topic")
+    won = run.round1.filter(F.col("award").isNotNull()).select("line_no", "award")
+    topic = topic_for("choices", "award", by_prefix=run.opts.compat)
+    return run.prepared.join(won, "line_no").select("line_no", "team_id", "cohort", "award", topic.alias("topic"))
 
 
 def state_after(state: DataFrame) -> DataFrame:
@@ -105,7 +108,7 @@ def domain_demand(run: AllocationRun) -> DataFrame:
     demand = ranked.groupBy("cohort", "domain").agg(
         *[F.count(F.when(F.col("place") == k, 1)).alias(n) for k, n in ((1, "first"), (2, "second"), (3, "third"))]
     )
-    won = run.final.filter(F.col("award").isNotNull()).select("cohort", F.col("award").alias("domain"), F.lit(True).alias("awarded")).distinct()
+    won = run.round3.filter(F.col("award").isNotNull()).select("cohort", F.col("award").alias("domain"), F.lit(True).alias("awarded")).distinct()
     return demand.join(won, ["cohort", "domain"], "left").withColumn("awarded", F.coalesce("awarded", F.lit(False)))
 
 
@@ -138,7 +141,7 @@ def unallocated_teams(run: AllocationRun) -> DataFrame:
 def rank_achieved(run: AllocationRun) -> DataFrame:
     first = run.prepared.select("line_no", F.col("d1").alias("_d1"), F.col("d2").alias("_d2"), F.col("d3").alias("_d3"))
     return (
-        run.final.select("line_no", "award", "award_round")
+        run.round3.select("line_no", "award", "award_round")
         .join(first, "line_no")
         .withColumn("rank", _place_of_award(F.col("_d1"), F.col("_d2"), F.col("_d3")))
         .groupBy("award_round", "rank")
@@ -154,7 +157,7 @@ def cohort_load(lines: DataFrame, run: AllocationRun) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("lines"))
     )
     acc = run.prepared.groupBy("cohort").agg(F.count(F.lit(1)).alias("accepted"))
-    largest = run.contests.filter(F.col("round_no") == 1).groupBy("cohort").agg(F.max("bidders").alias("largest_contest"))
+    largest = run.contests1.groupBy("cohort").agg(F.max("bidders").alias("largest_contest"))
     zero = F.lit(0).cast("bigint")
     return raw.join(acc, "cohort", "left").join(largest, "cohort", "left").select(
         "cohort", "lines", F.coalesce("accepted", zero).alias("accepted"), F.coalesce("largest_contest", zero).alias("largest_contest")
@@ -184,13 +187,13 @@ def award_odds_over_seeds(lines: DataFrame, seeds: range = range(1, 21)) -> Data
     """Runs the hash-draw allocation once per seed, all seeds in one job (the
     seed is an extra key), and reports each line's share of first-choice and
     of any award, and its mean place of award."""
-    prepared = prepare_preferences(lines)
+    prepared = materialize(prepare_preferences(lines).select("line_no", "team_id", "cohort", "d1", "d2", "d3"))
     many = prepared.withColumn("seed", F.explode(F.array(*[F.lit(s).cast("int") for s in seeds])))
     run = allocate_prepared(many, AllocationOptions(draw="hash", scope=("seed",)))
     first = prepared.select("line_no", F.col("d1").alias("_d1"), F.col("d2").alias("_d2"), F.col("d3").alias("_d3"))
     runs = len(seeds)
     return (
-        run.final.select("line_no", "team_id", "award", "award_round")
+        run.round3.select("line_no", "team_id", "award", "award_round")
         .join(first, "line_no")
         .withColumn("_place", _place_of_award(F.col("_d1"), F.col("_d2"), F.col("_d3")))
         .groupBy("line_no", "team_id")

@@ -5,7 +5,15 @@ import pytest
 from helpers import rows_of
 from pyspark.sql import functions as F
 
-from rankflow.plans.allocation import AllocationOptions, allocate, allocate_stages, rejected_lines
+from rankflow.plans.allocation import (
+    AllocationOptions,
+    allocate,
+    allocate_prepared,
+    allocate_stages,
+    prepare_preferences,
+    rejected_lines,
+)
+from rankflow.plans.allocation_reports import award_odds_over_seeds
 from rankflow.sources.tables import TEAM_OPTIONS, read_team_options
 
 MODES = [AllocationOptions(), AllocationOptions(compat=True), AllocationOptions(draw="hash")]
@@ -142,3 +150,19 @@ def test_large_contest_path(spark, data_root, rows_per_bucket):
     """With tiny buckets every contest above a few bidders is ranked in
     range buckets; results stay those of the rules."""
     _check(spark, read_team_options(spark, f"{data_root}/sf0.001"), AllocationOptions(rows_per_bucket=rows_per_bucket))
+
+
+def test_award_odds_equal_one_run_per_seed(spark, data_root):
+    lines = read_team_options(spark, f"{data_root}/odd")
+    rows, seeds = [r.asDict() for r in lines.collect()], range(1, 21)
+    runs = [{t["line_no"]: t["award_round"] for t in brute.allocate(rows, seed=s, draw="hash")[0]} for s in seeds]
+    want = {n: (sum(r[n] == 1 for r in runs) / 20, sum(r[n] is not None for r in runs) / 20) for n in runs[0]}
+    got = {r.line_no: (r.first_choice_share, r.placed_share) for r in award_odds_over_seeds(lines).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("scope", [(), ("seed",)])
+def test_rounds_carry_no_wide_columns(spark, scope):
+    prepared = prepare_preferences(_edge_lines(spark)).withColumn("seed", F.lit(1))
+    run = allocate_prepared(prepared, AllocationOptions(draw="hash", scope=scope))
+    assert not {"members", "options", "choices"} & set(run.round1.columns + run.round2.columns)
