@@ -1,18 +1,18 @@
-"""Near-duplicate embeddings by neighbour descent.
+"""Near-duplicate embeddings by comparing all vectors, block by block.
 
-A graph that gives each vector its most similar known ones is improved round by
-round: the neighbours of a vector, in both directions, are compared with each
-other, as they are likely neighbours themselves.  Lists hold a fixed number of
-neighbours, but every neighbour within the threshold stays, so a list that
-fills up with those grows.  After each round an audit compares a sample with
-all vectors, and rounds go on until enough of its links are known.
+Vectors are dealt into blocks that fit in memory, and every two blocks are
+compared by one matrix product.  No pair is left out, so links are neither lost in
+crowds of similar vectors nor between two that are alone in a large table; the work
+grows with the square of the number of different vectors.  Links aren't listed: of
+two blocks only the number of links per vector is kept, and which vectors they
+connect, so a crowd takes no more room than as many scattered vectors.
 
 Equal vectors count as one throughout, so copies cost nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,146 +23,101 @@ from rankflow.llm.components import connected_components
 from rankflow.llm.vectors import matrix, usable
 from rankflow.session import materialize
 
-#: Neighbours kept beside those within the threshold.
-NEIGHBOURS = 8
-#: Random orders of the vectors whose stretches make up the first graph.
-FIRST_ORDERS = 6
-#: Vectors compared with each other at a time in a stretch.
-STRETCH = 256
-#: Vectors whose links the audit finds by brute force, and the share that must be known.
-AUDITED, KNOWN = 300, 0.99
-MOST_ROUNDS = 8
+#: Mean size of a block's vectors, and the rows compared at a time.
+BLOCK_BYTES, STRIP = 4 << 20, 256
 
-EDGES = "a long, b long, cosine double"
+BLOCKS = "length int, block long, ids binary, copies binary, vectors binary"
 
 
-def _edges(ids: np.ndarray, unit: np.ndarray, threshold: float, best: int) -> tuple[np.ndarray, ...]:
-    """Pairs within the threshold, and each row's ``best`` others."""
-    cosine = unit @ unit.T
-    np.fill_diagonal(cosine, -2)
-    wanted = cosine >= threshold
-    if len(ids) > 1:
-        top = np.argpartition(-cosine, min(best, len(ids) - 1) - 1, axis=1)[:, :best]
-        np.put_along_axis(wanted, top, True, axis=1)
-    np.fill_diagonal(wanted, False)
-    a, b = np.nonzero(wanted)
-    return ids[a], ids[b], cosine[a, b]
+def _packed(rows: pa.Table) -> pa.Table:
+    """A block as one row, its vectors scaled to length one."""
+    vectors = matrix(rows.column("vector").combine_chunks())
+    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)  # squares of extreme values would overflow
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    numbers = [rows.column(name).to_numpy().tobytes() for name in ("id", "copies")]
+    keys = [rows.column(name)[:1].combine_chunks() for name in ("length", "block")]
+    return pa.table([*keys, *(pa.array([x], pa.binary()) for x in (*numbers, vectors.tobytes()))], names=["length", "block", "ids", "copies", "vectors"])
 
 
-def _record(parts: list[tuple]) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(np.concatenate(x)) for x in zip(*parts, strict=True)], names=["a", "b", "cosine"])
-
-
-def _compare_groups(rows: DataFrame, threshold: float, best: int) -> DataFrame:
-    """Compares the vectors of each ``group``; rows hold group, id and vector."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups, ids, vectors = np.zeros(0, np.int64), np.zeros(0, np.int64), None
-        for batch in batches:
-            new = matrix(batch.column("vector"))
-            groups = np.concatenate([groups, batch.column("group").to_numpy()])
-            ids = np.concatenate([ids, batch.column("id").to_numpy()])
-            vectors = new if vectors is None or not len(vectors) else np.concatenate([vectors, new])
-            starts = np.flatnonzero(np.diff(groups, prepend=groups[0] - 1)) if len(groups) else []
-            parts = []
-            for a, b in zip(starts, starts[1:], strict=False):
-                parts += _stretches(ids[a:b], vectors[a:b])
-            if parts:
-                yield _record(parts)
-            if len(starts):  # the last group may go on
-                groups, ids, vectors = groups[starts[-1] :], ids[starts[-1] :], vectors[starts[-1] :]
-        if len(ids):
-            yield _record(_stretches(ids, vectors))
-
-    def _stretches(ids: np.ndarray, vectors: np.ndarray) -> list[tuple]:
-        return [_edges(ids[at : at + STRETCH], vectors[at : at + STRETCH], threshold, best) for at in range(0, len(ids), STRETCH)]
-
-    return rows.select("group", "id", "vector").mapInArrow(compare, EDGES)
-
-
-def _first_graph(units: DataFrame, threshold: float, length: int) -> DataFrame:
-    """Compares vectors that lie near each other along random directions."""
-    draw, tables = np.random.default_rng(11), None
-    for order in range(FIRST_ORDERS):
-        directions = draw.normal(size=(6, length))
-        along = [F.aggregate(F.zip_with("vector", F.array(*map(F.lit, d.tolist())), lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x) for d in directions]
-        # Signs along all but the last direction part the space; the last orders a part.
-        cell = sum((F.when(x > 0, 1 << k).otherwise(0) for k, x in enumerate(along[:-1])), F.lit(order << 8)).cast("long")
-        placed = units.select(cell.alias("group"), "id", "vector", along[-1].alias("place"))
-        tables = placed if tables is None else tables.union(placed)
-    ordered = tables.repartitionByRange("group", "place").sortWithinPartitions("group", "place")
-    return _compare_groups(ordered, threshold, best=NEIGHBOURS // 2)
-
-
-def _best_edges(edges: DataFrame, threshold: float) -> DataFrame:
-    ranked = edges.groupBy("a", "b").agg(F.max("cosine").alias("cosine")).selectExpr("*", "row_number() over (partition by a order by cosine desc, b) as place")
-    return materialize(ranked.where((F.col("place") <= NEIGHBOURS) | (F.col("cosine") >= threshold)))
-
-
-def _refined(graph: DataFrame, units: DataFrame, threshold: float) -> DataFrame:
-    """The graph after comparing the neighbours of every vector."""
-    near = graph.where(F.col("place") <= NEIGHBOURS)
-    backward = near.selectExpr("b as group", "a as id", "row_number() over (partition by b order by cosine desc, a) as place")
-    members = near.selectExpr("a as group", "b as id").union(backward.where(F.col("place") <= NEIGHBOURS).select("group", "id"))
-    members = members.union(near.selectExpr("a as group", "a as id")).distinct()
-    rows = members.join(units, "id").repartition("group").sortWithinPartitions("group")
-    return _best_edges(graph.select("a", "b", "cosine").union(_compare_groups(rows, threshold, best=2)), threshold)
-
-
-def _audited_links(units: DataFrame, threshold: float) -> DataFrame:
-    """All links of a fixed sample, by comparison with every vector."""
-    sample = units.orderBy(F.xxhash64("id")).limit(AUDITED).collect()
-    ids, vectors = np.array([r.id for r in sample], np.int64), np.array([r.vector for r in sample])
+def link_blocks(unit: np.ndarray, copies: np.ndarray, others: np.ndarray, other_copies: np.ndarray, threshold: float, same: bool) -> tuple[np.ndarray, ...]:
+    """How many copies each row of both blocks links with, and its hub: a row of
+    ``others`` shared by all rows that links between the blocks connect, or -1.
 
+    With ``same``, both are one block, and each pair of its rows is taken once.
+    """
+    # Single precision decides all but the pairs within its rounding error.
+    doubt = (unit.shape[1] + 2) * 2.0**-23
+    short, wide = unit.astype(np.float32), others.astype(np.float32).T
+    found, other_found = np.zeros(len(unit), np.int64), np.zeros(len(others), np.int64)
+    first, hubs = np.full(len(unit), -1), np.arange(len(others))
+    for at in range(0, len(unit), STRIP):
+        cosine = short[at : at + STRIP] @ wide
+        close = cosine >= threshold - doubt
+        for row in np.flatnonzero(close.any(axis=1)):
+            near = np.flatnonzero(close[row])
+            if same:
+                near = near[near > at + row]
+            unsure = cosine[row, near] < threshold + doubt
+            if unsure.any():
+                unsure[unsure] = others[near[unsure]] @ unit[at + row] < threshold
+                near = near[~unsure]
+            if not len(near):
+                continue
+            found[at + row] = other_copies[near].sum()
+            other_found[near] += copies[at + row]
+            first[at + row] = near[0]
+            joined = hubs[near]
+            if (joined != joined[0]).any():
+                hubs[np.isin(hubs, joined)] = joined.min()
+    return found, np.where(first >= 0, hubs[first], -1), other_found, np.where(other_found > 0, hubs, -1)
+
+
+def _compare(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            others = batch.column("id").to_numpy()
-            cosine = vectors @ matrix(batch.column("vector")).T
-            a, b = np.nonzero((cosine >= threshold) & (ids[:, None] != others))
-            yield _record([(ids[a], others[b], cosine[a, b])])
-
-    return materialize(units.mapInArrow(compare, EDGES))
-
-
-def _linked(units: DataFrame, threshold: float, length: int) -> DataFrame:
-    graph = _best_edges(_first_graph(units, threshold, length), threshold)
-    audit = _audited_links(units, threshold)
-    wanted = audit.count()
-    for _ in range(MOST_ROUNDS):
-        graph = _refined(graph, units, threshold)
-        links = graph.where(F.col("cosine") >= threshold).select("a", "b")
-        if audit.join(links.union(links.select("b", "a")).distinct(), ["a", "b"]).count() >= KNOWN * wanted:
-            break
-    return links
+            for at in range(batch.num_rows):
+                length, same, *packed = (column[at].as_py() for column in batch.columns)
+                ids, copies, other_ids, other_copies = (np.frombuffer(packed[k], np.int64) for k in (0, 1, 3, 4))
+                unit, others = (np.frombuffer(packed[k]).reshape(-1, length) for k in (2, 5))
+                found, hubs, other_found, other_hubs = link_blocks(unit, copies, others, other_copies, threshold, same)
+                for own, count, hub in ((ids, found, hubs), (other_ids, other_found, other_hubs)):
+                    linked = np.flatnonzero(count)
+                    yield pa.record_batch([pa.array(x) for x in (own[linked], count[linked], other_ids[hub[linked]])], names=["id", "others", "hub"])
+
+    return compare
+
+
+def _linked(alike: DataFrame, threshold: float) -> DataFrame:
+    """``id``, ``others`` and ``hub`` of linked vectors, a row for each two blocks
+    that link them: the number of links, and a vector that they lead to."""
+    size = alike.agg(F.sum(8 * F.col("length").cast("long"))).first()[0] or 0
+    dealt = alike.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(size // BLOCK_BYTES + 1)))
+    blocks = materialize(dealt.select("length", "block", "id", "copies", "vector").groupBy("length", "block").applyInArrow(_packed, BLOCKS))
+    others = blocks.toDF("length", "other_block", "other_ids", "other_copies", "other_vectors")
+    # Blocks are read where they are compared; a join by length would send all to one task.
+    pairs = blocks.join(others.hint("shuffle_replicate_nl"), (blocks.length == others.length) & (F.col("block") <= F.col("other_block")))
+    same = (F.col("block") == F.col("other_block")).alias("same")
+    pairs = pairs.select(blocks.length, same, "ids", "copies", "vectors", "other_ids", "other_copies", "other_vectors")
+    return materialize(pairs.mapInArrow(_compare(threshold), "id long, others long, hub long"))
 
 
 def link_embeddings(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
     """vec_id, n_links, component_id and kept of every row of ``vectors``, which
     needs ``vec_id`` and ``embedding``.
 
-    ``n_links`` counts the other rows found with a cosine of ``threshold`` or more,
+    ``n_links`` counts the other rows with a cosine of ``threshold`` or more,
     ``component_id`` is the smallest vec_id that links lead to, and ``kept`` tells
     whether that is the row's own.  Vectors that are null, empty, zero or not finite
     link with nothing, nor do vectors of different length.  Rows that repeat a
-    vec_id count as vectors of their own.  Links found are exact; nearly all are
-    found (see ``KNOWN``).
+    vec_id count as vectors of their own.  All links are found.
     """
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
     good = usable(F.col("vector")) & F.exists("vector", lambda x: x != 0)
     alike = materialize(rows.where(good).groupBy("vector").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")))
     alike = materialize(alike.withColumn("id", F.monotonically_increasing_id()).withColumn("length", F.size("vector")))
-    size = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
-    units = materialize(alike.select("id", "length", F.transform("vector", lambda x: x / size).alias("vector")))
-    links = None
-    for (length,) in units.select("length").distinct().collect():
-        own = _linked(units.where(F.col("length") == length).select("id", "vector"), threshold, length)
-        links = own if links is None else links.union(own)
-    if links is None:
-        links = units.selectExpr("id as a", "id as b")
-    links = materialize(links.union(links.select("b", "a")).distinct())
-    sizes = alike.select(F.col("id").alias("b"), "copies")
-    others = links.join(sizes, "b").groupBy(F.col("a").alias("id")).agg(F.sum("copies").alias("others"))
-    parts = connected_components(links).withColumnRenamed("node", "id")
+    links = _linked(alike, threshold)
+    others = links.groupBy("id").agg(F.sum("others").alias("others"))
+    parts = connected_components(links.selectExpr("id as a", "hub as b")).withColumnRenamed("node", "id")
     classes = alike.join(others, "id", "left").join(parts, "id", "left").withColumn("component", F.coalesce("component", "id"))
     names = classes.groupBy("component").agg(F.min("first_id").alias("component_id"))
     found = classes.join(names, "component").select("vector", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id")

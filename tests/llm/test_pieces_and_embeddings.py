@@ -50,6 +50,16 @@ def test_embedding_links(spark):
     assert len(got) == len(rows) + len(odd)
     by_id = {r.vec_id: r for r in got}
     found = np.array([by_id[i].n_links for i in range(len(vectors))])
-    assert (found <= linked.sum(axis=1)).all() and found.sum() >= 0.97 * linked.sum()
+    assert found.tolist() == linked.sum(axis=1).tolist()
     assert all(by_id[i].n_links == 0 and by_id[i].kept for i in range(9_000, 9_005)) and by_id[9_005].n_links == 1
     assert all(r.kept == (r.vec_id == r.component_id) for r in got)
+
+
+def test_every_link_of_a_crowd(spark):
+    draw = np.random.default_rng(3)
+    crowd = draw.normal(size=16) + draw.normal(0, 0.1, (4_500, 16))
+    unit = crowd / np.linalg.norm(crowd, axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    assert np.median(want) > 4_000
+    got = link_embeddings(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(crowd)], "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: r.n_links for r in got} == dict(enumerate(want.tolist()))
