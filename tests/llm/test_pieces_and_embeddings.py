@@ -63,3 +63,15 @@ def test_every_link_of_a_crowd(spark):
     assert np.median(want) > 4_000
     got = link_embeddings(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(crowd)], "vec_id long, embedding array<double>")).collect()
     assert {r.vec_id: r.n_links for r in got} == dict(enumerate(want.tolist()))
+
+
+def test_pairs_alone_among_many_vectors(spark):
+    draw = np.random.default_rng(4)
+    many = draw.normal(size=(20_000, 32))
+    partners = many[:60] + draw.normal(0, 0.42, (60, 32))
+    vectors = np.concatenate([many, partners])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    want = [int((unit @ u >= 0.9).sum()) - 1 for u in unit[:60]]
+    assert sum(want) > 30
+    got = link_embeddings(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>"))
+    assert [r.n_links for r in got.where("vec_id < 60").orderBy("vec_id").collect()] == want
