@@ -27,6 +27,8 @@ BLOCK, QUERIES, SEGMENTS = 8_192, 256, 8
 class ImpactIndex:
     def __init__(self, ids: np.ndarray, values: np.ndarray):
         self.ids, self.values = ids, values
+        #: Most vectors that share an id: k ids are among the best k times as many.
+        self.repeats = int(np.unique(ids, return_counts=True)[1].max())
         order = np.argsort(values, axis=0, kind="stable").T
         bounds = np.linspace(0, len(ids), min(SEGMENTS, len(ids)) + 1).astype(int)
         self.segments = [[row[a:b] for a, b in zip(bounds, bounds[1:], strict=False)] for row in order]
@@ -34,7 +36,8 @@ class ImpactIndex:
         self.low, self.high = ordered[:, bounds[:-1]], ordered[:, bounds[1:] - 1]
 
     def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the k best, ties to the smaller id."""
+        """The k best ids by their best score, ties to the smaller id."""
+        reach = k * self.repeats
         # Contributions count from the least that any vector gets in a dimension.
         rising = query >= 0
         weight = np.abs(query)[:, None]
@@ -51,17 +54,18 @@ class ImpactIndex:
             slack[dim] = max(slack[dim], most[dim, segment] - sure[dim, segment])
             # Segments of a dimension come in order, so later ones add no more than this one.
             open_most[dim] = most[dim, segment]
-            if step % 64 == 0 and len(scores) > k:
+            if step % 64 == 0 and len(scores) > reach:
                 missing = np.maximum(open_most, slack).sum()
-                possible = np.flatnonzero(scores + missing >= np.partition(scores, -k)[-k])
-                if len(possible) <= 16 * k:
+                possible = np.flatnonzero(scores + missing >= np.partition(scores, -reach)[-reach])
+                if len(possible) <= 16 * reach:
                     break
         else:
-            if len(scores) > k:
-                possible = np.flatnonzero(scores + slack.sum() >= np.partition(scores, -k)[-k])
+            if len(scores) > reach:
+                possible = np.flatnonzero(scores + slack.sum() >= np.partition(scores, -reach)[-reach])
         possible = possible[self.ids[possible] != query_id]
         exact = self.values[possible] @ query
-        best = np.lexsort([self.ids[possible], -exact])[:k]
+        order = np.lexsort([self.ids[possible], -exact])
+        best = order[np.sort(np.unique(self.ids[possible][order], return_index=True)[1])[:k]]
         return self.ids[possible][best], exact[best]
 
 
@@ -95,15 +99,17 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, scale: int = 256) -> D
     """query_id, rank (from 1), vec_id and score of each query's k best vectors.
 
     Both tables need ``vec_id`` and ``embedding``.  A vector's own id is never
-    among its results, and ids that repeat count as one vector's.  Vectors that are
-    null, empty or not finite take no part; vectors of different length aren't
-    compared.  With fewer than k others, all are returned.
+    among its results, and an id that repeats is one result, with the best score of
+    its vectors.  Vectors that are null, empty or not finite take no part; vectors of
+    different length aren't compared.  With fewer than k others, all are returned.
     """
     tables = []
     for table, size in ((vectors, BLOCK), (queries, QUERIES)):
         rows = table.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull())
         rows = rows.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").alias("vector"), F.size("embedding").alias("length"))
-        tables.append(materialize(_in_blocks(rows, size, scale)))
+        rows = materialize(rows.distinct())
+        # Dealt evenly, as every block costs a search per query, however small it is.
+        tables.append(materialize(_in_blocks(rows.repartition(rows.count() // size + 1), size, scale)))
     pairs = tables[0].join(tables[1].toDF("length", "query_ids", "query_numbers"), "length")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,6 +125,6 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, scale: int = 256) -> D
                     yield pa.record_batch([pa.array([query_id] * len(ids), pa.int64()), pa.array(ids), pa.array(scores)], names=["query_id", "vec_id", "score"])
 
     spread = pairs.repartition(F.xxhash64("ids"), F.xxhash64("query_ids"))
-    found = spread.mapInArrow(search, "query_id long, vec_id long, score long").distinct()
+    found = spread.mapInArrow(search, "query_id long, vec_id long, score long").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     ranked = found.selectExpr("query_id", "row_number() over (partition by query_id order by score desc, vec_id) as rank", "vec_id", "score")
     return ranked.where(F.col("rank") <= k)

@@ -66,3 +66,10 @@ def test_top_k_of_odd_vectors(spark):
         assert got.pop(query) == {n: (i, -s) for n, (s, i) in enumerate(best, 1)}
     assert got == {}
     assert top_k(table.limit(0), table.limit(0), 3).count() == 0
+
+
+def test_repeated_ids_take_one_place(spark):
+    rows = [(0, [1.0, 0.0])] + [(1, [1.0, 0.0])] * 5 + [(2, [0.9 - i / 100, 0.1]) for i in range(5)] + [(i, [1 - i / 10, 0.0]) for i in range(3, 9)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>").coalesce(1)
+    got = top_k(table, table.where("vec_id = 0"), 5, scale=1_000).orderBy("rank").collect()
+    assert [r.vec_id for r in got] == [1, 2, 3, 4, 5]
