@@ -254,16 +254,19 @@ def keep_one_per_group(docs: DataFrame, words: int = 4, distance: int = 4) -> Da
     Texts are not shuffled unless the keys of the dropped rows are too many to
     broadcast.
     """
+    name = "_key"
+    while name in {c.lower() for c in docs.columns}:
+        name += "_"
     grouped = _grouped(docs, words, distance)
     rows = grouped.groupBy("component", "doc_id", "text_hash").agg(F.count("*").alias("rows"))
     # Ids sort before null, so a group with any id keeps a row that has one.
     key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
     stays = rows.groupBy("component").agg(F.min(key).alias("stays"))
     judged = rows.join(stays, "component").withColumn("goes", ~key.eqNullSafe(F.col("stays")))
-    judged = materialize(judged.where("goes or rows > 1").select(F.struct("doc_id", "text_hash").alias("_key"), "goes"))
-    keyed = docs.withColumn("_key", F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")))
-    kept = join_small(keyed, judged, ["_key"], "left_anti")
-    repeated = judged.where("not goes").select("_key")
+    judged = materialize(judged.where("goes or rows > 1").select(F.struct("doc_id", "text_hash").alias(name), "goes"))
+    keyed = docs.withColumn(name, F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")))
+    kept = join_small(keyed, judged, [name], "left_anti")
+    repeated = judged.where("not goes").select(name)
     if not repeated.isEmpty():
-        kept = kept.unionByName(join_small(keyed, repeated, ["_key"], "left_semi").dropDuplicates(["_key"]))
-    return kept.drop("_key")
+        kept = kept.unionByName(join_small(keyed, repeated, [name], "left_semi").dropDuplicates([name]))
+    return kept.drop(name)

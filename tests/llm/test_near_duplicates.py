@@ -64,11 +64,17 @@ def test_fingerprints_and_groups(docs_of):
     assert all(r.component_id == want[r.doc_id] and int(r.fingerprint, 16) == prints[r.doc_id] for r in got if r.doc_id is not None)
     assert sorted(r.component_id or -1 for r in got if r.doc_id is None) == [-1, want[3]]
     kept = keep_one_per_group(docs_of(rows, _key="clash"))
-    assert kept.columns == ["doc_id", "text", "_key"] or "_key" not in kept.columns
+    assert kept.columns == ["doc_id", "text", "_key"]
     assert sorted(r.doc_id if r.doc_id is not None else -1 for r in kept.collect()) == [-1, *sorted(set(want.values()))]
     assert group_near_duplicates(docs_of([])).count() == 0 and keep_one_per_group(docs_of([])).count() == 0
 
 
+def test_all_columns_stay(docs_of):
+    kept = keep_one_per_group(docs_of([(1, "one"), (2, "one"), (3, "another text")], _key="clash"))
+    assert kept.columns == ["doc_id", "text", "_key"]
+    assert sorted(map(tuple, kept.collect())) == [(1, "one", "clash"), (3, "another text", "clash")]
+
+
 def near_prints(count, crowd, seed):
     """Made-up fingerprints: scattered ones, pairs 0 to 6 bits apart, and a crowd around one."""
     draw = np.random.default_rng(seed)
