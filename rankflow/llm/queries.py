@@ -17,6 +17,7 @@ from rankflow.llm.embedding_links import link_embeddings
 from rankflow.llm.language import LanguageModels, fit_languages, identify_languages
 from rankflow.llm.packing import pack_documents
 from rankflow.llm.samples import id_remainder, labelled_sample
+from rankflow.llm.secret_scan import PATTERNS, find_secrets
 from rankflow.llm.sentence_pieces import encode_and_decode
 from rankflow.llm.sharding import shard_documents
 from rankflow.llm.simhash import group_near_duplicates
@@ -129,3 +130,13 @@ def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of every whole document, and the text decoded from them."""
     model = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
     return encode_and_decode(_table(spark, folder, "documents"), model)
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every whole document: counts by known pattern, a digest of their
+    places, and the places (``kind:start:end``) of all secrets."""
+    found = find_secrets(_table(spark, folder, "documents"))
+    of_kind = lambda *kinds: F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+    places = lambda secrets: F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS]
+    return found.select("doc_id", *counts, F.sha2(places(of_kind(*PATTERNS)).cast("binary"), 256).alias("base_sha256"), places(F.col("secrets")).alias("spans"))
