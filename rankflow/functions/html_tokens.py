@@ -5,21 +5,24 @@ Only what finding elements needs is modelled: tag and attribute names are
 ASCII case-insensitive; attribute values may be double-, single- or
 un-quoted; character references in values are decoded with the attribute
 rules; comments, bogus comments, doctypes and the text of ``script``
-(with its escaped and double-escaped states), ``style``, ``title`` and
-``textarea`` hold no elements; a tag the document
-ends inside is dropped; of an attribute repeated in one tag the first counts.
+(with its escaped and double-escaped states) and of the other
+``TEXT_ONLY_ELEMENTS`` hold no elements, nor does anything after ``plaintext``;
+a tag the document ends inside is dropped; of an attribute repeated in one tag
+the first counts.  Scripting is off, so what stands in ``noscript`` is markup.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Container
 from html.entities import html5 as _NAMED_REFS
 
 _WS = "\t\n\f\r "
 _ASCII_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 #: Elements whose text the tokenizer reads as text, not markup.
-TEXT_ONLY_ELEMENTS = ("script", "style", "title", "textarea")
+TEXT_ONLY_ELEMENTS = ("script", "style", "title", "textarea", "xmp", "iframe", "noembed", "noframes")
 
 _TAG_NAME = re.compile(r"[^\t\n\f\r />]*")
 _ATTR_NAME_REST = re.compile(r"[^\t\n\f\r />=]*")
@@ -57,8 +60,10 @@ def decode_attribute_value(value: str) -> str:
     """Decodes character references as inside an attribute value.
 
     A named reference without ';' followed by '=' or a letter or digit is
-    left as written (so query strings like ``?a=1&not=2`` survive).
+    left as written (so query strings like ``?a=1&not=2`` survive).  U+0000
+    becomes U+FFFD.
     """
+    value = value.replace("\0", "\ufffd")
     if "&" not in value:
         return value
     out = []
@@ -191,10 +196,15 @@ def start_tags(html: str | None, wanted: dict[str, str]) -> list[tuple[str, int,
     """(tag, pos, value) for each start tag named in ``wanted`` (tag ->
     attribute), in document order; ``pos`` counts tags of that name from 0 and
     ``value`` is the attribute's value, or None when the tag lacks it."""
-    out: list[tuple[str, int, str | None]] = []
+    return [(name, pos, attrs.get(wanted[name])) for name, pos, attrs in start_tags_with_attributes(html, wanted)]
+
+
+def start_tags_with_attributes(html: str | None, wanted: Container[str]) -> list[tuple[str, int, dict[str, str]]]:
+    """(tag, pos, attributes) for each start tag whose name is ``wanted``."""
+    out: list[tuple[str, int, dict[str, str]]] = []
     if not html:
         return out
-    counts = {t: 0 for t in wanted}
+    counts: Counter[str] = Counter()
     n = len(html)
     i = 0
     while True:
@@ -251,9 +261,11 @@ def start_tags(html: str | None, wanted: dict[str, str]) -> list[tuple[str, int,
             if res is None:
                 break
             end, name, attrs = res
-            if name in counts:
-                out.append((name, counts[name], attrs.get(wanted[name])))
+            if name in wanted:
+                out.append((name, counts[name], attrs))
                 counts[name] += 1
+            if name == "plaintext":
+                break
             if name == "script":
                 stop = _script_end(html, end)
                 if stop < 0:

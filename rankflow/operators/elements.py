@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankflow.functions.html_tokens import start_tags
+from rankflow.functions.html_tokens import start_tags, start_tags_with_attributes
 
 ELEMENT_TYPE = "array<struct<tag:string,pos:int,value:string>>"
 IMAGES_AND_LINKS = {"img": "src", "a": "href"}
@@ -38,3 +38,18 @@ def extract_attributes(pages: DataFrame, wanted: dict[str, str] = IMAGES_AND_LIN
     gives no rows."""
     keep = keep or ["url"]
     return pages.select(*keep, F.inline(_elements_udf(wanted)(F.col(html_col))))
+
+
+def extract_tags(pages: DataFrame, tag: str, attributes: list[str], keep: list[str]) -> DataFrame:
+    """One row per start tag named ``tag``: the ``keep`` columns, ``pos`` and one
+    column per attribute (null when absent), all read in one parse of the page."""
+    attributes = list(attributes)
+
+    @F.pandas_udf("array<struct<pos:int,found:array<string>>>")
+    def tags(html: pd.Series) -> pd.Series:
+        return html.map(
+            lambda h: [{"pos": p, "found": [a.get(name) for name in attributes]} for _, p, a in start_tags_with_attributes(h, [tag])]
+        )
+
+    found = pages.select(*keep, F.inline(tags(F.col("html"))))
+    return found.select(*keep, "pos", *[F.get("found", i).alias(name) for i, name in enumerate(attributes)])

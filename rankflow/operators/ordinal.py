@@ -9,9 +9,9 @@ table, and rank only inside buckets.
 
 ``pick_nth`` needs one row per group, so only the single bucket holding the
 wanted position is ranked; groups small enough to rank in one task skip the
-buckets.  ``dense_row_numbers`` numbers every row.
+buckets.  Its ordering column must be an integral type and unique within a group.
 
-The ordering column must be an integral type and unique within a group.
+``positions_in_groups`` and ``dense_row_numbers`` number every row.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankflow.operators.joins import join_small
+from rankflow.session import materialize
 
 _WIDE = "decimal(38,0)"
 
@@ -106,30 +107,32 @@ def group_stats(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:
     )
 
 
+def positions_in_groups(
+    df: DataFrame, keys: list[str], order_cols: list[str], out_col: str = "position", partitions: int | None = None
+) -> DataFrame:
+    """Adds ``out_col``: how many rows of the same group come earlier in the order.
+
+    Rows are dealt over tasks by ranges of (keys, order), which Spark samples, so a
+    group of any size and spread is cut into even pieces.  Each piece numbers its
+    own rows, and the sizes of a group's earlier pieces are added.  The dealt rows
+    are stored once.  Keys must not be null, and the order must tell a group's rows
+    apart.
+    """
+    columns = [*keys, *order_cols]
+    dealt = df.repartitionByRange(partitions, *columns) if partitions else df.repartitionByRange(*columns)
+    # The generated id holds the task's number above 33 bits of row number.
+    placed = materialize(dealt.sortWithinPartitions(*columns).withColumn("_row", F.monotonically_increasing_id()))
+    placed = placed.withColumn("_piece", F.shiftright("_row", 33))
+    pieces = placed.groupBy(*keys, "_piece").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+    earlier = F.sum("_n").over(Window.partitionBy(*(keys or [F.lit(0)])).orderBy("_piece")) - F.col("_n")
+    starts = pieces.select(*keys, "_piece", (earlier - F.col("_first")).alias("_shift"))
+    return join_small(placed, starts, [*keys, "_piece"]).withColumn(out_col, F.col("_row") + F.col("_shift")).drop("_row", "_piece", "_shift")
+
+
 def dense_row_numbers(df: DataFrame, order_col: str, out_col: str = "row_id", rows_per_bucket: int = 1 << 20) -> DataFrame:
     """Adds ``out_col``: the number of rows with a smaller ``order_col``
-    (0..N-1 without gaps).  ``order_col`` must be unique and non-null.
-
-    Rows go to range buckets by value, bucket counts become offsets, and each
-    bucket numbers its own rows.  Sizing the buckets takes one small
-    aggregate job (count, min, max), as a range partitioner's sampling does.
-    The result depends only on the values, not on how the input is split
-    into files or partitions.
+    (0..N-1 without gaps), numbered in pieces of about ``rows_per_bucket`` rows.
+    ``order_col`` must be unique and non-null.  The result depends only on the
+    values, not on how the input is split into files or partitions.
     """
-    n, lo, hi = df.select(F.count(F.lit(1)), F.min(order_col), F.max(order_col)).first()
-    if n == 0:
-        return df.withColumn(out_col, F.lit(None).cast("bigint"))
-    buckets = max(1, -(-n // rows_per_bucket))
-    width = max(1, -(-(int(hi) - int(lo) + 1) // buckets))
-    offset = F.col(order_col).cast(_WIDE) - F.lit(int(lo)).cast(_WIDE)
-    tagged = df.withColumn("_b", F.floor(offset / F.lit(str(width)).cast(_WIDE)).cast("bigint"))
-    counts = tagged.groupBy("_b").agg(F.count(F.lit(1)).alias("_c"))
-    offsets = counts.withColumn(
-        "_off", F.sum("_c").over(Window.partitionBy(F.lit(0)).orderBy("_b")) - F.col("_c")
-    ).select("_b", "_off")
-    inner = Window.partitionBy("_b").orderBy(order_col)
-    return (
-        tagged.join(offsets, "_b")
-        .withColumn(out_col, F.col("_off") + F.row_number().over(inner) - 1)
-        .drop("_b", "_off")
-    )
+    return positions_in_groups(df, [], [order_col], out_col, df.count() // rows_per_bucket + 1)

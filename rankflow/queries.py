@@ -19,6 +19,7 @@ from rankflow.plans import allocation as alloc
 from rankflow.plans import allocation_reports as rep
 from rankflow.plans import harvest as hv
 from rankflow.plans import jobs
+from rankflow.plans import placement as pl
 from rankflow.plans import squares as sq
 from rankflow.operators.ordinal import dense_row_numbers
 from rankflow.session import checkpoint_dir
@@ -212,6 +213,26 @@ def fallback_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     return rep.fallback_outcomes(_run(spark, base_dir))
 
 
+def allocate_leftover_teams(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Further rounds for the teams that the allocation leaves without award."""
+    return pl.allocate_leftovers(_run(spark, base_dir))
+
+
+def place_repeated_signups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Teams that signed up more than once, served after all others."""
+    return pl.place_repeated_signups(read_team_options(spark, base_dir), _run(spark, base_dir))
+
+
+def place_most_teams(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The allocation that gives the most teams one of their ranked domains."""
+    return pl.place_most_teams(alloc.prepare_preferences(read_team_options(spark, base_dir)))
+
+
+def allocation_fairness_by_position(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Award rates by a team's place in its cohort's line order, under both draws."""
+    return pl.fairness_by_position(read_team_options(spark, base_dir))
+
+
 # ---------------------------------------------------------------- harvest
 
 def _pages(spark, base_dir):
