@@ -7,11 +7,17 @@ input writes identical rows, except the image log, which only grows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rankflow.plans import allocation as alloc
 from rankflow.plans import harvest as hv
 from rankflow.sources import csv_files
+from rankflow.sources.published import publish, read_published
 from rankflow.sources.text_log import append_lines
 
 
@@ -53,6 +59,48 @@ def harvest_job(stored: DataFrame, starts: DataFrame, out_dir: str, limit: int =
     return images
 
 
+def republish_job(lines: DataFrame, table: str, opts: alloc.AllocationOptions = alloc.AllocationOptions()) -> DataFrame:
+    """Allocates ``lines`` and replaces the allocation published at ``table``.
+
+    Returns the lines published before whose outcome changed: line_no, team_id, cohort,
+    change (``withdrawn`` if the line is no longer accepted, else ``changed``), and award,
+    round and topic as they were (``old_``) and are (``new_``).  The first run changes nothing.
+    """
+    before = read_published(lines.sparkSession, table)
+    now = publish(alloc.allocate(lines, opts), table)
+    old = (now.where("false") if before is None else before).select(
+        "line_no", "team_id", "cohort", F.col("award").alias("old_award"), F.col("award_round").alias("old_round"), F.col("topic").alias("old_topic")
+    )
+    new = now.select(
+        "line_no", F.lit(True).alias("stays"), F.col("award").alias("new_award"), F.col("award_round").alias("new_round"), F.col("topic").alias("new_topic")
+    )
+    same = reduce(lambda a, b: a & b, [F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}")) for c in ("award", "round", "topic")])
+    change = F.when(F.col("stays").isNull(), "withdrawn").when(~same, "changed").alias("change")
+    return old.join(new, "line_no", "left").select(
+        "line_no", "team_id", "cohort", change, "old_award", "old_round", "old_topic", "new_award", "new_round", "new_topic"
+    ).where("change is not null")
+
+
+def recurring_harvest_job(
+    stored: DataFrame, starts: DataFrame, moments: Sequence[datetime | None], out_dir: str, log: str, run: str, limit: int = hv.FOLLOW_LIMIT
+) -> DataFrame:
+    """Harvests as of several moments, every harvest adding its sources to one lasting log.
+
+    A harvest sees the pages fetched and the starts added before its moment; None is
+    now.  Rows go to ``<out_dir>/<run>``, and are returned with ``run``, the number of
+    the harvest from 1.  ``run`` names this call: repeated after a failure, it writes the
+    same rows and lines once more in place of the failed attempt's.
+    """
+    harvests = []
+    for number, moment in enumerate(moments, 1):
+        known = lambda df, when: df if moment is None else df.where(F.col(when) < F.lit(moment))
+        images = hv.harvest_images(known(stored, "fetched_at"), known(starts, "added_at"), limit)
+        images = _write_parquet(images.select(F.lit(number).alias("run"), "*"), f"{out_dir}/{run}/{number}")
+        append_lines(images, "src", log, run=f"{run}-{number}")
+        harvests.append(images)
+    return reduce(DataFrame.unionByName, harvests)
+
+
 def start_validation_job(stored: DataFrame, starts: DataFrame, out_dir: str) -> DataFrame:
     """Writes flagged crawl starts to ``<out_dir>/start_quarantine``."""
     return _write_parquet(hv.start_validation(starts, stored), f"{out_dir}/start_quarantine")
@@ -64,5 +112,5 @@ def validation_job(lines: DataFrame, out_dir: str) -> DataFrame:
 
 __all__ = [
     "allocation_job", "export_allocation_job", "csv_allocation_job", "harvest_job",
-    "start_validation_job", "validation_job",
+    "republish_job", "recurring_harvest_job", "start_validation_job", "validation_job",
 ]

@@ -19,6 +19,8 @@ from rankflow.plans import allocation as alloc
 from rankflow.plans import allocation_reports as rep
 from rankflow.plans import harvest as hv
 from rankflow.plans import jobs
+from rankflow.plans import link_depth
+from rankflow.plans import page_history as ph
 from rankflow.plans import placement as pl
 from rankflow.plans import squares as sq
 from rankflow.operators.ordinal import dense_row_numbers
@@ -323,6 +325,26 @@ def shared_images(spark: SparkSession, base_dir: str) -> DataFrame:
     return hv.shared_images(image_urls(spark, base_dir))
 
 
+def click_depth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fewest clicks from every crawl start to each page it leads to."""
+    return link_depth.click_depth(_pages(spark, base_dir), read_crawl_starts(spark, base_dir))
+
+
+def refetch_image_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Images that appeared or went between two fetches of a page."""
+    return ph.refetch_image_changes(_pages(spark, base_dir))
+
+
+def recover_skipped_images(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Web addresses of images that the harvest passes over."""
+    return ph.recover_skipped_images(_pages(spark, base_dir))
+
+
+def image_catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every image ever seen, with its description, first and last sighting and pages."""
+    return ph.image_catalogue(_pages(spark, base_dir))
+
+
 def start_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.start_validation_job(_pages(spark, base_dir), read_crawl_starts(spark, base_dir), fresh_output_dir(spark, "start_validation"))
 

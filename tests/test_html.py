@@ -34,6 +34,11 @@ CASES = [
     ("<script><!--<scriptx></script><img src=g>", [("img", 0, "g")]),
     ("<script>a<!b</script><img src=h>", [("img", 0, "h")]),
     ("<script><!--<script>never closed", []),
+    ("<xmp><img src=no></xmp><iframe><img src=no></iframe ><noembed><a href=no></noembed><NOFRAMES><img src=no></noframes><img src=i>",
+     [("img", 0, "i")]),
+    ("<noscript><img src=j></noscript>", [("img", 0, "j")]),
+    ("<img src=k><plaintext><img src=no></plaintext><img src=no>", [("img", 0, "k")]),
+    ("<img src='a\0b'><img src=\0>", [("img", 0, "a\ufffdb"), ("img", 1, "\ufffd")]),
     ("", []),
     (None, []),
 ]
