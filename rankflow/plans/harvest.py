@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from rankflow.functions.urls import host_of, site_root_of
 from rankflow.operators.elements import IMAGES_AND_LINKS, extract_attributes
-from rankflow.operators.joins import join_small
+from rankflow.operators.joins import BROADCAST_ROWS, join_small
 from rankflow.operators.latest import latest_per_key
 from rankflow.operators.topk import first_k_per_group
 from rankflow.session import materialize
@@ -33,8 +33,16 @@ FOLLOW_LIMIT = 100
 
 
 def current_pages(stored: DataFrame) -> DataFrame:
-    """One row per exact url: the latest fetch, ties to the larger page_id."""
-    return latest_per_key(stored.select("page_id", "url", "fetched_at", "html"), "url", ["fetched_at", "page_id"])
+    """One row per exact url: the latest fetch, ties to the larger page_id.
+
+    The fetches are picked over their keys alone.  Markup is then filtered where it is
+    stored, and only rows that have copies are brought together, so it is never sorted.
+    """
+    fetches = stored.groupBy("url", "fetched_at", "page_id").agg(F.count(F.lit(1)).alias("copies"))
+    latest = materialize(latest_per_key(fetches, "url", ["fetched_at", "page_id"]).select("page_id", "copies"))
+    pages = stored.select("page_id", "url", "fetched_at", "html")
+    picked = lambda copies: join_small(pages, latest.where(copies).select("page_id"), ["page_id"], "left_semi", otherwise="shuffle_hash")
+    return picked("copies = 1").unionByName(picked("copies > 1").dropDuplicates(["page_id"]))
 
 
 def image_urls(elements: DataFrame, prefix: str = IMAGE_PREFIX) -> DataFrame:
@@ -55,14 +63,18 @@ def current_keys(stored: DataFrame) -> DataFrame:
 def current_elements(stored: DataFrame, wanted: dict[str, str] = IMAGES_AND_LINKS) -> DataFrame:
     """(url, tag, pos, value) of the wanted tags on every current page.
 
-    Pages are parsed where they are scanned and only their elements are matched
-    with the current fetches, so markup is never shuffled.  Copies of a stored
-    row count once.
+    Pages are parsed where they are scanned, so markup is never shuffled.  While their
+    ids are few enough to broadcast, only current pages are parsed; beyond that, all are,
+    and their elements are matched with the current fetches.  Copies of a stored row
+    count once.
     """
-    parsed = extract_attributes(stored, wanted, keep=["page_id", "url"])
+    current = materialize(current_keys(stored).select("page_id"))
+    few = current.count() <= BROADCAST_ROWS
+    pages = stored.join(F.broadcast(current), "page_id", "left_semi") if few else stored
+    parsed = extract_attributes(pages, wanted, keep=["page_id", "url"])
     # An inner join: the optimizer would move a semi-join below the parsing, onto the markup.
-    current = parsed.join(current_keys(stored).select("page_id"), "page_id")
-    return current.dropDuplicates(["page_id", "tag", "pos"]).select("url", "tag", "pos", "value")
+    parsed = parsed if few else parsed.join(current, "page_id")
+    return parsed.dropDuplicates(["page_id", "tag", "pos"]).select("url", "tag", "pos", "value")
 
 
 def fetch_pages(stored: DataFrame, page_ids: DataFrame) -> DataFrame:

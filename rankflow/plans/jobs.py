@@ -1,8 +1,9 @@
 """End-to-end jobs that read inputs, write their tables and return them.
 
 Every job writes to a folder the caller names (on a cluster, a shared
-location); outputs are replaced with ``overwrite`` so a rerun on the same
-input writes identical rows, except the image log, which only grows.
+location).  Its tables there are replaced by each run (:mod:`rankflow.sources.published`),
+so a rerun on the same input leaves identical rows, except for the image log, which
+only grows.
 """
 
 from __future__ import annotations
@@ -17,30 +18,24 @@ from pyspark.sql import functions as F
 from rankflow.plans import allocation as alloc
 from rankflow.plans import harvest as hv
 from rankflow.sources import csv_files
-from rankflow.sources.published import publish, read_published
+from rankflow.sources.published import publish, publish_files, read_published
 from rankflow.sources.text_log import append_lines
 
 
-def _write_parquet(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def allocation_job(lines: DataFrame, out_dir: str, opts: alloc.AllocationOptions = alloc.AllocationOptions()) -> DataFrame:
     """Quarantines rejected lines to ``<out_dir>/quarantine``, writes the
     allocation to ``<out_dir>/allocation`` and returns it."""
-    _write_parquet(alloc.rejected_lines(lines), f"{out_dir}/quarantine")
-    return _write_parquet(alloc.allocate(lines, opts), f"{out_dir}/allocation")
+    publish(alloc.rejected_lines(lines), f"{out_dir}/quarantine")
+    return publish(alloc.allocate(lines, opts), f"{out_dir}/allocation")
 
 
 def export_allocation_job(lines: DataFrame, out_dir: str, opts: alloc.AllocationOptions = alloc.AllocationOptions()) -> DataFrame:
     """Writes the allocation file to ``<out_dir>/allocation_csv`` and returns
     the file's rows read back as text."""
     spark = lines.sparkSession
-    _write_parquet(alloc.rejected_lines(lines), f"{out_dir}/quarantine")
+    publish(alloc.rejected_lines(lines), f"{out_dir}/quarantine")
     final = alloc.allocate_stages(lines, opts).final
-    path = f"{out_dir}/allocation_csv"
-    csv_files.write_allocations_csv(final, path)
+    path = publish_files(spark, f"{out_dir}/allocation_csv", lambda folder: csv_files.write_allocations_csv(final, folder))
     return csv_files.read_allocations_csv(spark, path)
 
 
@@ -54,7 +49,7 @@ def csv_allocation_job(spark: SparkSession, export_path: str, out_dir: str) -> D
 def harvest_job(stored: DataFrame, starts: DataFrame, out_dir: str, limit: int = hv.FOLLOW_LIMIT) -> DataFrame:
     """Writes harvested image rows to ``<out_dir>/harvest``, appends their
     sources to the log folder ``<out_dir>/image_log`` and returns the rows."""
-    images = _write_parquet(hv.harvest_images(stored, starts, limit), f"{out_dir}/harvest")
+    images = publish(hv.harvest_images(stored, starts, limit), f"{out_dir}/harvest")
     append_lines(images, "src", f"{out_dir}/image_log")
     return images
 
@@ -95,7 +90,7 @@ def recurring_harvest_job(
     for number, moment in enumerate(moments, 1):
         known = lambda df, when: df if moment is None else df.where(F.col(when) < F.lit(moment))
         images = hv.harvest_images(known(stored, "fetched_at"), known(starts, "added_at"), limit)
-        images = _write_parquet(images.select(F.lit(number).alias("run"), "*"), f"{out_dir}/{run}/{number}")
+        images = publish(images.select(F.lit(number).alias("run"), "*"), f"{out_dir}/{run}/{number}")
         append_lines(images, "src", log, run=f"{run}-{number}")
         harvests.append(images)
     return reduce(DataFrame.unionByName, harvests)
@@ -103,11 +98,11 @@ def recurring_harvest_job(
 
 def start_validation_job(stored: DataFrame, starts: DataFrame, out_dir: str) -> DataFrame:
     """Writes flagged crawl starts to ``<out_dir>/start_quarantine``."""
-    return _write_parquet(hv.start_validation(starts, stored), f"{out_dir}/start_quarantine")
+    return publish(hv.start_validation(starts, stored), f"{out_dir}/start_quarantine")
 
 
 def validation_job(lines: DataFrame, out_dir: str) -> DataFrame:
-    return _write_parquet(alloc.rejected_lines(lines), f"{out_dir}/quarantine")
+    return publish(alloc.rejected_lines(lines), f"{out_dir}/quarantine")
 
 
 __all__ = [

@@ -5,11 +5,14 @@ input tables (``team_options``, ``stored_pages``, ``crawl_starts``,
 Jobs that write tables (allocation, quarantine, harvest, image log, CSV
 files) write under :func:`output_root`, which is ``rankflow.output.dir`` when
 the session sets it and otherwise a folder inside the session's checkpoint
-folder, the shared location the cluster names.
+folder, the shared location the cluster names.  A job has a folder of its own there
+for each folder of input tables: every run replaces the tables of the one before,
+logs grow, and streams go on where they stopped.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +48,11 @@ def output_root(spark: SparkSession) -> str:
     return f"{cp.rstrip('/')}/rankflow-output"
 
 
+def job_dir(spark: SparkSession, job: str, base_dir: str) -> str:
+    """The lasting folder of ``job`` for the tables in ``base_dir``."""
+    return f"{output_root(spark)}/{job}/{hashlib.sha256(base_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def fresh_output_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` (never reused, never deleted)."""
     return f"{output_root(spark)}/{job}/{uuid.uuid4().hex}"
@@ -64,27 +72,27 @@ def _run(spark: SparkSession, base_dir: str, opts: alloc.AllocationOptions = _DE
 def allocate_topics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Allocation with the positional seed-139 draw; writes quarantine and
     allocation tables."""
-    return jobs.allocation_job(read_team_options(spark, base_dir), fresh_output_dir(spark, "allocation"), _DEFAULT)
+    return jobs.allocation_job(read_team_options(spark, base_dir), job_dir(spark, "allocation", base_dir), _DEFAULT)
 
 
 def allocate_topics_compat(spark: SparkSession, base_dir: str) -> DataFrame:
     """Allocation keeping untrimmed tokens, no round-3 awards and prefix topics."""
-    return jobs.allocation_job(read_team_options(spark, base_dir), fresh_output_dir(spark, "allocation_compat"), _COMPAT)
+    return jobs.allocation_job(read_team_options(spark, base_dir), job_dir(spark, "allocation_compat", base_dir), _COMPAT)
 
 
 def allocate_topics_hash_draw(spark: SparkSession, base_dir: str) -> DataFrame:
     """Allocation with the order-free digest lottery."""
-    return jobs.allocation_job(read_team_options(spark, base_dir), fresh_output_dir(spark, "allocation_hash"), _HASH)
+    return jobs.allocation_job(read_team_options(spark, base_dir), job_dir(spark, "allocation_hash", base_dir), _HASH)
 
 
 def export_allocations_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Allocation written as the CSV file layout, read back as text."""
-    return jobs.export_allocation_job(read_team_options(spark, base_dir), fresh_output_dir(spark, "allocation_csv"))
+    return jobs.export_allocation_job(read_team_options(spark, base_dir), job_dir(spark, "allocation_csv", base_dir))
 
 
 def validate_team_options(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rejected sign-up lines with their reason, written to quarantine."""
-    return jobs.validation_job(read_team_options(spark, base_dir), fresh_output_dir(spark, "validation"))
+    return jobs.validation_job(read_team_options(spark, base_dir), job_dir(spark, "validation", base_dir))
 
 
 def number_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -255,7 +263,7 @@ def image_urls(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def harvest_images(spark: SparkSession, base_dir: str) -> DataFrame:
     """Harvest rows, written to a table, with sources appended to the log."""
-    return jobs.harvest_job(_pages(spark, base_dir), read_crawl_starts(spark, base_dir), fresh_output_dir(spark, "harvest"))
+    return jobs.harvest_job(_pages(spark, base_dir), read_crawl_starts(spark, base_dir), job_dir(spark, "harvest", base_dir))
 
 
 def append_image_log(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -346,7 +354,7 @@ def image_catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def start_validation(spark: SparkSession, base_dir: str) -> DataFrame:
-    return jobs.start_validation_job(_pages(spark, base_dir), read_crawl_starts(spark, base_dir), fresh_output_dir(spark, "start_validation"))
+    return jobs.start_validation_job(_pages(spark, base_dir), read_crawl_starts(spark, base_dir), job_dir(spark, "start_validation", base_dir))
 
 
 # ---------------------------------------------------------------- streams
@@ -355,28 +363,28 @@ def upsert_current_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Page store read as a stream, merged into a kept current-pages table."""
     from rankflow.streaming.current_pages import upsert_current_pages as run
 
-    return run(spark, table_path(base_dir, "stored_pages"), fresh_output_dir(spark, "current_pages_stream"))
+    return run(spark, table_path(base_dir, "stored_pages"), job_dir(spark, "current_pages_stream", base_dir))
 
 
 def stream_image_urls(spark: SparkSession, base_dir: str) -> DataFrame:
     """Image sources of every page fetch as it arrives, appended to the log."""
     from rankflow.streaming.image_stream import stream_image_urls as run
 
-    return run(spark, table_path(base_dir, "stored_pages"), fresh_output_dir(spark, "image_stream"))
+    return run(spark, table_path(base_dir, "stored_pages"), job_dir(spark, "image_stream", base_dir))
 
 
 def stream_allocate_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sign-up lines read as a stream; touched cohorts re-allocated per batch."""
     from rankflow.streaming.allocation_stream import stream_allocate_cohorts as run
 
-    return run(spark, table_path(base_dir, "team_options"), fresh_output_dir(spark, "allocation_stream"))
+    return run(spark, table_path(base_dir, "team_options"), job_dir(spark, "allocation_stream", base_dir))
 
 
 def stream_start_harvest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Crawl starts read as a stream, each harvested once on arrival."""
     from rankflow.streaming.harvest_stream import stream_start_harvest as run
 
-    return run(spark, _pages(spark, base_dir), table_path(base_dir, "crawl_starts"), fresh_output_dir(spark, "harvest_stream"))
+    return run(spark, _pages(spark, base_dir), table_path(base_dir, "crawl_starts"), job_dir(spark, "harvest_stream", base_dir))
 
 
 # ---------------------------------------------------------------- square sums

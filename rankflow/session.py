@@ -56,13 +56,12 @@ def materialize(df: DataFrame) -> DataFrame:
     and returns a DataFrame reading it back, cutting the lineage.
 
     One pass computes and stores the data (a reliable ``checkpoint()`` would
-    compute it twice unless cached).  Without a checkpoint folder the
-    DataFrame is returned unchanged: results are the same, only the plan
-    keeps its full lineage.
+    compute it twice unless cached).  Steps that number or deal rows rely on reading
+    the same rows again, so a session without a checkpoint folder is an error.
     """
     root = checkpoint_dir(df.sparkSession)
     if not root:
-        return df
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     path = f"{root.rstrip('/')}/rankflow-stages/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -12,12 +12,11 @@ empty field, quotes doubled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rankflow.operators.joins import join_small
-from rankflow.operators.ordinal import dense_row_numbers
+from rankflow.operators.ordinal import dense_row_numbers, positions_in_groups
 
 #: Header names of the sign-up export, in column order
 #: (team id, member names, team size, ranked options).
@@ -64,11 +63,15 @@ def write_team_options_csv(lines: DataFrame, path: str) -> None:
     )
 
 
-def read_team_options_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_team_options_csv(spark: SparkSession, path: str, splittable: bool = False) -> DataFrame:
     """Reads an export with the declared schema; adds 1-based ``line_no`` in
-    file order (part files in name order, then position in file)."""
+    file order (part files in name order, then position in file).
+
+    Fields may hold line breaks, so each file is read by one task.  For exports known
+    to have none, ``splittable`` lets several tasks read parts of one file.
+    """
     raw = (
-        spark.read.options(**_EXACT_TEXT, multiLine="false", mode="FAILFAST", enforceSchema="true")
+        spark.read.options(**_EXACT_TEXT, multiLine=str(not splittable).lower(), mode="FAILFAST", enforceSchema="true")
         .schema(EXPORT_SCHEMA)
         .csv(path)
         .select(
@@ -78,17 +81,9 @@ def read_team_options_csv(spark: SparkSession, path: str) -> DataFrame:
             F.monotonically_increasing_id().alias("_seq"),
         )
     )
-    # Rank (file, split) pairs, then number rows by (split rank, seq): seq
-    # grows within a split, so this is file order.
-    splits = raw.select("_file", "_split").distinct().withColumn(
-        "_split_rank", F.dense_rank().over(Window.partitionBy(F.lit(0)).orderBy("_file", "_split"))
-    )
-    keyed = join_small(raw, splits, ["_file", "_split"]).withColumn(
-        "_order", F.col("_split_rank").cast("decimal(38,0)") * F.lit(1 << 40).cast("decimal(38,0)") + F.col("_seq") % F.lit(1 << 33)
-    )
-    keyed = keyed.withColumn("_order", F.col("_order").cast("decimal(38,0)"))
-    numbered = dense_row_numbers(keyed, "_order", out_col="_row")
-    return numbered.select((F.col("_row") + 1).alias("line_no"), "team_id", "members", "team_size", "options")
+    # The running number grows within a split, so this is file order.
+    numbered = positions_in_groups(raw, [], ["_file", "_split", "_seq"])
+    return numbered.select((F.col("position") + 1).alias("line_no"), "team_id", "members", "team_size", "options")
 
 
 def _list_text(tokens: F.Column) -> F.Column:

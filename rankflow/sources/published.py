@@ -9,6 +9,7 @@ DataFrame of an older version stays readable.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -25,14 +26,20 @@ def _versions(spark: SparkSession, path: str) -> list[tuple[int, str]]:
     return sorted(map(tuple, listed.collect()))
 
 
+def publish_files(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+    """Lets ``write`` fill a new folder, which then becomes the current version of the
+    table at ``path``, and returns the folder."""
+    folder = uuid.uuid4().hex
+    write(f"{path}/{folder}")
+    number = max([number for number, _ in _versions(spark, path)], default=0) + 1
+    spark.createDataFrame([(number, folder)], "number long, folder string").coalesce(1).write.mode("append").parquet(f"{path}/versions")
+    return f"{path}/{folder}"
+
+
 def publish(df: DataFrame, path: str) -> DataFrame:
     """Replaces all rows of the table at ``path`` by those of ``df``, and returns them as
     stored.  ``df`` may be made from the table's current rows."""
-    spark, folder = df.sparkSession, uuid.uuid4().hex
-    df.write.parquet(f"{path}/{folder}")
-    number = max([number for number, _ in _versions(spark, path)], default=0) + 1
-    spark.createDataFrame([(number, folder)], "number long, folder string").coalesce(1).write.mode("append").parquet(f"{path}/versions")
-    return spark.read.parquet(f"{path}/{folder}")
+    return df.sparkSession.read.parquet(publish_files(df.sparkSession, path, df.write.parquet))
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame | None:

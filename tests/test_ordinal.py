@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from rankflow.operators.draws import draw_position, positional_winners, traced_position
-from rankflow.operators.ordinal import dense_row_numbers, group_stats, pick_nth
+from rankflow.operators import ordinal
+from rankflow.operators.ordinal import dense_row_numbers, group_stats, pick_nth, positions_in_groups
 
 
 def _rows(seed=7, n=400):
@@ -75,3 +76,21 @@ def test_dense_row_numbers(spark, rows_per_bucket):
     df = spark.createDataFrame([(v,) for v in values], "v bigint").repartition(5)
     got = {r.v: r.row_id for r in dense_row_numbers(df, "v", rows_per_bucket=rows_per_bucket).collect()}
     assert got == {v: i for i, v in enumerate(sorted(values))}
+
+
+def test_one_far_off_value_leaves_the_pieces_even(spark, monkeypatch):
+    stored = []
+    keep = ordinal.materialize
+    monkeypatch.setattr(ordinal, "materialize", lambda df: stored.append(keep(df)) or stored[-1])
+    df = spark.range(20_000).unionByName(spark.range(2**62, 2**62 + 1))
+    got = dense_row_numbers(df, "id", rows_per_bucket=2_000)
+    assert got.agg(F.max("row_id"), F.count_distinct("row_id")).first() == (20_000, 20_001)
+    pieces = stored[0].groupBy(F.shiftright("_row", 33)).count().agg(F.max("count"), F.count("*")).first()
+    assert pieces[0] < 4_000 and pieces[1] > 8
+
+
+def test_positions_in_groups(spark):
+    rows = sorted(_rows(5, 600))
+    df = spark.createDataFrame(rows, "g string, o bigint").repartition(6)
+    got = sorted(tuple(r) for r in positions_in_groups(df, ["g"], ["o"], partitions=9).collect())
+    assert got == [(g, o, sum(x == g for x, _ in rows[:i])) for i, (g, o) in enumerate(rows)]
