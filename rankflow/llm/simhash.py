@@ -214,6 +214,8 @@ def link_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
     fingerprints, so the rows stay in proportion to the input.
     """
     total = prints.count()
+    if total < 2:
+        return prints.selectExpr("fingerprint as a", "fingerprint as b").limit(0)
     sample = prints.orderBy(F.xxhash64("fingerprint")).limit(ESTIMATE_ON).collect()
     lookups = plan_lookups(np.array([r.fingerprint for r in sample], np.int64).view(np.uint64), total, distance)
     order = ["part", "value", "piece"]
