@@ -24,8 +24,10 @@ from rankflow.plans import harvest as hv
 from rankflow.plans import jobs
 from rankflow.plans import link_depth
 from rankflow.plans import page_history as ph
+from rankflow.plans import page_rank
 from rankflow.plans import placement as pl
 from rankflow.plans import squares as sq
+from rankflow.plans import students
 from rankflow.operators.ordinal import dense_row_numbers
 from rankflow.session import checkpoint_dir
 from rankflow.sources.tables import (
@@ -243,6 +245,11 @@ def allocation_fairness_by_position(spark: SparkSession, base_dir: str) -> DataF
     return pl.fairness_by_position(read_team_options(spark, base_dir))
 
 
+def student_assignments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The topic of every student's team, and who is named in several teams."""
+    return students.student_assignments(alloc.allocate(read_team_options(spark, base_dir)))
+
+
 # ---------------------------------------------------------------- harvest
 
 def _pages(spark, base_dir):
@@ -338,6 +345,11 @@ def click_depth(spark: SparkSession, base_dir: str) -> DataFrame:
     return link_depth.click_depth(_pages(spark, base_dir), read_crawl_starts(spark, base_dir))
 
 
+def rank_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How central each current page is in its site's links."""
+    return page_rank.rank_pages(_pages(spark, base_dir))
+
+
 def refetch_image_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Images that appeared or went between two fetches of a page."""
     return ph.refetch_image_changes(_pages(spark, base_dir))
