@@ -1,11 +1,11 @@
 """Exact top-k search by inner product over an impact-ordered index.
 
-Vectors are indexed in blocks.  In a block every dimension has a posting list
-ordered by value and cut into segments.  A query takes the segments of all
-dimensions by descending impact, the most they can add to a score, and adds the
-least that they do add to one running score per vector.  What is still missing from
-any score is bounded.  So once few vectors can reach the k best, the others are
-proven out, and the possible members are scored exactly.
+Vectors are indexed in blocks, as whole numbers.  Each number is cut into parts of
+descending size, its quantised impact first, and a segment of the index holds one such
+part of all numbers of the block.  Segments are added to the scores of a whole block of
+queries at once.  After each, what the later segments can still add is bounded.  Only
+when that proves all but a few vectors out does a search stop, and the possible members
+are scored exactly.
 """
 
 from __future__ import annotations
@@ -20,8 +20,14 @@ from pyspark.sql import functions as F
 from rankflow.llm.vectors import matrix, usable
 from rankflow.session import materialize
 
-#: Vectors in an index block, queries in a query block, segments of a posting list.
-BLOCK, QUERIES, SEGMENTS = 8_192, 256, 8
+#: Vectors in an index block, queries in a query block.
+BLOCK, QUERIES = 8_192, 256
+#: Bits of impact in the first segment and in each later one.
+FIRST_BITS, MORE_BITS = 5, 3
+#: Possible members per wanted result at which scoring them exactly is cheaper.
+FEW = 16
+#: Parts that the vectors are divided into, and query blocks that meet a part together.
+PARTS, MET_TOGETHER = 256, 32
 
 
 class ImpactIndex:
@@ -29,44 +35,45 @@ class ImpactIndex:
         self.ids, self.values = ids, values
         #: Most vectors that share an id: k ids are among the best k times as many.
         self.repeats = int(np.unique(ids, return_counts=True)[1].max())
-        order = np.argsort(values, axis=0, kind="stable").T
-        bounds = np.linspace(0, len(ids), min(SEGMENTS, len(ids)) + 1).astype(int)
-        self.segments = [[row[a:b] for a, b in zip(bounds, bounds[1:], strict=False)] for row in order]
-        ordered = np.take_along_axis(values.T, order, axis=1)
-        self.low, self.high = ordered[:, bounds[:-1]], ordered[:, bounds[1:] - 1]
-
-    def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The k best ids by their best score, ties to the smaller id."""
+        #: (most that later segments add to a number, this segment's part of all numbers).
+        self.segments = []
+        rest, shift = values, max(int(np.abs(values).max(initial=0)).bit_length() - FIRST_BITS, 0)
+        while True:
+            part = rest >> shift << shift
+            rest = rest - part
+            self.segments.append(((1 << shift) - 1, part.T.astype(np.float64)))
+            if not shift:
+                break
+            shift = max(shift - MORE_BITS, 0)
+
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The k best ids of each query by their best score, ties to the smaller id: positions
+        of the queries, ids and scores.  A query's own id takes no part."""
         reach = k * self.repeats
-        # Contributions count from the least that any vector gets in a dimension.
-        rising = query >= 0
-        weight = np.abs(query)[:, None]
-        least = np.where(rising, self.low[:, 0], -self.high[:, -1])[:, None]
-        most = weight * (np.where(rising[:, None], self.high, -self.low) - least)
-        sure = weight * (np.where(rising[:, None], self.low, -self.high) - least)
-        scores = np.zeros(len(self.ids), np.int64)
-        scores[self.ids == query_id] = -(1 << 60)
-        order = np.argsort(-most, axis=None, kind="stable")
-        open_most, slack = most.max(axis=1), np.zeros(len(query), np.int64)
-        possible = np.arange(len(scores))
-        for step, (dim, segment) in enumerate(zip(*np.unravel_index(order, most.shape), strict=True), 1):
-            scores[self.segments[dim][segment]] += sure[dim, segment]
-            slack[dim] = max(slack[dim], most[dim, segment] - sure[dim, segment])
-            # Segments of a dimension come in order, so later ones add no more than this one.
-            open_most[dim] = most[dim, segment]
-            if step % 64 == 0 and len(scores) > reach:
-                missing = np.maximum(open_most, slack).sum()
-                possible = np.flatnonzero(scores + missing >= np.partition(scores, -reach)[-reach])
-                if len(possible) <= 16 * reach:
+        other = self.ids[None, :] != query_ids[:, None]
+        scores = np.where(other, 0.0, -np.inf)
+        asked = queries.astype(np.float64)
+        rising, falling = asked.clip(0).sum(axis=1, keepdims=True), asked.clip(None, 0).sum(axis=1, keepdims=True)
+        possible = other
+        for left, segment in self.segments:
+            scores += asked @ segment
+            if len(self.ids) > reach:
+                # The best of so many stretches, each with a vector that is sure of its score.
+                stretches = np.linspace(0, len(self.ids), min(16 * reach, len(self.ids)), endpoint=False).astype(int)
+                bests = np.maximum.reduceat(scores, stretches, axis=1)
+                sure = np.partition(bests, -reach, axis=1)[:, -reach, None] + left * falling
+                possible = other & (scores + left * rising >= sure)
+                if possible.sum() <= FEW * reach * len(queries):
                     break
-        else:
-            if len(scores) > reach:
-                possible = np.flatnonzero(scores + slack.sum() >= np.partition(scores, -reach)[-reach])
-        possible = possible[self.ids[possible] != query_id]
-        exact = self.values[possible] @ query
-        order = np.lexsort([self.ids[possible], -exact])
-        best = order[np.sort(np.unique(self.ids[possible][order], return_index=True)[1])[:k]]
-        return self.ids[possible][best], exact[best]
+        query, place = np.nonzero(possible)
+        exact = np.einsum("ij,ij->i", queries[query], self.values[place])
+        order = np.lexsort([self.ids[place], -exact, query])
+        query, found, exact = query[order], self.ids[place][order], exact[order]
+        # An id that repeats counts once, by its best score.
+        first = np.sort(np.unique(np.stack([query, found]), axis=1, return_index=True)[1])
+        query, found, exact = query[first], found[first], exact[first]
+        best = np.arange(len(query)) - np.searchsorted(query, query) < k
+        return query[best], found[best], exact[best]
 
 
 def _in_blocks(rows: DataFrame, size: int, scale: int) -> DataFrame:
@@ -110,21 +117,28 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, scale: int = 256) -> D
         rows = materialize(rows.distinct())
         # Dealt evenly, as every block costs a search per query, however small it is.
         tables.append(materialize(_in_blocks(rows.repartition(rows.count() // size + 1), size, scale)))
-    pairs = tables[0].join(tables[1].toDF("length", "query_ids", "query_numbers"), "length")
+    vector_blocks, query_blocks = tables[0], tables[1].toDF("length", "query_ids", "query_numbers")
+    # Every vector block meets every query block, spread over a grid of cells.
+    parts, groups = min(vector_blocks.count(), PARTS), query_blocks.count() // MET_TOGETHER + 1
+    cell = lambda column, cells: F.pmod(F.xxhash64(column), F.lit(max(cells, 1))).cast("int")
+    every = lambda cells: F.explode(F.sequence(F.lit(0), F.lit(max(cells, 1) - 1)))
+    pairs = vector_blocks.withColumns({"part": cell("ids", parts), "group": every(groups)}).join(
+        query_blocks.withColumns({"group": cell("query_ids", groups), "part": every(parts)}), ["length", "part", "group"]
+    )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, index = None, None
         for batch in batches:
             for row in batch.to_pylist():
+                numbers = lambda name: np.frombuffer(row[name], np.int64)
                 if last != (row["length"], row["ids"]):
                     last = (row["length"], row["ids"])
-                    index = ImpactIndex(np.frombuffer(row["ids"], np.int64), np.frombuffer(row["numbers"], np.int64).reshape(-1, row["length"]))
-                asked = np.frombuffer(row["query_numbers"], np.int64).reshape(-1, row["length"])
-                for query_id, query in zip(np.frombuffer(row["query_ids"], np.int64).tolist(), asked, strict=True):
-                    ids, scores = index.search(query_id, query, k)
-                    yield pa.record_batch([pa.array([query_id] * len(ids), pa.int64()), pa.array(ids), pa.array(scores)], names=["query_id", "vec_id", "score"])
-
-    spread = pairs.repartition(F.xxhash64("ids"), F.xxhash64("query_ids"))
-    found = spread.mapInArrow(search, "query_id long, vec_id long, score long").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+                    index = ImpactIndex(numbers("ids"), numbers("numbers").reshape(-1, row["length"]))
+                query_ids = numbers("query_ids")
+                query, ids, scores = index.search(query_ids, numbers("query_numbers").reshape(-1, row["length"]), k)
+                yield pa.record_batch([pa.array(query_ids[query]), pa.array(ids), pa.array(scores)], names=["query_id", "vec_id", "score"])
+
+    found = pairs.select("length", "ids", "numbers", "query_ids", "query_numbers").mapInArrow(search, "query_id long, vec_id long, score long")
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     ranked = found.selectExpr("query_id", "row_number() over (partition by query_id order by score desc, vec_id) as rank", "vec_id", "score")
     return ranked.where(F.col("rank") <= k)

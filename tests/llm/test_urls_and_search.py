@@ -45,11 +45,13 @@ def test_index_finds_the_best(spread):
     values[300:340] = values[5]
     ids = draw.permutation(700)
     index = ImpactIndex(ids, values)
-    for row in range(0, 700, 23):
+    rows = np.arange(0, 700, 23)
+    query, found, best = index.search(ids[rows], values[rows], 5)
+    for place, row in enumerate(rows):
         scores = values @ values[row]
         order = [i for i in np.lexsort([ids, -scores]) if i != row][:5]
-        found, best = index.search(int(ids[row]), values[row], 5)
-        assert found.tolist() == ids[order].tolist() and best.tolist() == scores[order].tolist()
+        assert found[query == place].tolist() == ids[order].tolist()
+        assert best[query == place].tolist() == scores[order].tolist()
 
 
 def test_top_k_of_odd_vectors(spark):
