@@ -6,7 +6,7 @@ import re
 import unicodedata
 
 #: Characters with the Unicode property White_Space.
-_WHITE_SPACE = "\t\n\v\f\r \x85\xa0  -     　"
+_WHITE_SPACE = "".join(map(chr, [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 _RUN = re.compile(f"[{_WHITE_SPACE}]+")
 _ENDS = re.compile(f"^[{_WHITE_SPACE}]+|[{_WHITE_SPACE}]+\\Z")
 
