@@ -35,10 +35,11 @@ IDS_PER_TASK = 1 << 33
 
 
 class Packer:
-    """Packs pieces of token ids; finished pieces gather in ``rows``."""
+    """Packs pieces of token ids; finished pieces gather in ``rows``, and their ids in
+    ``ids`` if wanted."""
 
-    def __init__(self, length: int, first_id: int = 0):
-        self.length, self.next_id = length, first_id
+    def __init__(self, length: int, first_id: int = 0, with_ids: bool = False):
+        self.length, self.next_id, self.with_ids = length, first_id, with_ids
         # Entry h counts the open sequences with h tokens.  The halves at both
         # ends make one formula hold for opening and for completing a sequence.
         self.levels = np.zeros(length + 1)
@@ -48,6 +49,7 @@ class Packer:
         self.open: dict[int, list[list]] = {}
         self.n_open = 0
         self.rows: list[tuple] = []
+        self.ids: list[np.ndarray] = []
 
     def add(self, doc_id: int | None, ids: np.ndarray) -> None:
         size, whole = len(ids), len(ids) // self.length * self.length
@@ -81,6 +83,8 @@ class Packer:
         offset = 0
         for doc_id, start, ids, doc_tokens in pieces:
             self.rows.append((doc_id, start, len(ids), zlib.crc32(np.ascontiguousarray(ids)), doc_tokens, self.next_id, offset))
+            if self.with_ids:
+                self.ids.append(ids.astype(np.int32))
             offset += len(ids)
         self.next_id += 1
 
@@ -119,10 +123,13 @@ class Packer:
         self.open = {}
 
     def take_rows(self) -> pa.RecordBatch:
-        columns = list(zip(*self.rows, strict=True)) or [[]] * 7
-        self.rows = []
+        columns = [pa.array(c, pa.int64()) for c in list(zip(*self.rows, strict=True)) or [[]] * 7]
         names = [field.split()[0] for field in PIECES.split(", ")]
-        return pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=names)
+        if self.with_ids:
+            columns.append(pa.array(self.ids, pa.list_(pa.int32())))
+            names.append("ids")
+        self.rows, self.ids = [], []
+        return pa.record_batch(columns, names=names)
 
 
 def _cut(piece: tuple, size: int) -> tuple[tuple, tuple | None]:
@@ -131,8 +138,9 @@ def _cut(piece: tuple, size: int) -> tuple[tuple, tuple | None]:
     return (doc_id, start, ids[:size], doc_tokens), rest
 
 
-def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, length: int = 4096) -> DataFrame:
-    """One row per piece of a document in a sequence of ``length`` tokens.
+def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, length: int = 4096, with_ids: bool = False) -> DataFrame:
+    """One row per piece of a document in a sequence of ``length`` tokens, with
+    its token ``ids`` if wanted.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  A null or
     empty text is its end id alone.  Repeated rows are packed as often as they
@@ -143,7 +151,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, length: in
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(tokenizer_json, end_id)
-        packer = Packer(length, TaskContext.get().partitionId() * IDS_PER_TASK)
+        packer = Packer(length, TaskContext.get().partitionId() * IDS_PER_TASK, with_ids)
         for chunk in bounded_chunks(batches):
             ids, starts = encoder.encode(chunk.column("text"))
             for doc_id, a, b in zip(chunk.column("doc_id").to_pylist(), starts[:-1].tolist(), starts[1:].tolist(), strict=True):
@@ -152,4 +160,4 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, length: in
         packer.finish()
         yield packer.take_rows()
 
-    return docs.select("doc_id", "text").mapInArrow(pack, PIECES)
+    return docs.select("doc_id", "text").mapInArrow(pack, PIECES + ", ids array<int>" * with_ids)
