@@ -6,9 +6,12 @@ executor or a restart repeats one stage at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Collection
 
-from rankflow.llm.language import UNKNOWN, identify_languages
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rankflow.llm.language import identify_languages
 from rankflow.llm.packing import pack_documents
 from rankflow.llm.queries import TOKENIZER, fit_languages_on, fit_toxicity_on
 from rankflow.llm.simhash import keep_one_per_group
@@ -17,16 +20,25 @@ from rankflow.llm.toxicity import score_toxicity
 from rankflow.session import materialize
 
 
-def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents without a language: null, empty or without a letter."""
-    found = identify_languages(docs, fit_languages_on(docs))
-    return found.where(found["lang_pred"] != UNKNOWN).select(docs.columns)
+def _kept(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], condition: Column) -> DataFrame:
+    """Rows of ``docs`` that pass a condition on the columns that ``judge`` adds.  All other
+    columns but the text are renamed meanwhile, so that none is replaced."""
+    own = [c if c == "text" else f"own_{i}" for i, c in enumerate(docs.columns)]
+    return judge(docs.toDF(*own)).where(condition).select(*own).toDF(*docs.columns)
+
+
+def known_language(spark: SparkSession, docs: DataFrame, folder: str, wanted: Collection[str] | None = None) -> DataFrame:
+    """Keeps documents in a wanted language, by default any that was learned.  Null and
+    empty texts and those without a letter go."""
+    models = fit_languages_on(docs)
+    languages = [name for name in models.languages if wanted is None or name in wanted]
+    return _kept(docs, lambda rows: identify_languages(rows, models), F.col("lang_pred").isin(languages))
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that are more likely toxic than not."""
     model = fit_toxicity_on(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return score_toxicity(docs, model).where("toxicity < 0.5").select(docs.columns)
+    return _kept(docs, lambda rows: score_toxicity(rows, model), F.col("toxicity") < 0.5)
 
 
 def no_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,8 +47,8 @@ def no_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Packs what is left into sequences of 4,096 tokens."""
-    return pack_documents(docs, read_tokenizer(TOKENIZER), end_id=2)
+    """Packs what is left into sequences of 4,096 tokens, ready to train on."""
+    return pack_documents(docs, read_tokenizer(TOKENIZER), end_id=2, with_ids=True)
 
 
 STAGES = [
