@@ -86,3 +86,11 @@ def test_stream_start_harvest(spark, data_root, scratch):
     stored = read_stored_pages(spark, src)
     got = _feed_and_resume(files, lambda: stream_start_harvest(spark, stored, f"{scratch}/in", out, files_per_batch=1))
     assert rows_of(got) == rows_of(hv.harvest_images(stored, read_crawl_starts(spark, src)))
+
+
+def test_repeated_jobs_go_on_where_they_stopped(spark, data_root):
+    from rankflow import queries as q
+
+    tables = f"{data_root}/sf0.001"
+    for job in (q.upsert_current_pages, q.stream_image_urls):
+        assert rows_of(job(spark, tables)) == rows_of(job(spark, tables)) != []
