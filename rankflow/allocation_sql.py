@@ -244,6 +244,17 @@ ALLOCATION_SQL.update({
            FROM s1 JOIN pr USING (line_no) JOIN s2 USING (line_no)
            WHERE s1.award IS NULL GROUP BY 1, 2"""
     ),
+    "gain_from_reordering": allocation_query(
+        f"""SELECT w.line_no, w.team_id, w.cohort,
+                  any_value(CASE WHEN f.award = w.domain THEN w.place END) AS actual_place,
+                  min(w.place) FILTER (c1.domain IS NULL OR (md5('{SEED}|1|' || w.team_id), w.team_id)
+                                       <= (md5('{SEED}|1|' || c1.winner_team_id), c1.winner_team_id)) AS best_place
+           FROM (SELECT line_no, team_id, cohort, unnest([1, 2, 3]) AS place, unnest([d1, d2, d3]) AS domain FROM prep) w
+           JOIN fin f USING (line_no)
+           LEFT JOIN c1 ON c1.cohort = w.cohort AND c1.domain = w.domain
+           WHERE w.domain <> '' GROUP BY ALL HAVING count(*) > 1""",
+        draw="hash",
+    ),
     "allocation_changes_compat": _changes("default", "compat", "positional", True),
     "allocation_changes_draw": _changes("positional", "hash", "hash", False),
 })

@@ -125,13 +125,18 @@ def positional_winners(
     return won.withColumnRenamed("_n", "bidders")
 
 
+def digest_of(seed: int | Column, round_no: int, id_col: str) -> Column:
+    """What a bidder draws in the ``hash`` lottery: the smallest of a contest wins."""
+    seed_text = seed.cast("string") if isinstance(seed, Column) else F.lit(str(seed))
+    return F.md5(F.concat(seed_text, F.lit(f"|{round_no}|"), F.col(id_col)))
+
+
 def hash_winners(bidders: DataFrame, keys: list[str], id_col: str, seed: int | Column, round_no: int) -> DataFrame:
     """One row per contest: ``keys``, ``bidders`` (count) and the winning
     row's columns, the bidder with the smallest digest of
     ``'<seed>|<round_no>|<id>'``, ties to the smaller id.  ``seed`` may be a
     column, so one job can run a lottery per seed value."""
-    seed_text = seed.cast("string") if isinstance(seed, Column) else F.lit(str(seed))
-    digest = F.md5(F.concat(seed_text, F.lit(f"|{round_no}|"), F.col(id_col)))
+    digest = digest_of(seed, round_no, id_col)
     cols = [c for c in bidders.columns if c not in keys]
     best = bidders.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("bidders"),

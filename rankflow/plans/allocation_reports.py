@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankflow.functions.preferences import MANUAL_TOPIC, cohort_of, topic_for
-from rankflow.operators.draws import draw_positions
+from rankflow.operators.draws import digest_of, draw_positions
+from rankflow.operators.joins import join_small
 from rankflow.plans.allocation import (
     AllocationOptions,
     AllocationRun,
@@ -229,3 +230,37 @@ def fallback_outcomes(run: AllocationRun) -> DataFrame:
         .groupBy("cohort", "outcome")
         .agg(F.count(F.lit(1)).alias("teams"), F.count(F.when(F.col("_won"), 1)).alias("won_round2"))
     )
+
+
+def gain_from_reordering(run: AllocationRun) -> DataFrame:
+    """The place of each team's award among its ranked domains, and the best place
+    that it could have had by ranking the same domains in another order, all other
+    teams bidding as they did.  Teams with fewer than two domains are left out.
+
+    ``run`` must use the hash draw.  Then the first round answers this, and no
+    cohort is allocated again: a domain that is still free after it had no bidder,
+    so it would have gone to the team had the team ranked it first.  A domain that
+    was awarded in it stays taken whatever the team does, unless the team's own
+    digest beats the winner's.
+    """
+    if run.opts.draw != "hash" or run.opts.scope:
+        raise ValueError("needs one allocation with the hash draw")
+    ranked = F.array(*[F.struct(F.lit(k).alias("place"), F.col(f"d{k}").alias("domain")) for k in (1, 2, 3)])
+    wishes = (
+        run.prepared.withColumn("_ranked", F.filter(ranked, lambda r: r["domain"] != ""))
+        .filter(F.size("_ranked") > 1)
+        .select("line_no", "team_id", "cohort", F.inline("_ranked"))
+    )
+    winners = run.contests1.select("cohort", "domain", "winner_team_id")
+    own, best = (F.struct(digest_of(run.opts.seed, 1, name).alias("digest"), F.col(name).alias("id")) for name in ("team_id", "winner_team_id"))
+    within_reach = F.col("winner_team_id").isNull() | (own <= best)
+    reach = (
+        join_small(wishes, winners, ["cohort", "domain"], "left")
+        .groupBy("line_no", "team_id", "cohort")
+        .agg(F.min(F.when(within_reach, F.col("place"))).alias("best_place"))
+    )
+    first = run.prepared.select("line_no", F.col("d1").alias("_d1"), F.col("d2").alias("_d2"), F.col("d3").alias("_d3"))
+    actual = run.round3.select("line_no", "award").join(first, "line_no").select(
+        "line_no", _place_of_award(F.col("_d1"), F.col("_d2"), F.col("_d3")).alias("actual_place")
+    )
+    return reach.join(actual, "line_no").select("line_no", "team_id", "cohort", "actual_place", "best_place")

@@ -245,6 +245,12 @@ def allocation_fairness_by_position(spark: SparkSession, base_dir: str) -> DataF
     return pl.fairness_by_position(read_team_options(spark, base_dir))
 
 
+def gain_from_reordering(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether a team would have done better, under the digest lottery, by ranking its
+    domains in another order."""
+    return rep.gain_from_reordering(_run(spark, base_dir, _HASH))
+
+
 def student_assignments(spark: SparkSession, base_dir: str) -> DataFrame:
     """The topic of every student's team, and who is named in several teams."""
     return students.student_assignments(alloc.allocate(read_team_options(spark, base_dir)))
