@@ -26,7 +26,7 @@ from rankflow.llm.token_ids import read_tokenizer
 from rankflow.llm.topk_search import top_k
 from rankflow.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from rankflow.llm.url_rules import UrlRule, judge_urls
-from rankflow.session import checkpoint_dir
+from rankflow.session import checkpoint_dir, materialize
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -66,10 +66,13 @@ def fit_toxicity_on(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """The production toxicity model: fitted on up to 2,000 toxic and 4,000 clean
     texts of at most 3,500 bytes, four fifths of the ids being eligible."""
     marks = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("_toxic"))
-    eligible = docs.select("doc_id", "text").where(id_remainder(F.col("doc_id"), 5) != 0).join(marks, "doc_id")
-    sample = labelled_sample(eligible, "_toxic", per_label=4_000, max_bytes=3_500)
-    toxic = [row for row in sample if row[0] == 1][:2_000]
-    return fit_toxicity(toxic + [row for row in sample if row[0] == 0])
+    size = F.octet_length("text")
+    ids = docs.where((id_remainder(F.col("doc_id"), 5) != 0) & (size > 0) & (size <= 3_500)).select("doc_id").join(marks, "doc_id")
+    first = lambda label, rows: ids.where(F.col("_toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    # Ids are chosen first, so that only the chosen texts leave the place where they lie.
+    chosen = first(1, 2_000).union(first(0, 4_000)).distinct()
+    texts = materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+    return fit_toxicity(labelled_sample(texts, "_toxic", per_label=4_000, max_bytes=3_500))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,14 +1,14 @@
 """Toxicity from subword embeddings.
 
 A word is the mean of the embeddings of its character n-grams, so a misspelt or
-inflected form that was never seen lies near the forms that were.  Passages of
-a few words are averaged and go through a linear softmax, and a text is as
-toxic as its worst passage, however long it is.
+inflected form that was never seen lies near the forms that were.  The few most
+toxic passages of a text, of two words each, are averaged and go through a linear
+softmax.  So a text is judged by its worst words, however long it is and wherever
+they stand, but not by a single one.
 
 Embeddings and softmax are fitted together by gradient descent.  Labels are
 given for whole texts only.  So a toxic text first counts as toxic throughout,
-and later only by the passage that scores highest, against the passages that
-score highest in clean texts.
+and later only by its worst passages, against the worst passages of clean texts.
 """
 
 from __future__ import annotations
@@ -25,11 +25,13 @@ from pyspark.sql.types import StructType
 from rankflow.llm.texts import bounded_chunks, word_dictionary
 
 #: Words in a passage.
-PASSAGE = 8
-#: Log-odds that a passage is toxic of which no n-gram is known.
+PASSAGE = 2
+#: Passages by which a text is judged.
+WORST = 3
+#: Log-odds that passages are toxic of which no n-gram is known.
 NOTHING_SAID = -0.5
 #: Lengths of n-grams, with a mark at both ends of a word.
-NGRAMS = (3, 4, 5)
+NGRAMS = (3, 4, 5, 6)
 BUCKETS = 1 << 17
 DIMENSIONS = 4
 
@@ -65,6 +67,12 @@ def passages(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts[:-1][text_of] + np.minimum(place, sizes[text_of] - lengths), lengths, text_of
 
 
+def worst_passages(logits: np.ndarray, text_of: np.ndarray) -> np.ndarray:
+    """The ``WORST`` most toxic passages of every text, or all it has, by text."""
+    order = np.lexsort([-logits, text_of])
+    return order[np.arange(len(order)) - np.searchsorted(text_of, text_of) < WORST]
+
+
 @dataclass
 class ToxicityModel:
     """What scoring needs: each bucket's embedding times the softmax weights."""
@@ -82,9 +90,9 @@ class ToxicityModel:
         first, lengths, text_of = passages(starts)
         sums = np.concatenate([[0], np.cumsum(values[codes])])
         logits = (sums[first + lengths] - sums[first]) / lengths
-        worst = np.full(len(texts), -np.inf)
-        np.maximum.at(worst, text_of, logits)
-        worst[np.isinf(worst)] = 0
+        chosen = worst_passages(logits, text_of)
+        counts = np.bincount(text_of[chosen], minlength=len(texts))
+        worst = np.bincount(text_of[chosen], logits[chosen], len(texts)) / np.maximum(counts, 1)
         return 1 / (1 + np.exp(-(worst + self.bias).clip(-500, 500)))
 
 
@@ -131,40 +139,44 @@ def fit_toxicity(sample: list[tuple[int, str]], first_steps: int = 60, steps: in
     table = _Adam(draw.normal(0, 1e-3, (BUCKETS, DIMENSIONS)), 0.05)
     softmax = _Adam(draw.normal(0, 1, (DIMENSIONS, 2)), 0.05)
 
-    def descend(chosen: np.ndarray, steps: int) -> None:
-        """Gradient steps of embeddings and softmax together on some passages."""
+    def descend(chosen: np.ndarray, owner: np.ndarray, steps: int) -> None:
+        """Gradient steps of embeddings and softmax together; passages of the same
+        ``owner`` (0, 1, ...) are judged by their average."""
         sizes = lengths[chosen]
         slots = np.repeat(first[chosen] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
         used, members = np.unique(codes[slots], return_inverse=True)
         own_buckets, own_words = ngram_buckets([words[u] for u in used])
         to_words, from_words = _mean_by(own_words, own_buckets, len(used), BUCKETS)
-        to_passages, from_passages = _mean_by(np.repeat(np.arange(len(chosen)), sizes), members, len(chosen), len(used))
-        truth = np.stack([~toxic[chosen], toxic[chosen]], axis=1)
-        # Halfway between counting passages alike and counting both labels alike.
-        weight = np.where(toxic[chosen], np.sqrt((~toxic[chosen]).sum() / toxic[chosen].sum()), 1)[:, None]
+        to_owners, from_owners = _mean_by(np.repeat(owner, sizes), members, owner.max() + 1, len(used))
+        marked = np.bincount(owner, toxic[chosen]) > 0
+        truth = np.stack([~marked, marked], axis=1)
+        # Halfway between counting averages alike and counting both labels alike.
+        weight = np.where(marked, np.sqrt((~marked).sum() / marked.sum()), 1)[:, None]
         weight /= weight.sum()
         for _ in range(steps):
-            means = to_passages(to_words(table.value))
+            means = to_owners(to_words(table.value))
             logits = means @ softmax.value + [0, NOTHING_SAID]
             chance = np.exp(logits - logits.max(axis=1, keepdims=True))
             error = (chance / chance.sum(axis=1, keepdims=True) - truth) * weight
-            table_gradient = from_words(from_passages(error @ softmax.value.T))
+            table_gradient = from_words(from_owners(error @ softmax.value.T))
             softmax.step(means.T @ error)
             table.step(table_gradient)
 
-    # At first all passages of toxic texts against as many of clean ones.
+    # At first all passages of toxic texts against as many of clean ones, each by itself.
     clean = np.flatnonzero(~toxic)
-    descend(np.union1d(np.flatnonzero(toxic), draw.choice(clean, min(len(clean), toxic.sum()), replace=False)), first_steps)
-    hard = np.zeros(0, np.int64)
-    for _ in range(refinements):
+    chosen = np.union1d(np.flatnonzero(toxic), draw.choice(clean, min(len(clean), toxic.sum()), replace=False))
+    descend(chosen, np.arange(len(chosen)), first_steps)
+    hard = np.zeros((0, 2), np.int64)
+    for turn in range(refinements):
         weights = table.value @ (softmax.value[:, 1] - softmax.value[:, 0])
         sums = np.concatenate([[0], np.cumsum((np.bincount(owners, weights[buckets], len(words)) / per_word)[codes])])
-        order = np.lexsort([(sums[first + lengths] - sums[first]) / lengths, text_of])
-        worst = order[np.diff(text_of[order], append=-1) != 0]
-        # Then each toxic text's worst passage, against all that were ever the
+        worst = worst_passages((sums[first + lengths] - sums[first]) / lengths, text_of)
+        # Then the worst passages of each toxic text, against all that were ever the
         # worst of a clean text.
-        hard = np.union1d(hard, worst[~toxic[worst]])
-        descend(np.union1d(hard, worst[toxic[worst]]), steps)
+        picked = np.stack([worst, turn * len(starts) + text_of[worst]], axis=1)
+        hard = np.concatenate([hard, picked[~toxic[worst]]])
+        both = np.concatenate([hard, picked[toxic[worst]]])
+        descend(both[:, 0], np.unique(both[:, 1], return_inverse=True)[1], steps)
     return ToxicityModel(table.value @ (softmax.value[:, 1] - softmax.value[:, 0]), NOTHING_SAID)
 
 
