@@ -27,8 +27,10 @@ from rankflow.llm.texts import bounded_chunks
 SPACE = "▁"
 #: Letters whose suffixes are sorted at once, and words a task remembers.
 SORTED_AT_ONCE, REMEMBERED_WORDS = 400_000, 400_000
-#: Letters from which a word is relaxed on its own.
-LONG_WORD = 64
+#: Letters from which a word is relaxed on its own, and letters of a word relaxed at once.
+LONG_WORD, WHOLE_WORD = 64, 50_000
+#: Pieces next to the end of a part that are encoded again with what follows.
+UNSETTLED = 20
 _WORDS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 
 
@@ -53,7 +55,8 @@ class PieceModel:
         self.longest = max(len(self.pieces[i]) for i in normal)
         self.sizes = np.array([len(self.pieces[i]) for i in normal])
         self.sought = np.array([self.pieces[i] for i in normal], f"U{self.longest + 1}")
-        self.after = np.array([self.pieces[i] + "\U0010ffff" for i in normal], f"U{self.longest + 1}")
+        # Longer than any suffix and filled with the last letter there is: sorts behind all that begin with the piece.
+        self.after = np.array([self.pieces[i].ljust(self.longest + 1, "\U0010ffff") for i in normal])
         self.known: dict[str, bytes] = {}
 
     @staticmethod
@@ -171,9 +174,35 @@ class PieceModel:
     def _spelled_out(self, letter: str) -> list[int]:
         return [self.bytes.get(b, self.unknown) for b in letter.encode()] if self.bytes else [self.unknown]
 
+    def _ends(self, text: str) -> list[int]:
+        """Where the pieces of one word end."""
+        return self._relax_long(self._edges(text), 0, len(text))[1]
+
+    def _parts(self, word: str) -> list[str]:
+        """A very long word in parts that have the same pieces as the whole.
+
+        A word's pieces are those of which any two neighbours stay as they are when
+        encoded by themselves.  So a cut between two such pieces changes nothing.
+        """
+        parts, at = [], 0
+        ends = self._ends(word[:WHOLE_WORD])
+        while at + WHOLE_WORD < len(word):
+            for k in range(len(ends) - UNSETTLED, 0, -1):
+                cut = at + ends[k]
+                following = self._ends(word[cut : cut + WHOLE_WORD])
+                pair = word[at + ends[k - 1] : cut + following[0]]
+                if self._ends(pair) == [ends[k] - ends[k - 1], len(pair)]:
+                    break
+            else:
+                break
+            parts.append(word[at:cut])
+            at, ends = cut, following
+        return [*parts, word[at:]]
+
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Piece ids of each text; null and empty texts have none."""
         split = [_WORDS.findall(self.prefix + text.replace(" ", SPACE)) if text else [] for text in texts]
+        split = [[part for word in words for part in (self._parts(word) if len(word) > WHOLE_WORD else (word,))] for words in split]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
         self._learn(list({word for words in split for word in words if word not in self.known}))
@@ -190,7 +219,8 @@ def encode_and_decode(docs: DataFrame, model: bytes) -> DataFrame:
 
     Decoding restores a text exactly unless it holds the mark for spaces itself,
     which comes back as a space.  Null and empty texts have no pieces and decode to
-    an empty text.  Repeated rows stay; other columns are ignored.
+    an empty text.  Repeated rows stay; other columns are ignored; an empty table
+    gives an empty one.  Words of any length are encoded in parts of bounded size.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,15 +1,18 @@
 """Piece encoding against the library and embedding links against brute force."""
 
+import random
+
 import numpy as np
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from rankflow.llm import sentence_pieces
 from rankflow.llm.embedding_links import link_embeddings
 from rankflow.llm.sentence_pieces import PieceModel, encode_and_decode
 
 NAME = "piece_bpe_32k.model"
-ODD_TEXTS = ["", None, " ", "   ", "a  b\tc\n▁d 😀x", "the theory of everything", " lead, trail ", "日本語テスト", "aaaaaaaaaaaaaaaaaaaaaaaa", "x\0y\0", "word " * 3_000, "ab" * 9_000]
+ODD_TEXTS = ["", None, " ", "   ", "a  b\tc\n▁d 😀x", "the theory of everything", " lead, trail ", "日本語テスト", "aaaaaaaaaaaaaaaaaaaaaaaa", "x\0y\0", "word " * 3_000, "ab" * 9_000, "a\U0010ffffb the\U0010ffff\U0010ffff", "\U0010ffff"]
 
 
 def test_pieces_of_odd_texts(docs_of, tokenizer_folder):
@@ -24,6 +27,21 @@ def test_pieces_of_odd_texts(docs_of, tokenizer_folder):
         assert r.decoded == text.replace("▁", " ")
 
 
+def test_no_texts(docs_of, tokenizer_folder):
+    assert encode_and_decode(docs_of([]), (tokenizer_folder / NAME).read_bytes()).count() == 0
+
+
+def test_very_long_words_in_parts(tokenizer_folder, monkeypatch):
+    library = sentencepiece.SentencePieceProcessor(model_file=str(tokenizer_folder / NAME))
+    model = PieceModel((tokenizer_folder / NAME).read_bytes())
+    monkeypatch.setattr(sentence_pieces, "WHOLE_WORD", 400)
+    draw = random.Random(6)
+    syllables = ["the", "ing", "ation", "e", "a", "ss", "é", "日本", "0", "===", "\n"]
+    words = ["a" * 5_003, "ab" * 2_000, "-" * 3_001, *("".join(draw.choices(syllables, k=2_500)) for _ in range(4))]
+    assert all(len(model._parts(w)) > 5 and "".join(model._parts(w)) == w for w in words)
+    assert [ids.tolist() for ids in model.encode(words)] == [library.encode(w) for w in words]
+
+
 def test_pieces_of_any_text(tokenizer_folder):
     library = sentencepiece.SentencePieceProcessor(model_file=str(tokenizer_folder / NAME))
     model = PieceModel((tokenizer_folder / NAME).read_bytes())
