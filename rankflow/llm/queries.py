@@ -25,7 +25,7 @@ from rankflow.llm.token_files import read_token_files, write_token_files
 from rankflow.llm.token_ids import read_tokenizer
 from rankflow.llm.topk_search import top_k
 from rankflow.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
-from rankflow.llm.url_rules import UrlRule, judge_urls
+from rankflow.llm.url_rules import judge_urls, parse_rules
 from rankflow.session import checkpoint_dir, materialize
 
 TOKENIZER = "word_bpe_49k.json"
@@ -102,20 +102,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
-#: The house rules, and patterns of hosts that are blocked where no rule speaks.
-URL_RULES = [
-    UrlRule("org/", "allow"),
-    UrlRule("example.org/es/", "block"),
-    UrlRule("example.org/en/1", "block"),
-    UrlRule("com/fr/", "allow"),
-    UrlRule("com/de/", "block"),
-    *(UrlRule(f"{name}.*/", "block", named=False) for name in ("adult-x", "ads-track", "casino-win", "cheap-pills", "free-bets", "spam-farm")),
-]
+#: The rules that URLs are judged by unless others are given.
+URL_RULES = Path(__file__).with_name("url_rules.txt")
 
 
-def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each stored page's URL is allowed or blocked, and by which rule."""
-    return judge_urls(_table(spark, folder, "pages"), URL_RULES)
+def url_verdicts(spark: SparkSession, folder: str, rules: Path = URL_RULES) -> DataFrame:
+    """Whether each stored page's URL is allowed or blocked, and by which rule of the
+    file ``rules``."""
+    return judge_urls(_table(spark, folder, "pages"), parse_rules(rules.read_text("utf-8")))
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

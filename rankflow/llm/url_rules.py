@@ -41,6 +41,26 @@ class UrlRule:
         return re.findall(rf"(?<![A-Za-z0-9*]){WORD}(?![A-Za-z0-9*]|$)", self.pattern)
 
 
+def parse_rules(text: str) -> list[UrlRule]:
+    """Rules from lines ``<verdict> <host>/<path>`` and ``<verdict> word <word>``.
+
+    A word stands for unnamed rules that fit hosts holding it as a whole word, next to
+    dots and hyphens.  Empty lines and those that begin with ``#`` say nothing.
+    """
+    rules = []
+    for line in filter(None, map(str.strip, text.splitlines())):
+        match line.split():
+            case [mark, *_] if mark.startswith("#"):
+                continue
+            case [verdict, "word", word]:
+                rules += [UrlRule(pattern, verdict, named=False) for pattern in (f"{word}.*/", f"{word}-*/", f"*-{word}.*/", f"*-{word}-*/")]
+            case [verdict, pattern] if "/" in pattern:
+                rules.append(UrlRule(pattern, verdict))
+            case _:
+                raise ValueError(f"not a rule: {line!r}")
+    return rules
+
+
 def split_url(url: str | None) -> tuple[str, str]:
     """Host (A-Z lower-cased) and path; both empty without ``://``."""
     _, found, rest = (url or "").partition("://")
@@ -63,7 +83,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], otherwise: str = "all
 
     ``rule`` is null where no named rule fits; ``verdict`` is then that of the
     longest other rule, or ``otherwise``.  Null URLs and those without ``://``
-    have an empty host and path and fit no rule.  Rules are part of a task's
+    have an empty host and path and fit no rule.  Repeated rows stay, other columns
+    are ignored, and an empty table gives an empty one.  Rules are part of a task's
     code, so there should be at most some hundred thousand.
     """
     counts = word_counts(pages, F.col("url"), rules)

@@ -1,12 +1,13 @@
 """URL rules and top-k search against brute force, on rows made up here."""
 
 import random
+from fnmatch import fnmatchcase
 
 import numpy as np
 import pytest
 
 from rankflow.llm.topk_search import ImpactIndex, top_k
-from rankflow.llm.url_rules import UrlRule, judge_urls, split_url
+from rankflow.llm.url_rules import UrlRule, judge_urls, parse_rules, split_url
 
 
 def test_split_url():
@@ -38,6 +39,38 @@ def test_url_verdicts(spark):
     assert judge_urls(pages.limit(0), rules).count() == 0
 
 
+def plain_verdict(url, rules):
+    """Every rule tried on the URL, without any index."""
+    host, path = split_url(url)
+    fitting = []
+    for rule in rules:
+        rule_host, _, rule_path = rule.pattern.partition("/")
+        hosts = [host[i:] for i in range(len(host)) if i == 0 or host[i - 1] == "."]
+        if path.startswith("/" + rule_path) and any(fnmatchcase(h, rule_host) for h in hosts):
+            fitting.append((rule.named, len(rule.pattern), rule))
+    best = max(fitting, key=lambda r: r[:2], default=(False, 0, None))
+    return best[2].pattern if best[0] else None, best[2].verdict if best[2] else "allow"
+
+
+def test_verdicts_equal_those_of_all_rules_tried(spark):
+    words = ["casino", "ads", "news", "org", "com", "shop", "casinos"]
+    rules = parse_rules("# house rules\nallow org/\nblock news.org/a\nblock com/ads/\n\nblock word casino\nblock word ads\n")
+    assert len(rules) == 11
+    draw = random.Random(5)
+    host = lambda: "".join(draw.choice(words) + draw.choice("-..") for _ in range(draw.randint(1, 4))) + draw.choice(["org", "com", "net"])
+    urls = [f"https://{host()}/" + draw.choice(["", "a", "ads/", "ads", "b/casino/"]) for _ in range(600)]
+    got = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).collect()
+    want = {i: plain_verdict(u, rules) for i, u in enumerate(urls)}
+    assert {r.page_id: (r.rule, r.verdict) for r in got} == want
+    assert {(rule is None, verdict) for rule, verdict in want.values()} == {(a, b) for a in (True, False) for b in ("allow", "block")}
+
+
+@pytest.mark.parametrize("line", ["allow", "block a.org", "block word", "block a/ b/"])
+def test_lines_that_are_no_rules(line):
+    with pytest.raises(ValueError):
+        parse_rules(line)
+
+
 @pytest.mark.parametrize("spread", [1.0, 0.02])
 def test_index_finds_the_best(spread):
     draw = np.random.default_rng(2)
