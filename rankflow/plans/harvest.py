@@ -61,20 +61,24 @@ def current_keys(stored: DataFrame) -> DataFrame:
 
 
 def current_elements(stored: DataFrame, wanted: dict[str, str] = IMAGES_AND_LINKS) -> DataFrame:
-    """(url, tag, pos, value) of the wanted tags on every current page.
+    """(url, tag, pos, value) of the wanted tags on every current page.  Copies of a
+    stored row count once."""
+    return parsed_current(stored, wanted).dropDuplicates(["page_id", "tag", "pos"]).select("url", "tag", "pos", "value")
+
+
+def parsed_current(stored: DataFrame, wanted: dict[str, str]) -> DataFrame:
+    """(page_id, url, tag, pos, value) of the wanted tags on every stored row of a current fetch.
 
     Pages are parsed where they are scanned, so markup is never shuffled.  While their
     ids are few enough to broadcast, only current pages are parsed; beyond that, all are,
-    and their elements are matched with the current fetches.  Copies of a stored row
-    count once.
+    and their elements are matched with the current fetches.
     """
     current = materialize(current_keys(stored).select("page_id"))
     few = current.count() <= BROADCAST_ROWS
     pages = stored.join(F.broadcast(current), "page_id", "left_semi") if few else stored
     parsed = extract_attributes(pages, wanted, keep=["page_id", "url"])
     # An inner join: the optimizer would move a semi-join below the parsing, onto the markup.
-    parsed = parsed if few else parsed.join(current, "page_id")
-    return parsed.dropDuplicates(["page_id", "tag", "pos"]).select("url", "tag", "pos", "value")
+    return parsed if few else parsed.join(current, "page_id")
 
 
 def fetch_pages(stored: DataFrame, page_ids: DataFrame) -> DataFrame:

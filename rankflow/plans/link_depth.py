@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankflow.plans.harvest import HarvestRun, current_elements
+from rankflow.plans.harvest import HarvestRun, parsed_current
 from rankflow.session import materialize
 
 #: Levels kept as tables of their own before they are written together.
@@ -16,12 +16,8 @@ _LOOSE_LEVELS = 8
 
 def page_links(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """Distinct links between current pages: page_id, to_page_id and to_url."""
-    links = current_elements(stored, {"a": "href"}).select("url", F.col("value").alias("to_url")).distinct()
-    return (
-        links.join(keys.toDF("to_url", "to_page_id"), "to_url")
-        .join(keys, "url")
-        .select("page_id", "to_page_id", "to_url")
-    )
+    links = parsed_current(stored, {"a": "href"}).select("page_id", F.col("value").alias("to_url")).distinct()
+    return links.join(keys.select(F.col("url").alias("to_url"), F.col("page_id").alias("to_page_id")), "to_url").select("page_id", "to_page_id", "to_url")
 
 
 def click_depth(stored: DataFrame, starts: DataFrame) -> DataFrame:

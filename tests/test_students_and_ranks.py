@@ -12,8 +12,10 @@ from helpers import rows_of
 from rankflow import queries as q
 from rankflow.functions.html_tokens import start_tags
 from rankflow.functions.names import plain_name
+from rankflow.plans import page_rank
 from rankflow.plans.page_rank import rank_pages
 from rankflow.plans.students import student_assignments
+from rankflow.session import materialize
 from rankflow.sources.tables import STORED_PAGES, read_stored_pages
 
 SPACE = "\t\n\x0b\x0c\r \x85\xa0 " + "".join(map(chr, range(0x2000, 0x200B))) + "    　"
@@ -80,3 +82,16 @@ def test_page_ranks(spark, data_root, folder):
     got = {r.url: r for r in rank_pages(stored).collect()}
     assert got.keys() == want.keys()
     assert all(r.site == want[u][0] and abs(r.score - want[u][1]) <= 1e-3 * want[u][1] for u, r in got.items())
+
+
+def test_small_sites_are_ranked_in_one_pass_and_large_ones_alike(spark, monkeypatch):
+    # Made-up pages: every page of a site links to the next one and to the first.
+    pages = [(10 * site + i, f"https://s{site}/{i}", f"<a href='https://s{site}/{i + 1}'></a><a href='https://s{site}/0'></a>") for site in range(3) for i in range(6)]
+    stored = spark.createDataFrame(pages, "page_id long, url string, html string").selectExpr("page_id", "url", "timestamp'2026-05-01' as fetched_at", "html")
+    tables = []
+    monkeypatch.setattr(page_rank, "materialize", lambda df: tables.append(df) or materialize(df))
+    at_once = {r.url: r.score for r in rank_pages(stored).collect()}
+    assert len(tables) == 3
+    in_steps = {r.url: r.score for r in rank_pages(stored, small_site=0).collect()}
+    assert at_once.keys() == in_steps.keys() == {url for _, url, _ in pages}
+    assert all(abs(score - at_once[url]) <= 2e-3 * score for url, score in in_steps.items())
