@@ -41,6 +41,7 @@ from rankflow.functions.preferences import (
     topic_for,
 )
 from rankflow.operators.draws import hash_winners, positional_winners
+from rankflow.operators.joins import join_small
 from rankflow.session import materialize
 
 DEFAULT_SEED = 139
@@ -104,7 +105,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 def accepted_lines(lines: DataFrame) -> DataFrame:
     """Lines with a present, non-blank team id used on no other line."""
     ok = lines.filter(F.col("team_id").isNotNull() & ~_is_blank(F.col("team_id")))
-    return ok.join(_repeated_ids(lines), "team_id", "left_anti").select(*lines.columns)
+    return join_small(ok, materialize(_repeated_ids(lines)), ["team_id"], "left_anti").select(*lines.columns)
 
 
 # ---------------------------------------------------------------- preparation
@@ -237,7 +238,8 @@ class AllocationRun:
 
     Round states are checkpointed when first built, so reports that need
     only the first round never run the later ones, and later stages start
-    from stored state instead of re-planning earlier rounds.
+    from stored state instead of re-planning earlier rounds.  So are the states that
+    teams bid from, as a draw and its awards read them several times.
     """
 
     def __init__(self, prepared: DataFrame, opts: AllocationOptions):
@@ -258,7 +260,7 @@ class AllocationRun:
 
     @cached_property
     def promoted(self) -> DataFrame:
-        return promote_fallback(self.round1, self.taken1)
+        return materialize(promote_fallback(self.round1, self.taken1))
 
     @cached_property
     def contests2(self) -> DataFrame:
@@ -274,7 +276,7 @@ class AllocationRun:
 
     @cached_property
     def dropped(self) -> DataFrame:
-        return drop_taken_choice(self.round2, self.taken2)
+        return materialize(drop_taken_choice(self.round2, self.taken2))
 
     @cached_property
     def contests3(self) -> DataFrame | None:

@@ -29,7 +29,7 @@ from rankflow.plans import placement as pl
 from rankflow.plans import squares as sq
 from rankflow.plans import students
 from rankflow.operators.ordinal import dense_row_numbers
-from rankflow.session import checkpoint_dir
+from rankflow.session import checkpoint_dir, materialize
 from rankflow.sources.tables import (
     read_crawl_starts,
     read_square_inputs,
@@ -169,16 +169,15 @@ def allocation_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def allocation_changes_compat(spark: SparkSession, base_dir: str) -> DataFrame:
-    lines = read_team_options(spark, base_dir)
-    a = alloc.allocate(lines, _DEFAULT)
-    b = alloc.allocate(lines, _COMPAT)
+    lines = read_team_options(spark, base_dir).select("line_no", "team_id", "options")
+    a, b = (alloc.allocate_stages(lines, opts).final for opts in (_DEFAULT, _COMPAT))
     return rep.outcome_changes(a, b, "default", "compat")
 
 
 def allocation_changes_draw(spark: SparkSession, base_dir: str) -> DataFrame:
-    lines = read_team_options(spark, base_dir)
-    a = alloc.allocate(lines, _DEFAULT)
-    b = alloc.allocate(lines, _HASH)
+    lines = read_team_options(spark, base_dir).select("line_no", "team_id", "options")
+    prepared = materialize(alloc.prepare_preferences(lines).drop("options"))
+    a, b = (alloc.allocate_prepared(prepared, opts).final for opts in (_DEFAULT, _HASH))
     return rep.outcome_changes(a, b, "positional", "hash")
 
 

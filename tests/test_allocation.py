@@ -166,3 +166,10 @@ def test_rounds_carry_no_wide_columns(spark, scope):
     prepared = prepare_preferences(_edge_lines(spark)).withColumn("seed", F.lit(1))
     run = allocate_prepared(prepared, AllocationOptions(draw="hash", scope=scope))
     assert not {"members", "options", "choices"} & set(run.round1.columns + run.round2.columns)
+
+
+def test_states_that_teams_bid_from_are_computed_once(spark):
+    lines = spark.createDataFrame([(i, f"1-E{i}", None, 1, f"D{i % 2}-T1,D2-T1,D3-T1") for i in range(6)], TEAM_OPTIONS)
+    run = allocate_stages(lines)
+    for state in (run.promoted, run.dropped):
+        assert "Join" not in state._jdf.queryExecution().optimizedPlan().toString()
