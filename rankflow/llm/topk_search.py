@@ -67,13 +67,29 @@ class ImpactIndex:
                     break
         query, place = np.nonzero(possible)
         exact = np.einsum("ij,ij->i", queries[query], self.values[place])
-        order = np.lexsort([self.ids[place], -exact, query])
-        query, found, exact = query[order], self.ids[place][order], exact[order]
-        # An id that repeats counts once, by its best score.
-        first = np.sort(np.unique(np.stack([query, found]), axis=1, return_index=True)[1])
-        query, found, exact = query[first], found[first], exact[first]
-        best = np.arange(len(query)) - np.searchsorted(query, query) < k
-        return query[best], found[best], exact[best]
+        return _best(query, self.ids[place], exact, k)
+
+
+def _best(query: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The k best ids of each query, ties to the smaller id."""
+    order = np.lexsort([ids, -scores, query])
+    query, ids, scores = query[order], ids[order], scores[order]
+    # An id that repeats counts once, by its best score.
+    first = np.sort(np.unique(np.stack([query, ids]), axis=1, return_index=True)[1])
+    query, ids, scores = query[first], ids[first], scores[first]
+    best = np.arange(len(query)) - np.searchsorted(query, query) < k
+    return query[best], ids[best], scores[best]
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers in the fewest bytes each that hold all of them."""
+    kinds = (np.int8, np.int16, np.int32, np.int64)
+    low, high = numbers.min(), numbers.max()
+    return numbers.astype(next(kind for kind in kinds if np.iinfo(kind).min <= low and high <= np.iinfo(kind).max)).tobytes()
+
+
+def _unpacked(packed: bytes, rows: int, length: int) -> np.ndarray:
+    return np.frombuffer(packed, f"i{len(packed) // (rows * length)}").astype(np.int64).reshape(rows, length)
 
 
 def _in_blocks(rows: DataFrame, size: int, scale: int) -> DataFrame:
@@ -84,7 +100,7 @@ def _in_blocks(rows: DataFrame, size: int, scale: int) -> DataFrame:
 
         def block(length: int) -> pa.RecordBatch:
             ids, values = (np.concatenate(x) for x in zip(*waiting.pop(length), strict=True))
-            return pa.record_batch([pa.array([length], pa.int32()), pa.array([ids.tobytes()]), pa.array([values.tobytes()])], names=["length", "ids", "numbers"])
+            return pa.record_batch([pa.array([length], pa.int32()), pa.array([ids.tobytes()]), pa.array([_packed(values)])], names=["length", "ids", "numbers"])
 
         for batch in batches:
             lengths = batch.column("length").to_numpy()
@@ -117,28 +133,42 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, scale: int = 256) -> D
         rows = materialize(rows.distinct())
         # Dealt evenly, as every block costs a search per query, however small it is.
         tables.append(materialize(_in_blocks(rows.repartition(rows.count() // size + 1), size, scale)))
-    vector_blocks, query_blocks = tables[0], tables[1].toDF("length", "query_ids", "query_numbers")
+    vector_blocks, query_blocks = tables
     # Every vector block meets every query block, spread over a grid of cells.
-    parts, groups = min(vector_blocks.count(), PARTS), query_blocks.count() // MET_TOGETHER + 1
-    cell = lambda column, cells: F.pmod(F.xxhash64(column), F.lit(max(cells, 1))).cast("int")
-    every = lambda cells: F.explode(F.sequence(F.lit(0), F.lit(max(cells, 1) - 1)))
-    pairs = vector_blocks.withColumns({"part": cell("ids", parts), "group": every(groups)}).join(
-        query_blocks.withColumns({"group": cell("query_ids", groups), "part": every(parts)}), ["length", "part", "group"]
-    )
+    parts, groups = max(min(vector_blocks.count(), PARTS), 1), query_blocks.count() // MET_TOGETHER + 1
+    cell = lambda cells: F.pmod(F.xxhash64("ids"), F.lit(cells)).cast("int")
+    every = lambda cells: F.explode(F.sequence(F.lit(0), F.lit(cells - 1)))
+    asking = query_blocks.withColumn("asks", F.lit(True)).withColumn("group", cell(groups)).withColumn("part", every(parts))
+    held = vector_blocks.withColumn("asks", F.lit(False)).withColumn("group", every(groups)).withColumn("part", cell(parts))
+    # Both are dealt out by cell, queries first, so no table is sent whole to the driver or a task.
+    place = ["length", "part", "group"]
+    met = asking.unionByName(held).repartition(parts * groups, *place).sortWithinPartitions(*place, F.desc("asks"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, index = None, None
-        for batch in batches:
-            for row in batch.to_pylist():
-                numbers = lambda name: np.frombuffer(row[name], np.int64)
-                if last != (row["length"], row["ids"]):
-                    last = (row["length"], row["ids"])
-                    index = ImpactIndex(numbers("ids"), numbers("numbers").reshape(-1, row["length"]))
-                query_ids = numbers("query_ids")
-                query, ids, scores = index.search(query_ids, numbers("query_numbers").reshape(-1, row["length"]), k)
+        here, asked = None, []
+
+        def found() -> Iterator[pa.RecordBatch]:
+            for query_ids, _, (query, ids, scores) in asked:
                 yield pa.record_batch([pa.array(query_ids[query]), pa.array(ids), pa.array(scores)], names=["query_id", "vec_id", "score"])
 
-    found = pairs.select("length", "ids", "numbers", "query_ids", "query_numbers").mapInArrow(search, "query_id long, vec_id long, score long")
+        for batch in batches:
+            for at in range(batch.num_rows):
+                row = batch.slice(at, 1).to_pylist()[0]
+                if here != (now := tuple(row[name] for name in place)):
+                    yield from found()
+                    here, asked = now, []
+                ids = np.frombuffer(row["ids"], np.int64)
+                numbers = _unpacked(row["numbers"], len(ids), row["length"])
+                if row["asks"]:
+                    asked.append((ids, numbers, (np.empty(0, np.int64),) * 3))
+                elif asked:
+                    index = ImpactIndex(ids, numbers)
+                    for i, (query_ids, queries, before) in enumerate(asked):
+                        more = index.search(query_ids, queries, k)
+                        asked[i] = query_ids, queries, _best(*map(np.concatenate, zip(before, more, strict=True)), k)
+        yield from found()
+
+    found = met.select(*place, "asks", "ids", "numbers").mapInArrow(search, "query_id long, vec_id long, score long")
     found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     ranked = found.selectExpr("query_id", "row_number() over (partition by query_id order by score desc, vec_id) as rank", "vec_id", "score")
     return ranked.where(F.col("rank") <= k)

@@ -108,3 +108,11 @@ def test_repeated_ids_take_one_place(spark):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>").coalesce(1)
     got = top_k(table, table.where("vec_id = 0"), 5, scale=1_000).orderBy("rank").collect()
     assert [r.vec_id for r in got] == [1, 2, 3, 4, 5]
+
+
+def test_search_sends_no_table_whole_to_every_task(spark):
+    draw = random.Random(3)
+    table = spark.createDataFrame([(i, [draw.uniform(-1, 1) for _ in range(4)]) for i in range(60)], "vec_id long, embedding array<float>")
+    found = top_k(table, table.where("vec_id < 9"), 3)
+    assert found.count() == 27
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
