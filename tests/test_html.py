@@ -1,8 +1,10 @@
 """The start-tag tokenizer on hand-made markup (made up for the test)."""
 
+import pyarrow as pa
 import pytest
 
 from rankflow.functions.html_tokens import decode_attribute_value, start_tags
+from rankflow.operators import elements
 
 W = {"img": "src", "a": "href"}
 
@@ -69,3 +71,13 @@ def test_attribute_references(raw, want):
 @pytest.mark.parametrize("raw, want", [("&#0000000065;", "A"), ("&#x000000041;", "A"), ("&ampé", "&é"), ("&#000;", "\ufffd"), ("&amp1", "&amp1")])
 def test_zero_padded_and_unfinished_references(raw, want):
     assert decode_attribute_value(raw) == want
+
+
+def test_elements_of_few_pages_are_held_at_a_time():
+    # Made-up pages, all in one batch.
+    pages = pa.record_batch([pa.array(range(1_000)), pa.array(["<a href=x></a>" * 5] * 1_000)], names=["page_id", "html"])
+    kinds = [pa.string(), pa.int32(), pa.string()]
+    found = list(elements.parsed([pages], lambda html: start_tags(html, W), ["page_id", "tag", "pos", "value"], kinds))
+    assert max(batch.num_rows for batch in found) == 5 * elements.PAGES_AT_A_TIME
+    rows = [tuple(row.values()) for batch in found for row in batch.to_pylist()]
+    assert rows == [(page, "a", pos, "x") for page in range(1_000) for pos in range(5)]
