@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 2_000_000
 
 
-def join_small(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner", max_rows: int = BROADCAST_ROWS, otherwise: str | None = None) -> DataFrame:
+def join_small(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner", max_rows: int = BROADCAST_ROWS, *, otherwise: str | None = None) -> DataFrame:
     """``big.join(small, on, how)``, broadcasting ``small`` when its row count
     is at most ``max_rows``.  ``how`` must keep ``big`` on the left (inner,
     left, left_semi or left_anti).  ``otherwise`` is the join hint for a larger side,

@@ -7,28 +7,84 @@ pair more, and one such path per start is applied.  When no path ends that way,
 matching is as large as any can be.
 
 Every level and phase is stored, so plans stay small and a lost executor repeats one
-level.  No group of nodes is ever gathered into one task.
+level.  Parts of few edges are matched one by one instead, each path after the other,
+and are shuffled once.  No larger part is ever gathered into one task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rankflow.operators.joins import join_small
 from rankflow.session import materialize
 
 
-def maximum_matching(edges: DataFrame) -> DataFrame:
+#: Edges up to which a part is matched by itself.
+FEW_EDGES = 1_000
+
+
+def maximum_matching(edges: DataFrame, few_edges: int = FEW_EDGES) -> DataFrame:
     """Pairs ``left``, ``right`` of a largest set of ``edges`` without a shared node.
 
-    ``edges`` has ``part``, ``left`` and ``right``.  Parts must not share nodes; a part
-    whose matching can't grow is left out of later phases.  The same edges always give
-    the same pairs.
+    ``edges`` has ``part``, ``left`` and ``right``.  Parts must not share nodes; those of
+    more than ``few_edges`` edges are matched together, in phases.  The same edges always
+    give the same pairs.
     """
     edges = materialize(edges.select("part", "left", "right").distinct())
+    large = materialize(edges.groupBy("part").count().where(F.col("count") > few_edges).select("part"))
+    rest = join_small(edges, large, ["part"], "left_anti").groupBy("part").agg(F.array_sort(F.collect_list(F.struct("left", "right"))).alias("edges"))
+    matched = rest.select("edges.left", "edges.right").mapInArrow(_match_each, T.StructType(edges.schema.fields[1:]))
+    if large.isEmpty():
+        return materialize(matched)
+    return materialize(matched).unionByName(_match_in_phases(materialize(join_small(edges, large, ["part"], "left_semi"))))
+
+
+def _match_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs of each row's edges."""
+    for batch in batches:
+        lefts, rights = [], []
+        for left, right in zip(*batch.columns, strict=True):
+            pairs = match_part(left.as_py(), right.as_py())
+            lefts += pairs.keys()
+            rights += pairs.values()
+        types = [column.type.value_type for column in batch.columns]
+        yield pa.record_batch([pa.array(lefts, types[0]), pa.array(rights, types[1])], names=["left", "right"])
+
+
+def match_part(lefts: list, rights: list) -> dict:
+    """A largest matching of the edges from ``lefts`` to ``rights``, by one shortest
+    alternating path after the other."""
+    choices: dict = {}
+    for left, right in zip(lefts, rights, strict=True):
+        choices.setdefault(left, []).append(right)
+    pairs, owners = {}, {}
+    for start in choices:
+        tips, via, end = [start], {}, None
+        for left in tips:
+            for right in choices[left]:
+                if right not in via:
+                    via[right] = left
+                    if right not in owners:
+                        end = right
+                        break
+                    tips.append(owners[right])
+            if end is not None:
+                break
+        while end is not None:
+            left = via[end]
+            owners[end] = left
+            pairs[left], end = end, pairs.get(left)
+    return pairs
+
+
+def _match_in_phases(edges: DataFrame) -> DataFrame:
+    """A part whose matching can't grow is left out of later phases."""
     pairs = edges.select("left", "right").where("false")
     while True:
         levels = _alternating_paths(edges, pairs)

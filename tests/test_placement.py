@@ -8,10 +8,11 @@ import pytest
 from helpers import rows_of
 
 from rankflow import queries as q
-from rankflow.operators import joins
+from rankflow.operators import joins, matching
 from rankflow.operators.matching import maximum_matching
 from rankflow.plans import allocation as alloc
 from rankflow.plans import placement as pl
+from rankflow.session import materialize
 from rankflow.sources.tables import read_team_options
 
 FOLDERS = ["sf0.001", "odd"]
@@ -142,3 +143,15 @@ def test_fairness_by_position(spark, data_root, folder):
         seen[t["cohort"]] += 1
     want = [(p, len(x), round(sum(a for a, _ in x) / len(x), 9), round(sum(b for _, b in x) / len(x), 9)) for p, x in places.items()]
     assert rows_of(q.allocation_fairness_by_position(spark, tables)) == sorted(want, key=repr)
+
+
+def test_small_parts_need_no_phases_and_large_ones_find_as_much(spark, monkeypatch):
+    edges = [(part, part * 10 + i, f"{part}-{j}") for part in range(3) for i in range(5) for j in (i, i + 1) if j < 5]
+    table = spark.createDataFrame(edges, "part int, left long, right string")
+    stored = []
+    monkeypatch.setattr(matching, "materialize", lambda df: stored.append(df) or materialize(df))
+    assert maximum_matching(table).count() == 15
+    assert len(stored) == 3
+    pairs = [tuple(r) for r in maximum_matching(table, few_edges=0).collect()]
+    assert len(pairs) == len({left for left, _ in pairs}) == len({right for _, right in pairs}) == 15
+    assert set(pairs) <= {edge[1:] for edge in edges}
