@@ -328,7 +328,7 @@ def skipped_image_tags(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def site_link_graph(spark: SparkSession, base_dir: str) -> DataFrame:
-    return hv.site_link_graph(hv.current_elements(_pages(spark, base_dir), {"a": "href"}))
+    return hv.site_link_graph(hv.parsed_current(_pages(spark, base_dir), {"a": "href"}))
 
 
 def link_in_degree(spark: SparkSession, base_dir: str) -> DataFrame:
