@@ -18,7 +18,7 @@ from rankflow.session import materialize
 
 #: Share of a page's score that goes on along its links.
 FOLLOWED = 0.85
-#: Steps computed before scores are stored and judged.
+#: Steps computed before scores are judged.
 _STEPS_PER_ROUND = 4
 #: Pages and links up to which a site is scored in one piece.
 SMALL_SITE = 50_000
@@ -68,9 +68,10 @@ def site_scores(source: np.ndarray, target: np.ndarray, out: np.ndarray, toleran
     n = len(out)
     scores = np.full(n, 1 / n)
     while True:
-        last, part = scores, scores / np.maximum(out, 1)
-        followed = np.bincount(target, part[source], n) + last[out == 0].sum() / n
-        scores = (1 - FOLLOWED) / n + FOLLOWED * followed
+        for _ in range(_STEPS_PER_ROUND):
+            last, part = scores, scores / np.maximum(out, 1)
+            followed = np.bincount(target, part[source], n) + last[out == 0].sum() / n
+            scores = (1 - FOLLOWED) / n + FOLLOWED * followed
         if np.abs(scores - last).sum() * FOLLOWED / (1 - FOLLOWED) <= tolerance * scores.min():
             return scores
 
