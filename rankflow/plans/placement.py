@@ -103,7 +103,8 @@ def place_most_teams(prepared: DataFrame) -> DataFrame:
     """Awards that leave as few teams as possible without one of their ranked domains.
 
     Returns line_no, team_id, cohort, award, topic and placeable, the number of teams
-    of the cohort with an award.
+    of the cohort with an award.  Of several such allocations, the same lines always get
+    the same one.
     """
     prepared = materialize(prepared.select("line_no", "team_id", "cohort", "choices", "d1", "d2", "d3"))
     domains = F.array_sort(F.filter(F.array("d1", "d2", "d3"), lambda d: d != ""))
