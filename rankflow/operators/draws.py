@@ -21,6 +21,9 @@ map-side combining; no contest is gathered into a single task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -143,3 +146,26 @@ def hash_winners(bidders: DataFrame, keys: list[str], id_col: str, seed: int | C
         F.min(F.struct(digest.alias("_d"), F.col(id_col).alias("_id"), *[F.col(c) for c in cols])).alias("_w"),
     )
     return best.select(*keys, "bidders", *[F.col("_w")[c].alias(c) for c in cols])
+
+
+def hash_winners_by_seed(
+    bidders: DataFrame, keys: list[str], id_col: str, line_col: str, seeds: Sequence[int], round_no: int, bids_col: str
+) -> DataFrame:
+    """The ``hash`` lottery held once per seed, for at most 63 seeds: ``keys``, ``line_col``
+    and ``won``, one row per contest and bidder that wins it under some seed.
+
+    Bit i of ``bids_col`` and of ``won`` stands for ``seeds[i]``: whether the row bids,
+    and whether it wins.  So a bidder is one row, however many lotteries it takes part
+    in.  Digests are compared by their first 60 bits, as numbers, which aggregate without
+    sorting; of n bidders, two share the smallest with a chance of about n in 2^60, and
+    then either one wins.
+    """
+    bit = [F.lit(1 << i).cast("bigint") for i in range(len(seeds))]
+    drawn = [F.conv(F.substring(digest_of(seed, round_no, id_col), 1, 15), 16, 10).cast("bigint") for seed in seeds]
+    lines = [f"_line{i}" for i in range(len(seeds))]
+    best = bidders.groupBy(*keys).agg(
+        *[F.min_by(line_col, F.when(F.col(bids_col).bitwiseAND(b) != 0, d)).alias(c) for b, d, c in zip(bit, drawn, lines)]
+    )
+    won = reduce(Column.bitwiseOR, [F.when(F.col(c) == F.col(line_col), b).otherwise(F.lit(0).cast("bigint")) for b, c in zip(bit, lines)])
+    winners = best.select(*keys, *lines, F.explode(F.array_distinct(F.array(*lines))).alias(line_col))
+    return winners.where(F.col(line_col).isNotNull()).select(*keys, line_col, won.alias("won"))

@@ -7,6 +7,9 @@ Each report is a small aggregation or join over the stage frames of
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,11 +17,10 @@ from rankflow.functions.preferences import MANUAL_TOPIC, cohort_of, topic_for
 from rankflow.operators.draws import digest_of, draw_positions
 from rankflow.operators.joins import join_small
 from rankflow.plans.allocation import (
-    AllocationOptions,
     AllocationRun,
-    allocate_prepared,
     prepare_preferences,
 )
+from rankflow.plans.lotteries import MOST_SEEDS, allocate_by_seed
 from rankflow.session import materialize
 
 _OUTCOME = ["award", "award_round", "topic"]
@@ -184,25 +186,23 @@ def topic_awards(final: DataFrame) -> DataFrame:
     )
 
 
-def award_odds_over_seeds(lines: DataFrame, seeds: range = range(1, 21)) -> DataFrame:
-    """Runs the hash-draw allocation once per seed, all seeds in one job (the
-    seed is an extra key), and reports each line's share of first-choice and
-    of any award, and its mean place of award."""
+def award_odds_over_seeds(lines: DataFrame, seeds: Sequence[int] = range(1, 21)) -> DataFrame:
+    """Runs the hash-draw allocation once per seed, and reports each line's share of
+    first-choice and of any award, and its mean place of award."""
     prepared = materialize(prepare_preferences(lines).select("line_no", "team_id", "cohort", "d1", "d2", "d3"))
-    many = prepared.withColumn("seed", F.explode(F.array(*[F.lit(s).cast("int") for s in seeds])))
-    run = allocate_prepared(many, AllocationOptions(draw="hash", scope=("seed",)))
-    first = prepared.select("line_no", F.col("d1").alias("_d1"), F.col("d2").alias("_d2"), F.col("d3").alias("_d3"))
-    runs = len(seeds)
-    return (
-        run.round3.select("line_no", "team_id", "award", "award_round")
-        .join(first, "line_no")
-        .withColumn("_place", _place_of_award(F.col("_d1"), F.col("_d2"), F.col("_d3")))
-        .groupBy("line_no", "team_id")
-        .agg(
-            (F.count(F.when(F.col("award_round") == 1, 1)) / F.lit(runs)).alias("first_choice_share"),
-            (F.count(F.when(F.col("award").isNotNull(), 1)) / F.lit(runs)).alias("placed_share"),
-            F.avg("_place").alias("mean_rank"),
-        )
+    places = ["first", "second", "third"]
+    passes = [allocate_by_seed(prepared, seeds[i : i + MOST_SEEDS]) for i in range(0, len(seeds), MOST_SEEDS)]
+    wins = reduce(DataFrame.unionByName, [p.select("line_no", "team_id", *[F.bit_count(c).alias(c) for c in places]) for p in passes])
+    if len(passes) > 1:
+        wins = wins.groupBy("line_no", "team_id").agg(*[F.sum(c).alias(c) for c in places])
+    first, second, third = map(F.col, places)
+    placed = first + second + third
+    return wins.select(
+        "line_no",
+        "team_id",
+        (first / F.lit(len(seeds))).alias("first_choice_share"),
+        (placed / F.lit(len(seeds))).alias("placed_share"),
+        F.when(placed > 0, (first + 2 * second + 3 * third) / placed).alias("mean_rank"),
     )
 
 

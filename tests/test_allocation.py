@@ -3,6 +3,7 @@
 import brute
 import pytest
 from helpers import rows_of
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from rankflow.plans.allocation import (
@@ -161,6 +162,26 @@ def test_award_odds_equal_one_run_per_seed(spark, data_root):
     assert got == want
 
 
+def test_award_odds_over_more_seeds_than_one_pass_holds(spark, data_root):
+    lines = read_team_options(spark, f"{data_root}/odd")
+    rows, seeds, places = [r.asDict() for r in lines.collect()], range(5, 75), {}
+    for s in seeds:
+        for t in brute.allocate(rows, seed=s, draw="hash")[0]:
+            ranked = brute.dedupe([brute.dom(c) for c in t["choices"][:3]])
+            places.setdefault(t["line_no"], []).extend([ranked.index(t["award"]) + 1] if t["award"] is not None else [])
+    want = {n: (len(p) / 70, sum(p) / len(p) if p else None) for n, p in places.items()}
+    assert {r.line_no: (r.placed_share, r.mean_rank) for r in award_odds_over_seeds(lines, seeds).collect()} == want
+
+
+def test_award_odds_store_no_team_once_per_seed(spark, monkeypatch):
+    stored = []
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, *a, **k: (write(self, path, *a, **k), stored.append(path))[0])
+    lines = spark.createDataFrame([(i, f"1-E{i}", None, 1, f"D{i % 4}-T1,D4-T1,D5-T1") for i in range(30)], TEAM_OPTIONS)
+    assert award_odds_over_seeds(lines).count() == 30
+    assert stored and max(spark.read.parquet(path).count() for path in stored) == 30
+
+
 @pytest.mark.parametrize("scope", [(), ("seed",)])
 def test_rounds_carry_no_wide_columns(spark, scope):
     prepared = prepare_preferences(_edge_lines(spark)).withColumn("seed", F.lit(1))
