@@ -27,7 +27,7 @@ awards nothing, and topics match the award as a text prefix.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -130,18 +130,22 @@ def with_distinct_domains(lines: DataFrame) -> DataFrame:
     return lines.withColumns({"d1": d1, "d2": d2, "d3": d3})
 
 
-def prepare_preferences(lines: DataFrame, compat: bool = False) -> DataFrame:
-    """Accepted lines with cohort, tokens and up to three distinct domains.
-    Other input columns pass through."""
+def rank_preferences(accepted: DataFrame, compat: bool = False) -> DataFrame:
+    """Adds cohort, tokens and up to three distinct domains to accepted lines."""
     return (
-        accepted_lines(lines)
-        .transform(with_cohort)
+        accepted.transform(with_cohort)
         .transform(lambda df: with_choices(df, trim=not compat))
         .transform(with_ranked_domains)
         .transform(with_distinct_domains)
     )
 
 
+def prepare_preferences(lines: DataFrame, compat: bool = False) -> DataFrame:
+    """Accepted lines with cohort, tokens and up to three distinct domains.
+    Other input columns pass through."""
+    return rank_preferences(accepted_lines(lines), compat)
+
+
 # ---------------------------------------------------------------- rounds
 
 def start_state(prepared: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
@@ -318,15 +322,43 @@ ALLOCATION_COLUMNS = [
 ]
 
 
+def final_awards(prepared: DataFrame, opts: AllocationOptions = AllocationOptions()) -> DataFrame:
+    """The awards of all rounds: line_no, award and award_round of every team that has one.
+
+    For when only the outcome is wanted: :class:`AllocationRun` keeps every team in
+    every state, while here a team leaves once it has its award.
+    """
+    waiting, contests = start_state(prepared), []
+    steps = [("d1", lambda state, taken: state), ("d2", promote_fallback), ("d3", drop_taken_choice)]
+    for round_no, (bid_col, rewrite) in enumerate(steps[: 2 if opts.compat else 3], 1):
+        if contests:
+            won = reduce(DataFrame.unionByName, contests)
+            waiting = waiting.join(contests[-1].select(F.col("winner_line_no").alias("line_no")), "line_no", "left_anti")
+            # Whoever is left waits, so the empty domain counts as taken in each of their cohorts.
+            unplaced = waiting.select("cohort", F.lit("").alias("domain")).distinct()
+            waiting = materialize(rewrite(waiting, won.select("cohort", "domain").unionByName(unplaced)))
+        contests.append(materialize(round_contests(waiting, bid_col, round_no, opts)))
+    return reduce(DataFrame.unionByName, contests).select(
+        F.col("winner_line_no").alias("line_no"), F.col("domain").alias("award"), F.col("round_no").alias("award_round")
+    )
+
+
 def allocate(lines: DataFrame, opts: AllocationOptions = AllocationOptions()) -> DataFrame:
     """One row per accepted line: its passthrough columns, cohort, award,
-    award_round and topic (``MANUAL_TOPIC`` without award)."""
-    return allocate_stages(lines, opts).final.select(*ALLOCATION_COLUMNS)
+    award_round and topic (``MANUAL_TOPIC`` without award).
+
+    The wide columns are read once more at the end instead of being stored with the
+    ranked domains, and are hashed to their awards, which sorts none of them."""
+    accepted = accepted_lines(lines)
+    prepared = materialize(rank_preferences(accepted, opts.compat).select("line_no", "team_id", "cohort", "d1", "d2", "d3"))
+    placed = accepted.join(final_awards(prepared, opts).hint("shuffle_hash"), "line_no", "left")
+    topic = topic_for("choices", "award", by_prefix=opts.compat)
+    return with_choices(with_cohort(placed), trim=not opts.compat).withColumn("topic", topic).select(*ALLOCATION_COLUMNS)
 
 
 __all__ = [
     "AllocationOptions", "AllocationRun", "MANUAL_TOPIC", "DEFAULT_SEED", "ALLOCATION_COLUMNS",
-    "rejected_lines", "accepted_lines", "prepare_preferences", "allocate", "allocate_stages",
+    "rejected_lines", "accepted_lines", "rank_preferences", "prepare_preferences", "final_awards", "allocate", "allocate_stages",
     "taken_domains", "promote_fallback", "drop_taken_choice", "round_contests",
     "apply_awards", "start_state", "allocate_prepared", "with_cohort", "with_choices", "with_ranked_domains",
     "with_distinct_domains",

@@ -173,15 +173,28 @@ def test_award_odds_over_more_seeds_than_one_pass_holds(spark, data_root):
     assert {r.line_no: (r.placed_share, r.mean_rank) for r in award_odds_over_seeds(lines, seeds).collect()} == want
 
 
-def test_award_odds_store_no_team_once_per_seed(spark, monkeypatch):
-    stored = []
-    write = DataFrameWriter.parquet
-    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, *a, **k: (write(self, path, *a, **k), stored.append(path))[0])
+@pytest.fixture()
+def stored(monkeypatch):
+    """The folders that a job has stored tables in."""
+    paths, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, *a, **k: (write(self, path, *a, **k), paths.append(path))[0])
+    return paths
+
+
+def test_award_odds_store_no_team_once_per_seed(spark, stored):
     lines = spark.createDataFrame([(i, f"1-E{i}", None, 1, f"D{i % 4}-T1,D4-T1,D5-T1") for i in range(30)], TEAM_OPTIONS)
     assert award_odds_over_seeds(lines).count() == 30
     assert stored and max(spark.read.parquet(path).count() for path in stored) == 30
 
 
+def test_allocation_stores_no_wide_columns_and_no_placed_team_again(spark, stored):
+    lines = spark.createDataFrame([(i, f"{i}-E1", None, 1, "D1-T1,D2-T1") for i in range(30)], TEAM_OPTIONS)
+    assert allocate(lines).where("award = 'D1'").count() == 30
+    tables = [spark.read.parquet(path) for path in stored]
+    assert not {"members", "options", "choices"} & {c for t in tables for c in t.columns}
+    assert [t.count() for t in tables if "d1" in t.columns] == [30, 0, 0]
+
+
 @pytest.mark.parametrize("scope", [(), ("seed",)])
 def test_rounds_carry_no_wide_columns(spark, scope):
     prepared = prepare_preferences(_edge_lines(spark)).withColumn("seed", F.lit(1))
